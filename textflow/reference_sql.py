@@ -1,0 +1,17 @@
+"""Reference SQL, in DuckDB's dialect, stating what some jobs return.
+
+Each constant reads the input tables as views named after them and computes the same
+rows as the job of the same name; the test suite runs both and compares.
+"""
+
+# Texts, code points and distinct sources per subscribed language in the lake.
+LAKE_LANGUAGE_SUMMARY = """
+SELECT json_extract_string(data, '$.language') AS language,
+       count(*) AS n_texts,
+       CAST(coalesce(sum(length(json_extract_string(data, '$.text'))), 0) AS BIGINT) AS n_chars,
+       count(DISTINCT json_extract_string(data, '$.metadata.source')) AS n_sources
+FROM lake_records
+WHERE json_extract_string(data, '$.language') IN
+      (SELECT language FROM topic_routes WHERE subscribed AND language IS NOT NULL)
+GROUP BY 1
+"""
