@@ -73,3 +73,51 @@ def timeout_but_stored(reports: DataFrame, wire: DataFrame) -> DataFrame:
               .groupBy("topic", "key")
               .agg(F.count_distinct("partition", "offset").alias("n_stored")))
     return timeouts.join(stored, ["topic", "key"]).select("attempt_id", "topic", "key", "n_stored")
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the input tables.
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH w AS (SELECT DISTINCT topic, partition, "offset" FROM wire_messages),
+r AS (SELECT topic, partition, "offset", count(DISTINCT attempt_id) AS n
+      FROM delivery_reports
+      WHERE status = 'ok' AND partition IS NOT NULL AND "offset" IS NOT NULL GROUP BY ALL)
+SELECT coalesce(w.topic, r.topic) AS topic, coalesce(w.partition, r.partition) AS partition,
+       coalesce(w."offset", r."offset") AS "offset", w.topic IS NOT NULL AS in_wire,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS n_reports
+FROM w FULL JOIN r ON w.topic = r.topic AND w.partition = r.partition AND w."offset" = r."offset"
+"""
+
+FAILED_SENDS_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (attempt_id) * FROM delivery_reports WHERE status <> 'ok')
+SELECT topic, status,
+       CASE WHEN strpos(error, ':') > 0 THEN trim(split_part(error, ':', 1)) ELSE error END
+         AS error_kind,
+       count(*) AS n_attempts, count(DISTINCT key) AS n_keys,
+       CAST(sum(value_bytes) AS BIGINT) AS total_bytes
+FROM d GROUP BY ALL
+"""
+
+ACK_LATENCY_PERCENTILES_SQL = """
+WITH d AS (SELECT DISTINCT ON (attempt_id) topic, client_id,
+                  (epoch_us(acked_at) - epoch_us(sent_at)) / 1000.0 AS ms
+           FROM delivery_reports
+           WHERE status = 'ok' AND sent_at IS NOT NULL AND acked_at IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, client_id ORDER BY ms) AS rn,
+             count(*) OVER (PARTITION BY topic, client_id) AS n
+      FROM d)
+SELECT topic, client_id, CAST(any_value(n) AS BIGINT) AS n,
+       max(ms) FILTER (WHERE rn = (50 * n + 99) // 100) AS p50_ms,
+       max(ms) FILTER (WHERE rn = (95 * n + 99) // 100) AS p95_ms,
+       max(ms) FILTER (WHERE rn = (99 * n + 99) // 100) AS p99_ms,
+       max(ms) AS max_ms
+FROM r GROUP BY ALL
+"""
+
+TIMEOUT_BUT_STORED_SQL = """
+WITH t AS (SELECT DISTINCT ON (attempt_id) attempt_id, topic, key FROM delivery_reports
+           WHERE status = 'timeout' AND key IS NOT NULL),
+s AS (SELECT topic, decode(key) AS key, count(DISTINCT (partition, "offset")) AS n_stored
+      FROM wire_messages WHERE key IS NOT NULL GROUP BY ALL)
+SELECT t.attempt_id, t.topic, t.key, s.n_stored FROM t JOIN s USING (topic, key)
+"""

@@ -51,3 +51,40 @@ def annotator_agreement(labels: DataFrame) -> DataFrame:
                 F.count_if(in_shared & (F.col("_l") == F.col("consensus"))).alias("n_agree")))
     return out.withColumn("agree_rate",
                           F.when(F.col("n_shared") > 0, F.col("n_agree") / F.col("n_shared")))
+
+
+# Reference SQL (DuckDB) for the reports above, over a view of the labels table.
+
+LABEL_CONSENSUS_SQL = """
+WITH t AS (SELECT text, annotator, lower(trim(category)) AS l FROM text_labels
+           WHERE text IS NOT NULL),
+c AS (SELECT text, l, count(*) AS c FROM t WHERE l IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY text ORDER BY c DESC) AS rk,
+             sum(c) OVER (PARTITION BY text) AS n
+      FROM c),
+b AS (SELECT text, any_value(n) AS n,
+             CASE WHEN count(*) FILTER (WHERE rk = 1) = 1 THEN max(l) FILTER (WHERE rk = 1) END
+               AS consensus,
+             max(c) AS top
+      FROM r GROUP BY text),
+consensus AS (
+  SELECT d.text, CAST(coalesce(b.n, 0) AS BIGINT) AS n_labels, b.consensus,
+         CASE WHEN b.consensus IS NOT NULL THEN b.top / b.n END AS agreement
+  FROM (SELECT DISTINCT text FROM t) d LEFT JOIN b USING (text))
+"""
+
+LABEL_CONSENSUS_RESULT_SQL = LABEL_CONSENSUS_SQL + "SELECT * FROM consensus"
+
+ANNOTATOR_AGREEMENT_SQL = LABEL_CONSENSUS_SQL + """
+SELECT a.annotator, count(*) AS n_labels,
+       count(*) FILTER (WHERE s.consensus IS NOT NULL) AS n_shared,
+       count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l = s.consensus) AS n_agree,
+       CASE WHEN count(*) FILTER (WHERE s.consensus IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l = s.consensus)
+                 / count(*) FILTER (WHERE s.consensus IS NOT NULL) END AS agree_rate
+FROM (SELECT text, annotator, lower(trim(category)) AS l FROM text_labels) a
+LEFT JOIN (SELECT * FROM consensus WHERE n_labels >= 2 AND consensus IS NOT NULL) s
+  ON a.text = s.text
+WHERE a.l IS NOT NULL
+GROUP BY a.annotator
+"""

@@ -99,3 +99,42 @@ def misfiled_flags(lake: DataFrame) -> DataFrame:
     target = F.when(inner != "", inner)
     moved = ~F.col("language").eqNullSafe(target)
     return lake.withColumn("target_language", target).withColumn("moved", moved)
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the input tables.
+
+LAKE_LANGUAGE_SUMMARY_SQL = """
+SELECT json_extract_string(data, '$.language') AS language,
+       count(*) AS n_texts,
+       CAST(coalesce(sum(length(json_extract_string(data, '$.text'))), 0) AS BIGINT) AS n_chars,
+       count(DISTINCT json_extract_string(data, '$.metadata.source')) AS n_sources
+FROM lake_records
+WHERE json_extract_string(data, '$.language') IN
+      (SELECT language FROM topic_routes WHERE subscribed AND language IS NOT NULL)
+GROUP BY 1
+"""
+
+LAKE_DEDUP_REPORT_SQL = """
+SELECT data, json_extract_string(data, '$.language') AS language, count(*) AS n_copies,
+       count(DISTINCT batch) AS n_batches, min(batch) AS first_batch, max(batch) AS last_batch
+FROM lake_records GROUP BY data
+"""
+
+LAKE_PARTITION_INVENTORY_SQL = """
+SELECT language, batch, count(DISTINCT file_name) AS n_files, count(*) AS n_rows,
+       CAST(coalesce(sum(strlen(data)), 0) AS BIGINT) AS data_bytes
+FROM lake_records GROUP BY ALL
+"""
+
+TOKEN_FREQUENCIES_SQL = """
+WITH t AS (SELECT json_extract_string(data, '$.language') AS language,
+                  unnest(regexp_extract_all(lower(nfc_normalize(json_extract_string(data, '$.text'))),
+                                            '[\\pL\\pM\\pN]+')) AS token
+           FROM lake_records
+           WHERE json_extract_string(data, '$.language') IN ('fr', 'en', 'ar')
+             AND json_extract_string(data, '$.text') IS NOT NULL),
+c AS (SELECT language, token, count(*) AS n FROM t GROUP BY ALL)
+SELECT language, CAST(row_number() OVER (PARTITION BY language ORDER BY n DESC, token) AS INTEGER)
+         AS rank, token, n
+FROM c QUALIFY rank <= 20
+"""

@@ -120,3 +120,64 @@ def storage_growth_by_day(versions: DataFrame) -> DataFrame:
                   F.count_if(F.col("is_delete_marker")).alias("n_deletes")))
     w = Window.partitionBy("bucket").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cum_bytes_added", F.sum("bytes_added").over(w).cast("bigint"))
+
+
+# Reference SQL (DuckDB) for the reports above, over a view of the version listing.
+
+_CURRENT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY bucket, key
+                                        ORDER BY last_modified DESC, version_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY bucket, key) AS n_versions
+           FROM text_objects),
+cur AS (SELECT bucket, key, version_id, last_modified, size, content, n_versions
+        FROM r WHERE rn = 1 AND NOT is_delete_marker)
+"""
+
+OBJECT_CURRENT_VERSIONS_SQL = _CURRENT_SQL + "SELECT * FROM cur"
+
+LIST_OBJECTS_BY_PREFIX_SQL = _CURRENT_SQL + """
+SELECT key, size, last_modified FROM cur
+WHERE bucket = 'raw-bucket' AND starts_with(key, 'raw/fr/')
+"""
+
+OBJECT_KEY_VIOLATIONS_SQL = _CURRENT_SQL + """,
+k AS (SELECT DISTINCT bucket, key FROM text_objects
+      WHERE bucket IN ('raw-bucket', 'processed-bucket')),
+f AS (SELECT bucket, key, 'escapes_zone' AS kind FROM k
+      WHERE list_contains(string_split(key, '/'), '..')
+      UNION ALL
+      SELECT bucket, key, 'hidden_name' FROM k
+      WHERE string_split(key, '/')[-1] LIKE '\\_%' ESCAPE '\\'
+         OR string_split(key, '/')[-1] LIKE '.%'
+      UNION ALL
+      SELECT bucket, key, 'missing_zone_prefix' FROM k
+      WHERE NOT starts_with(key, CASE bucket WHEN 'raw-bucket' THEN 'raw/' ELSE 'processed/' END)
+      UNION ALL
+      SELECT bucket, key, 'blank_in_name' FROM k WHERE strpos(key, ' ') > 0)
+SELECT f.bucket, f.key, f.kind, cur.key IS NOT NULL AS exists
+FROM f LEFT JOIN cur USING (bucket, key)
+"""
+
+STORAGE_USAGE_SQL = _CURRENT_SQL + """,
+l AS (SELECT bucket, size,
+             CASE WHEN strpos(regexp_replace(key, '^(raw|processed)/', ''), '/') > 0
+                  THEN split_part(regexp_replace(key, '^(raw|processed)/', ''), '/', 1) END
+               AS language
+      FROM cur)
+SELECT CAST(CASE GROUPING(bucket, language) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER)
+         AS level,
+       bucket, language, count(*) AS n_objects, CAST(sum(size) AS BIGINT) AS total_bytes
+FROM l GROUP BY ROLLUP (bucket, language)
+"""
+
+STORAGE_GROWTH_SQL = """
+WITH d AS (SELECT bucket, CAST(last_modified AS DATE) AS day,
+                  count(*) FILTER (WHERE NOT is_delete_marker) AS n_versions,
+                  CAST(coalesce(sum(size) FILTER (WHERE NOT is_delete_marker), 0) AS BIGINT)
+                    AS bytes_added,
+                  count(*) FILTER (WHERE is_delete_marker) AS n_deletes
+           FROM text_objects GROUP BY ALL)
+SELECT *, CAST(sum(bytes_added) OVER (PARTITION BY bucket ORDER BY day) AS BIGINT)
+          AS cum_bytes_added
+FROM d
+"""

@@ -137,3 +137,85 @@ def slow_requests_top_k(log: DataFrame, k: int = 10) -> DataFrame:
     return (req.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("model_version", F.col("rank").cast("int").alias("rank"), "request_id",
                     "latency_ms", "status_code", "n_rows"))
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the input tables.
+
+_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id, row_idx) * FROM prediction_log),
+q AS (SELECT request_id, any_value(model_version) AS model_version,
+             any_value(version_label) AS version_label, min(requested_at) AS requested_at,
+             any_value(latency_ms) AS latency_ms, any_value(status_code) AS status_code,
+             count(*) AS n_rows
+      FROM r GROUP BY request_id)
+"""
+
+_LABEL_SQL = """CASE WHEN json_valid(prediction)
+                  AND json_type(prediction::JSON, '$.label') = 'VARCHAR'
+                THEN json_extract_string(prediction, '$.label') END"""
+
+PREDICTION_METRICS_BY_VERSION_SQL = _REQUESTS_SQL + """,
+l AS (SELECT model_version, latency_ms,
+             row_number() OVER (PARTITION BY model_version ORDER BY latency_ms) AS rn,
+             count(*) OVER (PARTITION BY model_version) AS n
+      FROM q WHERE latency_ms IS NOT NULL),
+p AS (SELECT model_version, max(latency_ms) FILTER (WHERE rn = (95 * n + 99) // 100) AS p95
+      FROM l GROUP BY model_version)
+SELECT q.model_version, count(*) AS n_requests, CAST(sum(n_rows) AS BIGINT) AS n_rows,
+       count(*) FILTER (WHERE status_code = 200) / count(*) AS success_rate,
+       avg(latency_ms) AS avg_latency_ms, any_value(p.p95) AS p95_latency_ms
+FROM q LEFT JOIN p ON q.model_version IS NOT DISTINCT FROM p.model_version
+GROUP BY q.model_version
+"""
+
+UNKNOWN_LABEL_REQUESTS_SQL = _REQUESTS_SQL + """
+SELECT coalesce(version_label, 'production') AS version_label, count(*) AS n_requests,
+       min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM q
+WHERE coalesce(version_label, 'production') NOT IN
+      (SELECT label FROM model_versions WHERE label IS NOT NULL)
+GROUP BY 1
+"""
+
+PREDICTION_LABEL_DISTRIBUTION_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id, row_idx) * FROM prediction_log WHERE status_code = 200),
+p AS (SELECT model_version, CAST(requested_at AS DATE) AS day, """ + _LABEL_SQL + """ AS predicted
+      FROM r)
+SELECT model_version, day, predicted, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_version, day) AS share
+FROM p GROUP BY model_version, day, predicted
+"""
+
+STAGING_PRODUCTION_AGREEMENT_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id, row_idx) * FROM prediction_log
+           WHERE status_code = 200 AND text_key IS NOT NULL),
+p AS (SELECT text_key, model_version, """ + _LABEL_SQL + """ AS label,
+             row_number() OVER (PARTITION BY text_key, model_version
+                                ORDER BY requested_at DESC, request_id DESC, row_idx DESC) AS rn
+      FROM r WHERE model_version IN (1, 2)),
+b AS (SELECT text_key, max(label) FILTER (WHERE model_version = 1) AS label_v1,
+             max(label) FILTER (WHERE model_version = 2) AS label_v2,
+             count(DISTINCT model_version) AS nv
+      FROM p WHERE rn = 1 GROUP BY text_key)
+SELECT text_key, label_v1, label_v2,
+       CASE WHEN label_v1 IS NOT NULL AND label_v2 IS NOT NULL THEN label_v1 = label_v2 END AS agree
+FROM b WHERE nv = 2
+"""
+
+TEXTS_WITHOUT_PREDICTION_SQL = """
+WITH w AS (SELECT decode(key) AS key, count(DISTINCT (topic, partition, "offset")) AS n_messages
+           FROM wire_messages
+           WHERE key IS NOT NULL AND topic IN (SELECT topic FROM topic_routes WHERE subscribed)
+           GROUP BY 1)
+SELECT key, n_messages FROM w
+WHERE key NOT IN (SELECT text_key FROM prediction_log
+                  WHERE status_code = 200 AND text_key IS NOT NULL)
+"""
+
+SLOW_REQUESTS_TOP_K_SQL = _REQUESTS_SQL + """
+SELECT model_version,
+       CAST(row_number() OVER (PARTITION BY model_version
+                               ORDER BY latency_ms DESC, request_id) AS INTEGER) AS rank,
+       request_id, latency_ms, status_code, n_rows
+FROM q WHERE latency_ms IS NOT NULL QUALIFY rank <= 10
+"""

@@ -12,6 +12,7 @@ share of all rows, so the rank is found in two steps:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
             .withColumn("_n", F.sum("_c").over(Window.partitionBy(*group))))
     targets = None
     for p, name in zip(ps, names):
-        rank = F.greatest(F.ceil(F.lit(p) * F.col("_n")), F.lit(1))
+        q = Fraction(p).limit_denominator(1_000_000)
+        # ceil(p * n) in integer arithmetic, so no rounding moves the rank.
+        rank = F.expr(f"greatest((_n * {q.numerator} + {q.denominator - 1}) div {q.denominator}, 1)")
         t = (hist.where((F.col("_cum") >= rank) & (F.col("_cum") - F.col("_c") < rank))
              .select(*group, "_bucket", "_n", F.lit(name).alias("_p"),
                      (rank - (F.col("_cum") - F.col("_c"))).alias("_k")))

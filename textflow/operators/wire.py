@@ -162,3 +162,84 @@ def producer_retry_duplicates(wire: DataFrame) -> DataFrame:
             .where(F.col("n_copies") >= 2)
             .select("topic", key_text().alias("key"), F.col("value_bytes").cast("int"),
                     "n_copies", "first_offset", "first_at", "last_at"))
+
+
+# Reference SQL (DuckDB) for the reports above, over views named after the input tables.
+
+EXACT_REPLAYED_ROWS_SQL = """
+SELECT topic, partition, "offset", count(*) AS n_rows,
+       count(DISTINCT (key, value, topic, partition, "offset", timestamp, timestampType,
+                       headers)) = 1 AS all_equal
+FROM wire_messages
+GROUP BY topic, partition, "offset"
+HAVING count(*) >= 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset" FROM wire_messages),
+n AS (SELECT topic, partition, "offset" AS a,
+             lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS b
+      FROM d)
+SELECT topic, partition, a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS n_missing
+FROM n WHERE b > a + 1
+"""
+
+PARTITION_SKEW_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key
+           FROM wire_messages),
+k AS (SELECT topic, partition, key, count(*) AS n FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, partition
+                                   ORDER BY (key IS NULL), n DESC, key) AS rk
+      FROM k),
+p AS (SELECT topic, partition, sum(n) AS n_rows,
+             coalesce(sum(n) FILTER (WHERE key IS NULL), 0) AS n_null_keys,
+             max(CASE WHEN rk = 1 AND key IS NOT NULL THEN decode(key) END) AS top_key,
+             max(CASE WHEN rk = 1 AND key IS NOT NULL THEN n END) AS top_n
+      FROM r GROUP BY ALL)
+SELECT topic, partition, CAST(n_rows AS BIGINT) AS n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY topic) AS topic_share,
+       top_key, coalesce(top_n / n_rows, 0.0) AS top_key_share,
+       CAST(n_null_keys AS BIGINT) AS n_null_keys
+FROM p
+"""
+
+TOP_MESSAGE_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, key FROM wire_messages),
+k AS (SELECT decode(key) AS key, count(*) AS n_rows, count(DISTINCT topic) AS n_topics
+      FROM d WHERE key IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, key) AS INTEGER) AS rank,
+       key, n_rows, n_topics
+FROM k QUALIFY rank <= 20
+"""
+
+MESSAGE_SIZE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, octet_length(value) AS n
+           FROM wire_messages)
+SELECT topic, count(*) AS n_rows, count(*) FILTER (WHERE n IS NULL) AS n_null,
+       count(*) FILTER (WHERE n = 0) AS n_empty, avg(n) AS avg_bytes,
+       CAST(max(n) AS BIGINT) AS max_bytes, count(*) FILTER (WHERE n > 1048576) AS n_over_1mib
+FROM d GROUP BY topic
+"""
+
+CLIENT_VOLUME_BY_TOPIC_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, headers, timestamp
+           FROM wire_messages)
+SELECT topic, decode(list_filter(headers, lambda h: h.key = 'client')[1].value) AS client,
+       count(*) AS n_rows, min(timestamp) AS first_at, max(timestamp) AS last_at
+FROM d GROUP BY ALL
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM wire_messages
+           WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT topic, decode(key) AS key, CAST(octet_length(value) AS INTEGER) AS value_bytes,
+       count(*) AS n_copies, min("offset") AS first_offset, min(timestamp) AS first_at,
+       max(timestamp) AS last_at
+FROM d GROUP BY topic, key, value HAVING count(*) >= 2
+"""
+
+DISTINCT_KEYS_EXACT_SQL = """
+SELECT topic, CAST(timestamp AS DATE) AS day, count(DISTINCT key) AS approx_keys,
+       count(*) AS n_rows
+FROM wire_messages WHERE key IS NOT NULL GROUP BY ALL
+"""
