@@ -181,3 +181,19 @@ SELECT *, CAST(sum(bytes_added) OVER (PARTITION BY bucket ORDER BY day) AS BIGIN
           AS cum_bytes_added
 FROM d
 """
+
+
+def merge_into(spark, table: str, batch: DataFrame) -> str:
+    """Merge a batch of versions into the keyed table stored under ``table``.
+
+    Each merge writes the table's next snapshot (``table/v=<n>``) from the current one
+    and the batch, and readers take the newest complete snapshot, so a reader never sees
+    a half-merged table. Returns the new snapshot's path.
+    """
+    from textflow.session import list_names, path_exists
+    done = sorted(int(d[2:]) for d in list_names(spark, table)
+                  if d.startswith("v=") and path_exists(spark, f"{table}/{d}/_SUCCESS"))
+    target = spark.read.parquet(f"{table}/v={done[-1]}") if done else None
+    nxt = f"{table}/v={(done[-1] + 1) if done else 0}"
+    merge_versions(target, batch).write.mode("errorifexists").parquet(nxt)
+    return nxt
