@@ -162,3 +162,18 @@ def compact_lake(lake: DataFrame, out_root: str, target_bytes: int = TARGET_FILE
     (rows.repartition("language", "batch", spread.alias("_part"))
      .drop("_files")
      .write.mode("errorifexists").partitionBy("language", "batch").json(out_root))
+
+
+def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
+    """Write the lake to ``out_root`` with every record under its own envelope language.
+
+    Returns the repaired rows (``language``, ``batch``, ``data``, ``moved``); records
+    already in the right folder keep their place and batch. Readers switch to the new
+    root in one step, so no record is seen twice or missed while the repair runs.
+    """
+    flags = misfiled_flags(lake).select(F.col("target_language").alias("language"), "batch", "data", "moved")
+    flags.write.mode("errorifexists").parquet(f"{out_root}/_repair")
+    fixed = lake.sparkSession.read.parquet(f"{out_root}/_repair")
+    fixed.select("data", "language", "batch").write.mode("errorifexists") \
+        .partitionBy("language", "batch").json(f"{out_root}/lake")
+    return fixed

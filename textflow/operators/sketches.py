@@ -1,0 +1,58 @@
+"""Frequent items in one pass with bounded memory: mergeable Misra-Gries summaries.
+
+A summary keeps at most ``k`` (item, count) pairs. Adding counts and then, when more than
+``k`` items remain, subtracting the (k+1)-th largest count from all and dropping the
+non-positive ones keeps every estimate between ``true - N/(k+1)`` and ``true``, where N is
+the group's total (Agarwal et al., "Mergeable summaries", PODS 2012). Each task keeps one
+summary per group over its partition. Summing the summaries item by item keeps the same
+error bound over the whole input; that sum is a distributed aggregation keyed by
+(group, item), and the top items per group come from a window whose group limit is
+applied before the shuffle, so no task holds a whole hot group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SIZE = 4096
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _summaries(group: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for pdf in batches:
+            for g, part in pdf.groupby(group, dropna=False, sort=False):
+                add = part.groupby("item", sort=False)["n"].sum()
+                cur = acc.get(g)
+                cur = add if cur is None else cur.add(add, fill_value=0)
+                acc[g] = _reduce(cur, k)
+        for g, s in acc.items():
+            yield pd.DataFrame({group: g, "item": s.index.astype(object), "n": s.values.astype("int64")})
+    return run
+
+
+def frequent_items(items: DataFrame, group: str, k: int = SUMMARY_SIZE, top: int = 20) -> DataFrame:
+    """Estimated most frequent ``item`` values per ``group``, with estimated counts.
+
+    ``items`` has one row per occurrence (columns ``group`` and ``item``). Each estimate is
+    at most N/(k+1) below the true count, N being the group's occurrences.
+    """
+    schema = f"{group} string, item string, n long"
+    occ = items.select(group, "item", F.lit(1).cast("long").alias("n"))
+    local = occ.mapInPandas(_summaries(group, k), schema)
+    merged = local.groupBy(group, "item").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(group).orderBy(F.col("n").desc(), F.col("item"))
+    best = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top)
+    return best.select(group, "item", "n")

@@ -145,3 +145,9 @@ def client_volume_job(spark: SparkSession, root: str) -> DataFrame:
 def producer_retry_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return w.producer_retry_duplicates(wire_table(spark, root))
+
+
+def heavy_hitter_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate twenty most frequent words per topic, from bounded-size summaries."""
+    use_utc(spark)
+    return env.heavy_hitter_tokens(wire_table(spark, root))

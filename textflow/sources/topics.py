@@ -134,3 +134,14 @@ def with_trigger(writer, trigger: str):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
+
+
+def land_records(wire: DataFrame, transport: Transport) -> None:
+    """Copy wire records unchanged (positions, broker times, headers) into a landing
+    folder, at most ``records_per_file`` records per file, e.g. to replay a topic's
+    retained backlog from files."""
+    if transport.kind != "files":
+        raise ValueError("records can only be landed into a files transport")
+    (wire.select(*[f.name for f in WIRE.fields]).write.mode("append")
+     .option("maxRecordsPerFile", transport.records_per_file)
+     .partitionBy("topic").parquet(transport.path))

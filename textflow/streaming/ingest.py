@@ -98,3 +98,23 @@ def publish_processed(wire: DataFrame, transport: Transport, checkpoint: str,
                       trigger: str = "1 minute") -> StreamingQuery:
     """Send decoded records to the processed topic, separately from the lake sink."""
     return publish_stream(processed_messages(wire), transport, checkpoint, trigger)
+
+
+def drain_backlog(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Drain a capped stream to its end, recording each micro-batch's record count under
+    ``out/batch_id=<id>`` (a replayed batch rewrites its own count)."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (batch.agg(F.count(F.lit(1)).alias("n_records"))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    writer = (stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint))
+    return with_trigger(writer, "available_now").start()
+
+
+def batch_sizes(spark: SparkSession, out: str) -> DataFrame:
+    """Micro-batches that read at least one record, numbered from 0 in order."""
+    from pyspark.sql import Window
+    sizes = spark.read.schema("n_records bigint, batch_id bigint").parquet(out).where(F.col("n_records") > 0)
+    w = Window.orderBy("batch_id")
+    return sizes.select((F.row_number().over(w) - 1).cast("bigint").alias("batch_id"), "n_records")
