@@ -159,9 +159,11 @@ def compact_lake(lake: DataFrame, out_root: str, target_bytes: int = TARGET_FILE
     from textflow.operators.stats import join_null_safe
     rows = join_null_safe(lake.select("language", "batch", "data"), sizes, ["language", "batch"])
     spread = F.pmod(F.xxhash64("data"), F.col("_files"))
+    from textflow.sources.lake import FRESH_ROOT_WRITE
     (rows.repartition("language", "batch", spread.alias("_part"))
      .drop("_files")
-     .write.mode("errorifexists").partitionBy("language", "batch").json(out_root))
+     .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
+     .partitionBy("language", "batch").json(out_root))
 
 
 def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
@@ -174,6 +176,6 @@ def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
     flags = misfiled_flags(lake).select(F.col("target_language").alias("language"), "batch", "data", "moved")
     flags.write.mode("errorifexists").parquet(f"{out_root}/_repair")
     fixed = lake.sparkSession.read.parquet(f"{out_root}/_repair")
-    fixed.select("data", "language", "batch").write.mode("errorifexists") \
-        .partitionBy("language", "batch").json(f"{out_root}/lake")
+    from textflow.sources.lake import write_fresh_lake
+    write_fresh_lake(fixed, f"{out_root}/lake")
     return fixed

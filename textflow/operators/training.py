@@ -2,9 +2,9 @@
 
 Two models are learnt from annotated texts:
 
-- a topic classifier (category of a text) on hashed word counts weighted by IDF, with
-  multinomial logistic regression;
-- a language identifier on hashed character trigram counts, with multinomial naive Bayes.
+- a topic classifier (category of a text) on hashed word counts, with multinomial naive
+  Bayes, and a second version with IDF weights and multinomial logistic regression;
+- a language identifier on hashed word counts, with multinomial naive Bayes.
 
 Training, evaluation and scoring are Spark ML pipelines: features are built by JVM
 transformers and scoring is a ``transform`` that runs batch by batch on the executors.
@@ -51,7 +51,7 @@ def topic_stages() -> list:
     """Word features and a multinomial logistic regression over indexed labels ``_y``."""
     lr = LogisticRegression(featuresCol="features", labelCol="_y", predictionCol="_p",
                             probabilityCol="probability", rawPredictionCol="_raw",
-                            maxIter=100, regParam=0.01, family="multinomial")
+                            maxIter=30, regParam=0.01, family="multinomial")
     return _word_features() + [lr]
 
 
@@ -63,11 +63,9 @@ def word_bayes_stages() -> list:
 
 
 def language_stages() -> list:
-    """Character trigram counts (column ``_grams``) and multinomial naive Bayes."""
-    tf = HashingTF(inputCol="_grams", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="_y", predictionCol="_p",
-                    probabilityCol="probability", rawPredictionCol="_raw", smoothing=0.1)
-    return [tf, nb]
+    """Word counts and multinomial naive Bayes: each language has its own function words
+    and script, so whole-text word counts separate them."""
+    return word_bayes_stages()
 
 
 def with_grams(df: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def train_topic_classifier_job(spark: SparkSession, root: str) -> DataFrame:
             .select("sample_id", "text", clean_label().alias("label"))
             .where(F.col("label").isNotNull()))
     train, test = rows.where(~tr.held_out()), rows.where(tr.held_out())
-    model = tr.fit(tr.topic_stages(), train)
+    model = tr.fit(tr.word_bayes_stages(), train)
     quality = tr.evaluate(tr.predict(model, test))
     versions = read_table(spark, root, "model_versions").agg(F.max("version")).first()[0] or 0
     tr.save_version(model, f"{scratch_dir(spark, 'models')}", MODEL_NAME, versions + 1,
@@ -97,13 +97,13 @@ def language_identification_job(spark: SparkSession, root: str) -> DataFrame:
     rows = (_labelled(spark, root).where(F.col("text").isNotNull() & ~is_blank(F.col("text")))
             .select("sample_id", "text", F.col("language").alias("label")))
     train, test = rows.where(~tr.held_out()), rows.where(tr.held_out())
-    model = tr.fit(tr.language_stages(), tr.with_grams(train))
-    quality = tr.evaluate(tr.predict(model, tr.with_grams(test)))
+    model = tr.fit(tr.language_stages(), train)
+    quality = tr.evaluate(tr.predict(model, test))
     tr.save_version(model, scratch_dir(spark, "models"), "language_identifier", 1, {"held_out": quality})
     texts = (_texts(spark, root, once=True)
              .where(F.col("text").isNotNull() & ~is_blank(F.col("text")))
              .select("topic", "partition", "offset", "text", F.col("language").alias("declared")))
-    detected = tr.predict(model, tr.with_grams(texts), output="detected")
+    detected = tr.predict(model, texts, output="detected")
     clean = F.lower(F.trim(F.col("declared")))
     return detected.select("topic", "partition", "offset", "declared", "detected",
                            F.when(F.col("declared").isNotNull(), F.col("detected") != clean).alias("mismatch"))

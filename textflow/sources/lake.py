@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Fresh lake roots are committed by their tasks: job commit then does not rename every
+# folder one by one on the driver, and nobody reads the root before the job is done.
+FRESH_ROOT_WRITE = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 # What one line of a lake file holds, plus the two folder values.
 LAKE_FILE = StructType([
     StructField("data", StringType()),
@@ -20,8 +24,18 @@ LAKE_FILE = StructType([
 
 
 def write_processed(df: DataFrame, root: str) -> None:
-    """Append packed records (``language``, ``batch``, ``data``) to a batch-written lake."""
-    (df.select("data", "language", "batch").write.mode("append")
+    """Append packed records (``language``, ``batch``, ``data``) to a batch-written lake.
+
+    Rows are grouped by folder first, so each folder gets one file per write.
+    """
+    (df.select("data", "language", "batch").repartition("language", "batch").write.mode("append")
+     .partitionBy("language", "batch").json(root))
+
+
+def write_fresh_lake(df: DataFrame, root: str) -> None:
+    """Write packed records as a new lake root, one task per folder."""
+    (df.select("data", "language", "batch").repartition("language", "batch")
+     .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
      .partitionBy("language", "batch").json(root))
 
 

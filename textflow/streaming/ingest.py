@@ -82,8 +82,8 @@ def reprocess_raw(raw: DataFrame, lake_root: str) -> None:
 
     Writes a fresh lake root in one batch; never point it at the live lake.
     """
-    rows = stamp_batch(lake_records(raw))
-    rows.write.mode("errorifexists").partitionBy("language", "batch").json(lake_root)
+    from textflow.sources.lake import write_fresh_lake
+    write_fresh_lake(stamp_batch(lake_records(raw)), lake_root)
 
 
 def processed_messages(wire: DataFrame) -> DataFrame:
