@@ -111,9 +111,10 @@ def texts_without_prediction(wire: DataFrame, log: DataFrame) -> DataFrame:
     return keyed.join(scored, "key", "left_anti")
 
 
-def prediction_vs_declared_category(log: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Pairs of (declared category, predicted class) over predictions and the wire
-    records sharing their key.
+def prediction_vs_declared_category(log: DataFrame, declared: DataFrame) -> DataFrame:
+    """Pairs of (declared category, predicted class) over successful predictions and the
+    wire records sharing their key; ``declared`` has one row per record with ``key``
+    (bytes) and ``declared``.
 
     Each side is first counted per (key, label); the pair count of a key is the product
     of its two counts, so a hot key never expands into all its pairs.
@@ -122,8 +123,8 @@ def prediction_vs_declared_category(log: DataFrame, envelopes: DataFrame) -> Dat
              .where(F.col("text_key").isNotNull())
              .groupBy(F.col("text_key").alias("k"), predicted_label().alias("predicted"))
              .agg(F.count(F.lit(1)).alias("_np")))
-    decl = (envelopes.where(F.col("key").isNotNull())
-            .groupBy(key_text().alias("k"), F.col("metadata")["category"].alias("declared"))
+    decl = (declared.where(F.col("key").isNotNull())
+            .groupBy(key_text().alias("k"), "declared")
             .agg(F.count(F.lit(1)).alias("_nw")))
     return (preds.join(decl, "k")
             .groupBy("declared", "predicted")

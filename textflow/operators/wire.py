@@ -19,7 +19,11 @@ OFFSET_BLOCK = 1 << 20
 
 
 def once_per_position(wire: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """One row per (topic, partition, offset), pruned to ``cols`` before the shuffle."""
+    """One row per (topic, partition, offset), pruned to ``cols`` before the shuffle.
+
+    Copies of a record are identical, so reports derive their small columns first and
+    dedup those: the shuffle then carries a few values per record, not the payload.
+    """
     if cols is not None:
         wire = wire.select(*dict.fromkeys(POSITION + cols))
     return wire.dropDuplicates(POSITION)
@@ -120,9 +124,9 @@ MIB = 1 << 20
 
 def message_size_report(wire: DataFrame) -> DataFrame:
     """Payload size profile per topic: nulls, empties, mean and largest, over 1 MiB."""
-    size = F.octet_length("value")
-    return (once_per_position(wire, ["value"])
-            .select("topic", size.alias("n"))
+    sized = wire.select(*POSITION, F.octet_length("value").alias("n"))
+    return (once_per_position(sized)
+            .select("topic", "n")
             .groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(F.col("n").isNull()).alias("n_null"),
@@ -141,8 +145,9 @@ def header_value(name: str, headers: Column | str = "headers") -> Column:
 
 def client_volume_by_topic(wire: DataFrame) -> DataFrame:
     """Records per producing client (the ``client`` header) and topic, with time span."""
-    return (once_per_position(wire, ["headers", "timestamp"])
-            .select("topic", header_value("client").alias("client"), "timestamp")
+    clients = wire.select(*POSITION, header_value("client").alias("client"), "timestamp")
+    return (once_per_position(clients)
+            .select("topic", "client", "timestamp")
             .groupBy("topic", "client")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_at"),
                  F.max("timestamp").alias("last_at")))
@@ -153,10 +158,11 @@ def producer_retry_duplicates(wire: DataFrame) -> DataFrame:
 
     Payloads are grouped by their SHA-256 and length rather than shuffled whole.
     """
-    d = (once_per_position(wire, ["key", "value", "timestamp"])
-         .where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-    return (d.groupBy("topic", "key", F.sha2("value", 256).alias("_h"),
-                      F.octet_length("value").alias("value_bytes"))
+    hashed = (wire.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+              .select(*POSITION, "key", F.sha2("value", 256).alias("_h"),
+                      F.octet_length("value").alias("value_bytes"), "timestamp"))
+    d = once_per_position(hashed)
+    return (d.groupBy("topic", "key", "_h", "value_bytes")
             .agg(F.count(F.lit(1)).alias("n_copies"), F.min("offset").alias("first_offset"),
                  F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
             .where(F.col("n_copies") >= 2)

@@ -22,11 +22,12 @@ from textflow.sources.topics import with_trigger
 MODEL_NAME = "text_classifier"
 
 
-def _texts(spark: SparkSession, root: str, once: bool = False) -> DataFrame:
+POSITION = ["topic", "partition", "offset"]
+
+
+def _texts(spark: SparkSession, root: str) -> DataFrame:
     wire = subscribed(wire_table(spark, root), load_routes(spark, root))
-    if once:
-        wire = once_per_position(wire, ["value"])
-    return decode_messages(wire.select("topic", "partition", "offset", "value"))
+    return decode_messages(wire.select(*POSITION, "value"))
 
 
 def classify_wire_job(spark: SparkSession, root: str, label: str = "production") -> DataFrame:
@@ -85,9 +86,11 @@ def train_topic_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     versions = read_table(spark, root, "model_versions").agg(F.max("version")).first()[0] or 0
     tr.save_version(model, f"{scratch_dir(spark, 'models')}", MODEL_NAME, versions + 1,
                     {"held_out": quality})
-    texts = _texts(spark, root, once=True).where(F.col("text").isNotNull())
-    return tr.predict(model, texts.select("topic", "partition", "offset", "text")).select(
-        "topic", "partition", "offset", "predicted")
+    # Copies of a record score alike, so rows are scored first and deduplicated after,
+    # which shuffles a label per record instead of its text.
+    texts = _texts(spark, root).where(F.col("text").isNotNull())
+    scored = tr.predict(model, texts.select(*POSITION, "text")).select(*POSITION, "predicted")
+    return once_per_position(scored)
 
 
 def language_identification_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,13 +103,14 @@ def language_identification_job(spark: SparkSession, root: str) -> DataFrame:
     model = tr.fit(tr.language_stages(), train)
     quality = tr.evaluate(tr.predict(model, test))
     tr.save_version(model, scratch_dir(spark, "models"), "language_identifier", 1, {"held_out": quality})
-    texts = (_texts(spark, root, once=True)
+    texts = (_texts(spark, root)
              .where(F.col("text").isNotNull() & ~is_blank(F.col("text")))
              .select("topic", "partition", "offset", "text", F.col("language").alias("declared")))
     detected = tr.predict(model, texts, output="detected")
     clean = F.lower(F.trim(F.col("declared")))
-    return detected.select("topic", "partition", "offset", "declared", "detected",
-                           F.when(F.col("declared").isNotNull(), F.col("detected") != clean).alias("mismatch"))
+    flagged = detected.select(*POSITION, "declared", "detected",
+                              F.when(F.col("declared").isNotNull(), F.col("detected") != clean).alias("mismatch"))
+    return once_per_position(flagged)
 
 
 def served_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -118,12 +122,11 @@ def served_model_job(spark: SparkSession, root: str) -> DataFrame:
             .select("sample_id", "text", clean_label().alias("label"))
             .where(F.col("label").isNotNull()))
     models = {1: tr.fit(tr.word_bayes_stages(), rows), 2: tr.fit(tr.topic_stages(), rows)}
-    texts = _texts(spark, root, once=True).where(F.col("text").isNotNull()).select(
-        "topic", "partition", "offset", "text")
+    texts = _texts(spark, root).where(F.col("text").isNotNull()).select(*POSITION, "text")
     out = None
     for version, model in models.items():
         p = tr.predict(model, texts).select(
             "topic", "partition", "offset", F.lit(version).alias("model_version"),
             F.col("predicted").alias("label"), tr.prediction_json(tr.labels_of(model)).alias("prediction"))
         out = p if out is None else out.unionByName(p)
-    return out
+    return out.dropDuplicates(POSITION + ["model_version"])

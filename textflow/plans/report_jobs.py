@@ -71,9 +71,10 @@ def texts_without_prediction_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_vs_declared_job(spark: SparkSession, root: str) -> DataFrame:
-    wire = once_per_position(wire_table(spark, root), ["key", "value"])
-    envelopes = decode_messages(wire, keep=["key"])
-    return pr.prediction_vs_declared_category(_t(spark, root, "prediction_log"), envelopes)
+    pos = ["topic", "partition", "offset"]
+    decoded = decode_messages(wire_table(spark, root).select(*pos, "key", "value"), keep=pos + ["key"])
+    declared = once_per_position(decoded.select(*pos, "key", F.col("metadata")["category"].alias("declared")))
+    return pr.prediction_vs_declared_category(_t(spark, root, "prediction_log"), declared)
 
 
 def slow_requests_job(spark: SparkSession, root: str) -> DataFrame:
