@@ -17,19 +17,22 @@ ZONE_PREFIX = {"raw-bucket": "raw/", "processed-bucket": "processed/"}
 _VERSION_FIELDS = ["last_modified", "version_id", "is_delete_marker", "size", "content"]
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
+def current_versions(versions: DataFrame, with_content: bool = True) -> DataFrame:
     """One row per existing (bucket, key) with its current version and version count.
 
     The newest version is picked by a max over (last_modified, version_id, ...), which
     Spark combines map-side: a key with many versions never gathers them in one place.
+    Without ``with_content`` the object bytes are never read or shuffled.
     """
-    newest = F.max(F.struct(*_VERSION_FIELDS))
+    fields = _VERSION_FIELDS if with_content else _VERSION_FIELDS[:-1]
+    newest = F.max(F.struct(*fields))
     per_key = (versions.groupBy("bucket", "key")
                .agg(newest.alias("_v"), F.count(F.lit(1)).alias("n_versions")))
+    content = F.col("_v.content") if with_content else F.lit(None).cast("binary")
     return (per_key.where(~F.col("_v.is_delete_marker"))
             .select("bucket", "key", F.col("_v.version_id").alias("version_id"),
                     F.col("_v.last_modified").alias("last_modified"), F.col("_v.size").alias("size"),
-                    F.col("_v.content").alias("content"), "n_versions"))
+                    content.alias("content"), "n_versions"))
 
 
 def merge_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -62,8 +65,8 @@ def read_objects_by_key(versions: DataFrame, requested: DataFrame) -> DataFrame:
 
 def list_current_by_prefix(versions: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
     """Every existing key of ``bucket`` starting with ``prefix`` (byte-wise, case-sensitive)."""
-    cur = current_versions(versions.where(F.col("bucket") == bucket))
-    return cur.where(F.col("key").startswith(prefix)).select("key", "size", "last_modified")
+    listed = versions.where((F.col("bucket") == bucket) & F.col("key").startswith(prefix))
+    return current_versions(listed, with_content=False).select("key", "size", "last_modified")
 
 
 def key_violations(versions: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def key_violations(versions: DataFrame) -> DataFrame:
         F.when(~F.col("key").startswith(prefix), F.lit("missing_zone_prefix")),
         F.when(F.instr("key", " ") > 0, F.lit("blank_in_name")))
     flagged = keys.select("bucket", "key", F.explode(F.array_compact(kinds)).alias("kind"))
-    exists = current_versions(versions).select("bucket", "key", F.lit(True).alias("exists"))
+    exists = current_versions(versions, with_content=False).select("bucket", "key", F.lit(True).alias("exists"))
     return (flagged.join(exists, ["bucket", "key"], "left")
             .select("bucket", "key", "kind", F.coalesce("exists", F.lit(False)).alias("exists")))
 
@@ -103,7 +106,7 @@ def zone_language(key: Column | str = "key") -> Column:
 
 def storage_usage(versions: DataFrame) -> DataFrame:
     """Current objects and bytes per bucket and language folder, with subtotals."""
-    cur = current_versions(versions).select("bucket", zone_language().alias("language"), "size")
+    cur = current_versions(versions, with_content=False).select("bucket", zone_language().alias("language"), "size")
     g = (cur.rollup("bucket", "language")
          .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_objects"),
               F.sum("size").cast("bigint").alias("total_bytes")))

@@ -38,15 +38,16 @@ def key_text(key: Column | str = "key") -> Column:
 def exact_replayed_rows(wire: DataFrame) -> DataFrame:
     """Positions held by two or more rows, and whether those rows are identical.
 
-    Two rows are identical when the smallest and largest full row of the position are
-    equal, which one partial aggregation computes without collecting the copies.
+    Each row is reduced to a SHA-256 of all its columns (nulls included) before the
+    shuffle; the rows of a position are identical when their smallest and largest
+    digests agree.
     """
-    row = F.struct(*[F.col(c) for c in wire.columns])
-    return (wire.groupBy(*POSITION)
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.min(row).alias("_lo"),
-                 F.max(row).alias("_hi"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in wire.columns]),
+                              {"ignoreNullFields": "false"}), 256)
+    return (wire.select(*POSITION, digest.alias("_h")).groupBy(*POSITION)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
             .where(F.col("n_rows") >= 2)
-            .select(*POSITION, "n_rows", F.col("_lo").eqNullSafe(F.col("_hi")).alias("all_equal")))
+            .select(*POSITION, "n_rows", (F.col("_lo") == F.col("_hi")).alias("all_equal")))
 
 
 def offset_gaps(wire: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
