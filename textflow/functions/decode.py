@@ -94,20 +94,3 @@ def payload_facts(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
              for name in ENVELOPE_FIELDS]
     raw_ts = F.when(obj, F.try_variant_get(F.col("_v"), "$.timestamp", "string"))
     return facts.select(*keep, "state", *kinds, raw_ts.alias("timestamp_raw"))
-
-
-def is_string_kind(kind: Column) -> Column:
-    return kind == "STRING"
-
-
-def is_integer_kind(kind: Column) -> Column:
-    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-
-
-def is_number_kind(kind: Column) -> Column:
-    return is_integer_kind(kind) | kind.isin("FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-
-
-def read_time(raw: Column) -> Column:
-    """Parse an envelope time string: ISO-8601 with a zone, or zoneless as UTC."""
-    return F.try_to_timestamp(raw)

@@ -40,13 +40,6 @@ def _word_features() -> list:
             IDF(inputCol="_tf", outputCol="features", minDocFreq=1)]
 
 
-def char_trigrams(text: Column) -> Column:
-    """Character trigrams of the lower-cased text padded with a space at both ends."""
-    t = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(t) - 2, F.lit(1)))
-    return F.transform(starts, lambda i: F.substring(t, i, 3))
-
-
 def topic_stages() -> list:
     """Word features and a multinomial logistic regression over indexed labels ``_y``."""
     lr = LogisticRegression(featuresCol="features", labelCol="_y", predictionCol="_p",
@@ -68,10 +61,6 @@ def language_stages() -> list:
     return word_bayes_stages()
 
 
-def with_grams(df: DataFrame) -> DataFrame:
-    return df.withColumn("_grams", char_trigrams(F.col("text")))
-
-
 def fit(stages: list, train: DataFrame, label: str = "label") -> PipelineModel:
     """Fit ``stages`` on ``train``; the model ends by naming its predicted class ``_name``."""
     indexer = StringIndexer(inputCol=label, outputCol="_y", handleInvalid="skip").fit(train)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,10 +41,11 @@ def _first_copy(group, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
     best = state.get if state.exists else None
     changed = False
     for pdf in pdfs:
-        us = pdf["timestamp"].astype("datetime64[us]").astype("int64")
-        order = pd.DataFrame({"us": us, "partition": pdf["partition"], "offset": pdf["offset"]})
-        first = order.sort_values(["us", "partition", "offset"]).iloc[0]
-        cand = (int(first["us"]), int(first["partition"]), int(first["offset"]))
+        us = pdf["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        i = np.lexsort((off, part, us))[0]
+        cand = (int(us[i]), int(part[i]), int(off[i]))
         if best is None or cand < tuple(best[:3]):
             best, changed = (*cand, True), True
     if g_key is None:
