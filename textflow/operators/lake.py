@@ -52,6 +52,15 @@ def lake_dedup_report(lake: DataFrame) -> DataFrame:
                     "first_batch", "last_batch"))
 
 
+def write_deduplicated_lake(report: DataFrame, out_root: str) -> None:
+    """Write one copy of each distinct record as a lake under ``out_root``: in the folder
+    of its envelope language (null and empty in the default folder) and its first batch."""
+    from textflow.sources.lake import write_fresh_lake
+    target = F.when(F.col("language") != "", F.col("language"))
+    write_fresh_lake(report.select("data", target.alias("language"), F.col("first_batch").alias("batch")),
+                     out_root)
+
+
 def lake_partition_inventory(lake: DataFrame) -> DataFrame:
     """Files, rows and UTF-8 bytes of ``data`` per (language, batch) folder."""
     return (lake.groupBy("language", "batch")

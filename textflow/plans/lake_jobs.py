@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textflow.operators import lake
-from textflow.session import read_table, use_utc
+from textflow.plans.common import materialize
+from textflow.session import read_table, scratch_dir, use_utc
 from textflow.sources.config import load_routes
 
 
@@ -24,9 +25,13 @@ def lake_language_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_dedup_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct lake records with their copy count and the batches the copies went to."""
+    """Distinct lake records with their copy count and the batches the copies went to;
+    the deduplicated lake is written to a new root."""
     use_utc(spark)
-    return lake.lake_dedup_report(read_table(spark, root, "lake_records"))
+    base = scratch_dir(spark, "deduplicated")
+    report = materialize(lake.lake_dedup_report(read_table(spark, root, "lake_records")), f"{base}/report")
+    lake.write_deduplicated_lake(report, f"{base}/lake")
+    return report
 
 
 def lake_partition_inventory_job(spark: SparkSession, root: str) -> DataFrame:
