@@ -35,7 +35,8 @@ def _json_kind(variant: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 
 
-def decode_messages(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(wire: DataFrame, keep: list[str] | None = None,
+                    keep_corrupt: bool = False) -> DataFrame:
     """Turn wire records into envelope rows, one row out per row in.
 
     Output: the columns in ``keep`` (by default topic, partition and offset), then
@@ -44,7 +45,9 @@ def decode_messages(wire: DataFrame, keep: list[str] | None = None) -> DataFrame
     the wrong type or an unreadable time. Null and empty payloads and ``{}`` give
     all-null fields and are not corrupt. Field names are case-sensitive; unknown fields
     are ignored; numbers and booleans in text or language keep their JSON text;
-    metadata values that are not strings keep their compact JSON text.
+    metadata values that are not strings keep their compact JSON text. With
+    ``keep_corrupt`` a ``payload`` column keeps the text of corrupt payloads so they can
+    be repaired and replayed.
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
     text = payload_text("value")
@@ -68,6 +71,8 @@ def decode_messages(wire: DataFrame, keep: list[str] | None = None) -> DataFrame
         e["metadata"].alias("metadata"),
         e["timestamp"].alias("timestamp"),
         (e[_CORRUPT].isNotNull() | text_bad | lang_bad).alias("corrupt"),
+        *([F.when(e[_CORRUPT].isNotNull() | text_bad | lang_bad, F.col("_payload")).alias("payload")]
+          if keep_corrupt else []),
     )
 
 

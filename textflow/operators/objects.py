@@ -114,6 +114,18 @@ def storage_usage(versions: DataFrame) -> DataFrame:
     return g.select(level.cast("int").alias("level"), "bucket", "language", "n_objects", "total_bytes")
 
 
+def zone_storage_usage(listing: DataFrame, zone: str) -> DataFrame:
+    """Objects and bytes per language folder of one zone's listing (``key``, ``size``),
+    as ``list_objects`` returns it, with a zone total."""
+    rows = listing.select(F.lit(zone).alias("bucket"), zone_language().alias("language"), "size")
+    g = (rows.rollup("bucket", "language")
+         .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_objects"),
+              F.sum("size").cast("bigint").alias("total_bytes")))
+    level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2)
+    return g.where(F.col("_g") < 3).select(level.cast("int").alias("level"), "bucket", "language",
+                                           "n_objects", "total_bytes")
+
+
 def storage_growth_by_day(versions: DataFrame) -> DataFrame:
     """Versions written, bytes added and deletions per bucket and UTC day, with a running total."""
     live = ~F.col("is_delete_marker")

@@ -200,17 +200,22 @@ def write_text_objects(df: DataFrame, zones: dict[str, str], processed: bool = F
     return rejected.unionByName(null_text)
 
 
-def ingest_files(spark: SparkSession, src: str, zone: str) -> tuple[DataFrame, DataFrame]:
-    """Load every file under ``src`` into ``zone`` unchanged, keyed by its base name.
+def ingest_files(spark: SparkSession, src: str, zone: str, key: F.Column | None = None) -> DataFrame:
+    """Load every file under ``src`` into ``zone`` unchanged, keyed by its base name or
+    by ``key``, an expression over ``source`` (the file's path under ``src``).
 
-    Files whose base names collide are all left out and reported. Returns
-    (rejected base names with their source paths, nothing loaded for them).
+    Files whose keys collide are all left out; returns them with their source paths.
     """
-    files = list_objects(spark, src, content=True)
-    named = files.select(F.element_at(F.split("key", "/"), -1).alias("name"),
-                         F.col("key").alias("source"), "content")
-    counts = named.groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
-    named = named.join(counts, "name")
-    loaded = named.where(F.col("_n") == 1).select(F.col("name").alias("key"), "content")
+    def named(with_content: bool) -> DataFrame:
+        files = list_objects(spark, src, content=with_content).withColumnRenamed("key", "source")
+        name = F.element_at(F.split("source", "/"), -1) if key is None else key
+        return files.withColumn("name", name)
+
+    # Collisions are found from the listing alone; file bytes are read once, to load.
+    counts = named(False).groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
+    unique = counts.where(F.col("_n") == 1).select("name")
+    loaded = named(True).join(unique, "name", "left_semi").select(F.col("name").alias("key"), "content")
     write_objects(loaded, zone)
-    return named.where(F.col("_n") > 1).select("name", "source", F.lit("duplicate_name").alias("reason"))
+    clashing = counts.where(F.col("_n") > 1).select("name")
+    return (named(False).join(clashing, "name", "left_semi")
+            .select("name", "source", F.lit("duplicate_name").alias("reason")))
