@@ -1,0 +1,24 @@
+"""Joins against a side that is usually small, with its size checked first."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side up to this many rows is shipped whole to every task instead of shuffling the
+# other side; above it the join shuffles both sides.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``right`` to ``left``, broadcasting ``right`` when a count proves it small.
+
+    The count is one cheap job over ``right`` (which should be an aggregate, e.g. a set
+    of exceptional keys); the large side is then never shuffled.
+    """
+    n = right.limit(max_rows + 1).count()
+    side = F.broadcast(right) if n <= max_rows else right
+    return left.join(side, list(on), how)

@@ -157,11 +157,15 @@ def write_objects(df: DataFrame, zone: str) -> DataFrame:
     Keys that escape the zone, and keys given more than once in one write (all their
     rows), are rejected with a ``reason`` instead of being written.
     """
+    from textflow.operators.joins import join_small
     register(df.sparkSession)
     checked = df.select("key", "content", key_problem(F.col("key")).alias("reason"))
-    counts = checked.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    checked = (checked.join(counts, "key", "left")
-               .withColumn("reason", F.coalesce("reason", F.when(F.col("_n") > 1, "duplicate_key"))))
+    # Keys given twice are found from the keys alone; the rows carrying content are then
+    # joined against that (normally tiny) set without being shuffled.
+    doubled = (checked.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1).select("key", F.lit("duplicate_key").alias("_dup")))
+    checked = (join_small(checked, doubled, ["key"], "left")
+               .withColumn("reason", F.coalesce("reason", "_dup")))
     good = checked.where(F.col("reason").isNull()).select("key", "content")
     good.write.format(FORMAT).mode("append").save(zone)
     return checked.where(F.col("reason").isNotNull()).select("key", "reason")
@@ -211,11 +215,12 @@ def ingest_files(spark: SparkSession, src: str, zone: str, key: F.Column | None
         name = F.element_at(F.split("source", "/"), -1) if key is None else key
         return files.withColumn("name", name)
 
-    # Collisions are found from the listing alone; file bytes are read once, to load.
+    from textflow.operators.joins import join_small
+    # Collisions are found from the listing alone; file bytes are read once, to load,
+    # and the files are filtered against the (normally tiny) set of clashing names.
     counts = named(False).groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
-    unique = counts.where(F.col("_n") == 1).select("name")
-    loaded = named(True).join(unique, "name", "left_semi").select(F.col("name").alias("key"), "content")
-    write_objects(loaded, zone)
     clashing = counts.where(F.col("_n") > 1).select("name")
-    return (named(False).join(clashing, "name", "left_semi")
+    loaded = join_small(named(True), clashing, ["name"], "left_anti").select(F.col("name").alias("key"), "content")
+    write_objects(loaded, zone)
+    return (join_small(named(False), clashing, ["name"], "left_semi")
             .select("name", "source", F.lit("duplicate_name").alias("reason")))
