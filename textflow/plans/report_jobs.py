@@ -42,7 +42,7 @@ def timeout_but_stored_job(spark: SparkSession, root: str) -> DataFrame:
 # Prediction log.
 
 def prediction_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return pr.prediction_metrics_by_version(pr.once_per_row(_t(spark, root, "prediction_log")))
+    return pr.prediction_metrics_by_version(_t(spark, root, "prediction_log"))
 
 
 def prediction_latency_approx_job(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def prediction_vs_declared_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slow_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    return pr.slow_requests_top_k(pr.once_per_row(_t(spark, root, "prediction_log")))
+    return pr.slow_requests_top_k(_t(spark, root, "prediction_log"))
 
 
 # Annotator labels.
