@@ -111,6 +111,20 @@ def texts_without_prediction(wire: DataFrame, log: DataFrame) -> DataFrame:
     return keyed.join(scored, "key", "left_anti")
 
 
+def prediction_coverage_by_topic(wire: DataFrame, log: DataFrame) -> DataFrame:
+    """Per topic and UTC day of broker time: keyed records, and how many of them have a
+    key that some successful prediction names (``coverage`` = their share)."""
+    keyed = (once_per_position(wire.where(F.col("key").isNotNull())
+                               .select("topic", "partition", "offset", key_text().alias("k"),
+                                       utc_day("timestamp").alias("day"))))
+    scored = (log.where((F.col("status_code") == 200) & F.col("text_key").isNotNull())
+              .select(F.col("text_key").alias("k")).distinct().withColumn("_scored", F.lit(True)))
+    flagged = keyed.join(scored, "k", "left")
+    return (flagged.groupBy("topic", "day")
+            .agg(F.count(F.lit(1)).alias("n_keyed"), F.count_if(F.col("_scored").isNotNull()).alias("n_scored"))
+            .withColumn("coverage", F.col("n_scored") / F.col("n_keyed")))
+
+
 def prediction_vs_declared_category(log: DataFrame, declared: DataFrame) -> DataFrame:
     """Pairs of (declared category, predicted class) over successful predictions and the
     wire records sharing their key; ``declared`` has one row per record with ``key``
@@ -220,3 +234,13 @@ SELECT model_version,
        request_id, latency_ms, status_code, n_rows
 FROM q WHERE latency_ms IS NOT NULL QUALIFY rank <= 10
 """
+
+PREDICTION_COVERAGE_SQL = """
+WITH w AS (SELECT DISTINCT ON (topic, partition, "offset") topic, decode(key) AS k,
+                  CAST(timestamp AS DATE) AS day
+           FROM wire_messages WHERE key IS NOT NULL
+             AND topic IN (SELECT topic FROM topic_routes WHERE subscribed)),
+s AS (SELECT DISTINCT text_key AS k FROM prediction_log WHERE status_code = 200 AND text_key IS NOT NULL)
+SELECT topic, day, count(*) AS n_keyed, count(s.k) AS n_scored, count(s.k) / count(*) AS coverage
+FROM w LEFT JOIN s USING (k) GROUP BY topic, day
+"""

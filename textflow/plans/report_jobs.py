@@ -70,6 +70,13 @@ def texts_without_prediction_job(spark: SparkSession, root: str) -> DataFrame:
                                        _t(spark, root, "prediction_log"))
 
 
+def prediction_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of subscribed keyed records per topic and day that got a successful prediction."""
+    routes = load_routes(spark, root)
+    return pr.prediction_coverage_by_topic(subscribed(wire_table(spark, root), routes),
+                                           _t(spark, root, "prediction_log"))
+
+
 def prediction_vs_declared_job(spark: SparkSession, root: str) -> DataFrame:
     pos = ["topic", "partition", "offset"]
     decoded = decode_messages(wire_table(spark, root).select(*pos, "key", "value"), keep=pos + ["key"])
