@@ -46,7 +46,6 @@ CASES = {
     "lake_partition_inventory": (lake_jobs.lake_partition_inventory_job,
                                  lake.LAKE_PARTITION_INVENTORY_SQL),
     "token_frequencies_by_language": (lake_jobs.token_frequencies_job, lake.TOKEN_FREQUENCIES_SQL),
-    "lake_batch_collisions": (lake_jobs.lake_batch_collisions_job, lake.LAKE_BATCH_COLLISIONS_SQL),
     "prediction_coverage_by_topic": (report_jobs.prediction_coverage_job, predictions.PREDICTION_COVERAGE_SQL),
 }
 

@@ -61,26 +61,6 @@ def write_deduplicated_lake(report: DataFrame, out_root: str) -> None:
                      out_root)
 
 
-# Spark names output files part-<task>-<write job id>[-...].c<n>.<ext>; the job id tells
-# which write (micro-batch) produced a file.
-_JOB_ID = r"^part-\d+-([0-9a-fA-F-]+?)(\.c\d+)?\.[a-z]+$"
-
-
-def lake_batch_collisions(lake: DataFrame) -> DataFrame:
-    """Batch labels written by more than one write job, as happens when two micro-batches
-    start within the same second: the label then names several batches.
-
-    One row per such label: the number of distinct write jobs, files, rows and folder
-    languages under it.
-    """
-    job = F.regexp_extract("file_name", _JOB_ID, 1)
-    return (lake.select("batch", "language", "file_name", F.nullif(job, F.lit("")).alias("_job"))
-            .groupBy("batch")
-            .agg(F.count_distinct("_job").alias("n_jobs"), F.count_distinct("file_name").alias("n_files"),
-                 F.count(F.lit(1)).alias("n_rows"), F.count_distinct("language").alias("n_languages"))
-            .where(F.col("n_jobs") > 1))
-
-
 def lake_partition_inventory(lake: DataFrame) -> DataFrame:
     """Files, rows and UTF-8 bytes of ``data`` per (language, batch) folder."""
     return (lake.groupBy("language", "batch")
@@ -208,12 +188,3 @@ def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
     from textflow.sources.lake import write_fresh_lake
     write_fresh_lake(fixed, f"{out_root}/lake")
     return fixed
-
-LAKE_BATCH_COLLISIONS_SQL = """
-SELECT batch,
-       count(DISTINCT nullif(regexp_extract(file_name, '^part-\\d+-([0-9a-fA-F-]+?)(\\.c\\d+)?\\.[a-z]+$', 1), ''))
-         AS n_jobs,
-       count(DISTINCT file_name) AS n_files, count(*) AS n_rows, count(DISTINCT language) AS n_languages
-FROM lake_records GROUP BY batch
-HAVING count(DISTINCT nullif(regexp_extract(file_name, '^part-\\d+-([0-9a-fA-F-]+?)(\\.c\\d+)?\\.[a-z]+$', 1), '')) > 1
-"""

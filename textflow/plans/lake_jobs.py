@@ -46,8 +46,3 @@ def token_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
     envelopes = lake.read_lake_envelopes(read_table(spark, root, "lake_records"))
     return lake.token_frequencies_by_language(envelopes)
 
-
-def lake_batch_collisions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Batch labels that name more than one micro-batch's writes."""
-    use_utc(spark)
-    return lake.lake_batch_collisions(read_table(spark, root, "lake_records"))
