@@ -168,8 +168,8 @@ def compact_lake(lake: DataFrame, out_root: str, target_bytes: int = TARGET_FILE
     from textflow.operators.stats import join_null_safe
     rows = join_null_safe(lake.select("language", "batch", "data"), sizes, ["language", "batch"])
     spread = F.pmod(F.xxhash64("data"), F.col("_files"))
-    from textflow.sources.lake import FRESH_ROOT_WRITE
-    (rows.repartition("language", "batch", spread.alias("_part"))
+    from textflow.sources.lake import FRESH_ROOT_WRITE, write_tasks
+    (rows.repartition(write_tasks(lake.sparkSession), "language", "batch", spread.alias("_part"))
      .drop("_files")
      .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
      .partitionBy("language", "batch").json(out_root))

@@ -23,18 +23,29 @@ LAKE_FILE = StructType([
 ])
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks for a write spread over many folders.
+
+    Adaptive execution would merge a small shuffle into a few tasks, and a few tasks
+    then create thousands of folders one after another; folder writes are bound by file
+    creation, not bytes, so they keep the session's full parallelism.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def write_processed(df: DataFrame, root: str) -> None:
     """Append packed records (``language``, ``batch``, ``data``) to a batch-written lake.
 
     Rows are grouped by folder first, so each folder gets one file per write.
     """
-    (df.select("data", "language", "batch").repartition("language", "batch").write.mode("append")
-     .partitionBy("language", "batch").json(root))
+    (df.select("data", "language", "batch").repartition(write_tasks(df.sparkSession), "language", "batch")
+     .write.mode("append").partitionBy("language", "batch").json(root))
 
 
 def write_fresh_lake(df: DataFrame, root: str) -> None:
     """Write packed records as a new lake root, one task per folder."""
-    (df.select("data", "language", "batch").repartition("language", "batch")
+    (df.select("data", "language", "batch").repartition(write_tasks(df.sparkSession), "language", "batch")
      .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
      .partitionBy("language", "batch").json(root))
 
