@@ -60,6 +60,18 @@ def test_record_mode_keeps_rows_when_the_model_fails(spark):
         inf.classify_texts(texts, {2: Broken()}, {"production": 2}).collect()
 
 
+def test_wrong_number_of_predictions_fails_or_is_recorded(spark):
+    class Short:
+        def predict(self, texts):
+            return texts[:-1]
+
+    texts = spark.createDataFrame([("a",), ("b",)], "text string")
+    with pytest.raises(Exception, match="predictions for"):
+        inf.classify_texts(texts, {2: Short()}, {"production": 2}).collect()
+    out = inf.classify_texts(texts, {2: Short()}, {"production": 2}, on_error="record").collect()
+    assert all("predictions for" in r.error for r in out)
+
+
 def test_classify_text_objects(spark, root):
     model = inf.TokenWeightModel(inf.STAND_IN_WEIGHTS[1])
     cur = {(r.bucket, r.key): r.content for r in report_jobs.current_versions_job(spark, root).collect()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.functions.decode import decode_messages
+from textflow.functions.records import pack_records, stamp_batch
 from textflow.operators import envelopes as env
 from textflow.operators import wire as w
 from textflow.plans.common import materialize, subscribed, wire_table
 from textflow.session import scratch_dir, use_utc
 from textflow.sources.config import load_routes
+from textflow.sources.lake import write_fresh_lake
 
 
 def decode_wire_job(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +38,8 @@ def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     readable, quarantine = env.split_quarantine(wire_table(spark, root))
     out = scratch_dir(spark, "quarantine")
     kept = materialize(quarantine, f"{out}/quarantine")
-    readable.write.parquet(f"{out}/readable")
+    envelopes = readable.select("text", "language", "metadata", F.col("event_time").alias("timestamp"))
+    write_fresh_lake(stamp_batch(pack_records(envelopes)), f"{out}/lake")
     return kept
 
 
