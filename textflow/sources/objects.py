@@ -29,6 +29,9 @@ _TMP = ".textflow-tmp-"
 
 def _fs(root: str):
     import pyarrow.fs as pafs
+    if root.startswith(("s3a://", "s3n://")):
+        # Spark's S3 connector schemes name the same buckets as pyarrow's s3://.
+        root = "s3://" + root.split("://", 1)[1]
     if "://" in root:
         fs, base = pafs.FileSystem.from_uri(root)
     else:
