@@ -1,6 +1,6 @@
 """Plain-Python statements of the envelope rules, row by row, for checking the Spark jobs.
 
-Slow and single-machine on purpose: each function follows the message contract literally
+Slow and single-machine on purpose: each function follows the envelope rules literally
 so the distributed versions can be compared against it on small tables.
 """
 
