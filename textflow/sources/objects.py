@@ -46,30 +46,44 @@ class _Part(InputPartition):
 
 
 class _ZoneReader(DataSourceReader):
+    """Lists a zone: one partition per subtree; content is fetched separately."""
+
+    # Folders are expanded level by level until there are this many subtrees to list in
+    # parallel (or no folder is left to expand within ``_MAX_DEPTH`` levels).
+    _TARGET_PARTS = 64
+    _MAX_DEPTH = 3
+
     def __init__(self, options):
         self.root = options["path"]
         self.prefix = options.get("prefix", "")
-        self.content = options.get("content", "true") == "true"
+
+    def _may_hold_prefix(self, rel: str) -> bool:
+        """Whether folder ``rel`` can hold keys that start with the prefix."""
+        folder = rel + "/"
+        return folder.startswith(self.prefix) or self.prefix.startswith(folder)
 
     def partitions(self):
         import pyarrow.fs as pafs
         fs, base = _fs(self.root)
-        infos = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
-        parts, loose = [], []
-        for info in infos:
-            name = posixpath.basename(info.path)
-            if name.startswith(_TMP):
-                continue
-            # A subtree can only hold keys with the prefix if its name agrees with it.
-            head = self.prefix.split("/", 1)[0]
-            if info.type == pafs.FileType.Directory:
-                if "/" in self.prefix and name != head:
-                    continue
-                if "/" not in self.prefix and not name.startswith(self.prefix):
-                    continue
-                parts.append(_Part(name, None))
-            elif name.startswith(self.prefix):
-                loose.append(name)
+        parts, loose, frontier = [], [], [""]
+        for depth in range(self._MAX_DEPTH + 1):
+            folders = []
+            for rel in frontier:
+                where = f"{base}/{rel}".rstrip("/")
+                for info in fs.get_file_info(pafs.FileSelector(where, recursive=False, allow_not_found=True)):
+                    child = info.path[len(base) + 1:]
+                    if posixpath.basename(child).startswith(_TMP):
+                        continue
+                    if info.type == pafs.FileType.Directory:
+                        if self._may_hold_prefix(child):
+                            folders.append(child)
+                    elif child.startswith(self.prefix):
+                        loose.append(child)
+            last = depth == self._MAX_DEPTH or len(folders) + len(parts) >= self._TARGET_PARTS
+            if last or not folders:
+                parts += [_Part(f, None) for f in folders]
+                break
+            frontier = folders
         if loose:
             parts.append(_Part(None, loose))
         return parts or [_Part(None, [])]
@@ -89,14 +103,25 @@ class _ZoneReader(DataSourceReader):
             key = info.path[len(base) + 1:]
             if not key.startswith(self.prefix) or posixpath.basename(key).startswith(_TMP):
                 continue
-            content = None
-            if self.content:
-                with fs.open_input_stream(info.path) as f:
-                    content = f.read()
             mtime = info.mtime
             if mtime is not None and mtime.tzinfo is not None:
                 mtime = mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
-            yield key, content, info.size, mtime
+            yield key, None, info.size, mtime
+
+
+def _fetch(root: str):
+    """Per Arrow batch of listed keys, read each object's bytes from the zone."""
+
+    def run(batches):
+        fs, base = _fs(root)
+        for pdf in batches:
+            contents = []
+            for key in pdf["key"]:
+                with fs.open_input_stream(f"{base}/{key}") as f:
+                    contents.append(f.read())
+            pdf["content"] = contents
+            yield pdf
+    return run
 
 
 class _Committed(WriterCommitMessage):
@@ -176,11 +201,19 @@ def write_objects(df: DataFrame, zone: str) -> DataFrame:
 
 def list_objects(spark: SparkSession, zone: str, prefix: str = "", content: bool = False) -> DataFrame:
     """Every object of ``zone`` whose key starts with ``prefix``: key, size, modified
-    (and content when asked). Lists all pages; a missing zone lists nothing."""
+    (and content when asked). Lists all pages; a missing zone lists nothing.
+
+    Listing runs one task per subtree; content is then read by tasks that each take an
+    even share of the listed keys, however the keys are spread over folders.
+    """
+    from textflow.sources.lake import write_tasks
     register(spark)
-    df = (spark.read.format(FORMAT).option("prefix", prefix)
-          .option("content", "true" if content else "false").load(zone))
-    return df if content else df.drop("content")
+    listing = spark.read.format(FORMAT).option("prefix", prefix).load(zone).drop("content")
+    if not content:
+        return listing
+    spread = listing.repartition(write_tasks(spark), "key")
+    return spread.mapInPandas(_fetch(zone), LISTING.replace("content binary, ", "") + ", content binary") \
+        .select("key", "content", "size", "modified")
 
 
 def read_objects(spark: SparkSession, zone: str, keys: DataFrame | None = None,
