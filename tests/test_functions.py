@@ -152,3 +152,17 @@ def test_files_transport_publish_and_subscribe(spark, tmp_path):
     with pytest.raises(Exception):
         topics.publish_messages(spark.createDataFrame([(None, "k", "v")], "topic string, key string, value string"),
                                 transport)
+
+
+def test_replayed_rows_compare_every_column_exactly(spark):
+    # Made-up copies of one position that differ only in a microsecond or a null header.
+    from textflow.operators.wire import exact_replayed_rows
+    t = dt.datetime(2026, 3, 2, 10, 0, 0, 1)
+    rows = [(b"k", b"v", "raw-text-en", 0, 1, t, 0, None), (b"k", b"v", "raw-text-en", 0, 1, t, 0, None),
+            (b"k", b"v", "raw-text-en", 0, 2, t, 0, None),
+            (b"k", b"v", "raw-text-en", 0, 2, t + dt.timedelta(microseconds=1), 0, None),
+            (b"k", b"v", "raw-text-en", 0, 3, t, 0, None), (b"k", b"v", "raw-text-en", 0, 3, t, 0, [])]
+    df = spark.createDataFrame(rows, WIRE_DDL + ", timestamp timestamp, timestampType int, "
+                                                "headers array<struct<key:string,value:binary>>")
+    got = {r.offset: (r.n_rows, r.all_equal) for r in exact_replayed_rows(df).collect()}
+    assert got == {1: (2, True), 2: (2, False), 3: (2, False)}

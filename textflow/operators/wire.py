@@ -42,8 +42,8 @@ def exact_replayed_rows(wire: DataFrame) -> DataFrame:
     shuffle; the rows of a position are identical when their smallest and largest
     digests agree.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in wire.columns]),
-                              {"ignoreNullFields": "false"}), 256)
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in wire.columns]), exact), 256)
     return (wire.select(*POSITION, digest.alias("_h")).groupBy(*POSITION)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
             .where(F.col("n_rows") >= 2)
