@@ -137,9 +137,9 @@ def running_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedup_retries_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    kept = stateful.dedup_retries(_wire_stream(spark, root, only_subscribed=False))
-    final = _update_log(spark, kept, ["g_topic", "g_key", "g_hash"], "dedup")
-    return final.select("topic", "partition", "offset", "key", "timestamp")
+    first = stateful.first_copies(_wire_stream(spark, root, only_subscribed=False))
+    latest = _update_log(spark, first, ["g_topic", "g_key", "g_hash", "g_day"], "dedup")
+    return stateful.kept_rows(latest)
 
 
 def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:

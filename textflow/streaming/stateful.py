@@ -1,7 +1,7 @@
 """Stateful stream operators Spark has no single built-in for.
 
-- ``dedup_retries``: keep the first *arriving* copy of each keyed message, with state per
-  (topic, key, payload) held for a stated horizon of broker time.
+- ``first_copies`` / ``kept_rows``: keep the first *arriving* copy of each keyed message,
+  with stream state per message and day of broker time, bounded by a watermark.
 - ``late_rows``: flag records whose envelope time trails the newest envelope time seen
   before them, computed per micro-batch with a distributed prefix maximum.
 - ``delivery_wire_join``: stream-stream interval join of delivery reports and records.
@@ -9,71 +9,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from textflow.functions.decode import decode_messages
 from textflow.sources.topics import with_trigger
 
-# Producer retries of one record reach the broker up to about six days apart, so the
-# dedup state keeps each message's first copy for seven days of broker time.
-RETRY_HORIZON = "7 days"
-_RETRY_HORIZON_MS = 7 * 24 * 3600 * 1000
-
-KEPT_SCHEMA = ("g_topic string, g_key binary, g_hash string, "
-               "topic string, partition int, offset bigint, key binary, timestamp timestamp")
-_STATE_SCHEMA = "us long, partition int, offset long, emitted boolean"
-
-
-def _first_copy(group, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per message: emit its earliest copy by (broker time, partition, offset) whenever
-    the earliest known copy changes; forget the message when the horizon has passed."""
-    g_topic, g_key, g_hash = group
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = state.get if state.exists else None
-    changed = False
-    for pdf in pdfs:
-        us = pdf["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
-        part = pdf["partition"].to_numpy()
-        off = pdf["offset"].to_numpy()
-        i = np.lexsort((off, part, us))[0]
-        cand = (int(us[i]), int(part[i]), int(off[i]))
-        if best is None or cand < tuple(best[:3]):
-            best, changed = (*cand, True), True
-    if g_key is None:
-        # A record without a key is never a copy of another: emit it and keep no state.
-        state.remove()
-    else:
-        state.update(best)
-        state.setTimeoutTimestamp(best[0] // 1000 + _RETRY_HORIZON_MS)
-    if changed:
-        ts = pd.to_datetime(best[0], unit="us").to_datetime64()
-        yield pd.DataFrame({"g_topic": [g_topic], "g_key": [g_key], "g_hash": [g_hash],
-                            "topic": [g_topic], "partition": [best[1]], "offset": [best[2]],
-                            "key": [g_key], "timestamp": [ts]})
-
-
-def dedup_retries(wire: DataFrame) -> DataFrame:
-    """Keep the first arriving copy of each keyed message (same topic, key and payload);
-    rows without a key are all kept. Emits a message's current first copy as an update,
-    so the latest update per (g_topic, g_key, g_hash) is the kept row."""
-    d = (wire.withWatermark("timestamp", RETRY_HORIZON)
+# Copies of a message are compared within one UTC day of broker time in the stream state;
+# the state of a day is dropped once the watermark (broker time minus this delay) passes
+# its end. Earlier days' first copies stay in the update log, so the first copy wins
+# however many days apart the copies arrive.
+DEDUP_WATERMARK = "1 hour"
+DEDUP_WINDOW = "1 day"
+
+FIRST_COPY_FIELDS = ["timestamp", "partition", "offset", "key"]
+
+
+def first_copies(wire: DataFrame) -> DataFrame:
+    """Per message (topic, key, payload) and UTC day of broker time, its earliest copy by
+    (broker time, partition, offset); rows without a key are messages of their own.
+
+    Runs as an update-mode streaming aggregation with state bounded by the watermark;
+    ``kept_rows`` turns the latest updates into the kept copies.
+    """
+    d = (wire.withWatermark("timestamp", DEDUP_WATERMARK)
          .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
     # A null key groups by position instead, so such rows never merge.
-    g_hash = F.when(F.col("key").isNotNull(), F.coalesce(F.sha2("value", 256), F.lit("null")))\
+    g_hash = F.when(F.col("key").isNotNull(), F.coalesce(F.sha2("value", 256), F.lit("null"))) \
         .otherwise(F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")))
-    d = d.select(F.col("topic").alias("g_topic"), F.col("key").alias("g_key"), g_hash.alias("g_hash"),
-                 "partition", "offset", "timestamp")
-    return d.groupBy("g_topic", "g_key", "g_hash").applyInPandasWithState(
-        _first_copy, KEPT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    return (d.groupBy(F.col("topic").alias("g_topic"), F.col("key").alias("g_key"), g_hash.alias("g_hash"),
+                      F.window("timestamp", DEDUP_WINDOW).start.alias("g_day"))
+            .agg(F.min(F.struct(*FIRST_COPY_FIELDS)).alias("first")))
+
+
+def kept_rows(first: DataFrame) -> DataFrame:
+    """The first arriving copy of each message, from per-day first copies."""
+    best = first.groupBy("g_topic", "g_key", "g_hash").agg(F.min("first").alias("f"))
+    return best.select(F.col("g_topic").alias("topic"), F.col("f.partition").alias("partition"),
+                       F.col("f.offset").alias("offset"), F.col("f.key").alias("key"),
+                       F.col("f.timestamp").alias("timestamp"))
 
 
 def late_rows_batch(rows: DataFrame, carried_max, behind_us: int) -> tuple[DataFrame, DataFrame]:
