@@ -75,3 +75,37 @@ def test_running_totals_across_batches(spark, sf01, arrivals, tmp_path):
     for r in brute.rows(sf01, "wire_messages"):
         want[r["topic"]] += 1
     assert {r.topic: r.n_rows for r in latest.collect()} == dict(want)
+
+
+def test_late_rows_across_batches(spark, sf01, arrivals, tmp_path):
+    import datetime as dt
+    q = stateful.run_late_rows(_stream(spark, arrivals), str(tmp_path / "out"), str(tmp_path / "cp"),
+                               trigger="available_now")
+    q.awaitTermination()
+    assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}) == 3
+    rows = []
+    for r in brute.once(brute.rows(sf01, "wire_messages")):
+        ts = brute.decode(r["value"])[3]
+        if ts is not None:
+            rows.append((brute.naive(r["timestamp"]), r["topic"], r["partition"], r["offset"], ts))
+    rows.sort()
+    want, newest = {}, None
+    for _, topic, part, off, ts in rows:
+        if newest is not None and newest - ts > dt.timedelta(minutes=10):
+            want[(topic, part, off)] = (newest - ts) // dt.timedelta(seconds=1)
+        newest = ts if newest is None else max(newest, ts)
+    late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
+                             "behind_s bigint").parquet(str(tmp_path / "out" / "late"))
+    assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == want
+
+
+def test_language_windows_across_batches(spark, sf01, arrivals, tmp_path):
+    latest, n = _run(spark, monitors.windowed_language_counts(_stream(spark, arrivals)),
+                     ["window_start", "language"], tmp_path)
+    assert n == 3
+    want = collections.Counter()
+    for r in brute.rows(sf01, "wire_messages"):
+        _, lang, _, ts, _ = brute.decode(r["value"])
+        if ts is not None:
+            want[(ts.replace(second=0, microsecond=0), lang)] += 1
+    assert {(r.window_start, r.language): r.n_rows for r in latest.collect()} == dict(want)
