@@ -61,6 +61,21 @@ def write_deduplicated_lake(report: DataFrame, out_root: str) -> None:
                      out_root)
 
 
+def lake_ingest_throughput(lake: DataFrame) -> DataFrame:
+    """Per hour of batch time (the batch label read as a UTC time): batch labels, records,
+    UTF-8 bytes of ``data``, and the largest batch's records, to compare micro-batch sizes
+    with what one trigger interval must absorb."""
+    at = F.try_to_timestamp(F.col("batch"), F.lit("yyyyMMdd-HHmmss"))
+    per_batch = (lake.groupBy("batch")
+                 .agg(F.count(F.lit(1)).alias("_rows"),
+                      F.coalesce(F.sum(F.octet_length("data")), F.lit(0)).alias("_bytes"))
+                 .withColumn("hour", F.date_trunc("hour", at)))
+    return (per_batch.groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("n_batches"), F.sum("_rows").cast("bigint").alias("n_records"),
+                 F.sum("_bytes").cast("bigint").alias("data_bytes"),
+                 F.max("_rows").cast("bigint").alias("max_batch_records")))
+
+
 def lake_partition_inventory(lake: DataFrame) -> DataFrame:
     """Files, rows and UTF-8 bytes of ``data`` per (language, batch) folder."""
     return (lake.groupBy("language", "batch")
@@ -188,3 +203,13 @@ def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
     from textflow.sources.lake import write_fresh_lake
     write_fresh_lake(fixed, f"{out_root}/lake")
     return fixed
+
+
+LAKE_INGEST_THROUGHPUT_SQL = """
+WITH b AS (SELECT batch, count(*) AS r, coalesce(sum(strlen(data)), 0) AS nb
+           FROM lake_records GROUP BY batch)
+SELECT date_trunc('hour', try_strptime(batch, '%Y%m%d-%H%M%S')) AS hour, count(*) AS n_batches,
+       CAST(sum(r) AS BIGINT) AS n_records, CAST(sum(nb) AS BIGINT) AS data_bytes,
+       CAST(max(r) AS BIGINT) AS max_batch_records
+FROM b GROUP BY 1
+"""

@@ -57,6 +57,32 @@ def prediction_metrics_by_version(log: DataFrame) -> DataFrame:
                           "left")
 
 
+# Request size classes (texts per request) for latency reports: upper bounds, inclusive.
+SIZE_CLASSES = (1, 8, 32, 64, 128)
+
+
+def size_class(n: Column) -> Column:
+    """``1``, ``2-8``, ``9-32``, ``33-64``, ``65-128`` or ``129+`` texts per request."""
+    out, low = None, 1
+    for high in SIZE_CLASSES:
+        label = F.lit(str(high) if high == low else f"{low}-{high}")
+        out = F.when(n <= high, label) if out is None else out.when(n <= high, label)
+        low = high + 1
+    return out.otherwise(F.lit(f"{low}+"))
+
+
+def prediction_latency_by_batch_size(log: DataFrame) -> DataFrame:
+    """Per model version and request size class: requests, mean and nearest-rank p95
+    latency of requests with a latency, to see how batching shapes response time."""
+    req = requests(log).withColumn("size_class", size_class(F.col("n_rows")))
+    base = (req.groupBy("model_version", "size_class")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.avg("latency_ms").alias("avg_latency_ms")))
+    p95 = nearest_rank_percentiles(req, ["model_version", "size_class"], "latency_ms", [0.95],
+                                   ["p95_latency_ms"])
+    return join_null_safe(base, p95.select("model_version", "size_class", "p95_latency_ms"),
+                          ["model_version", "size_class"], "left")
+
+
 def prediction_latency_approx(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate latency percentiles per resolved label and UTC day of request."""
     req = requests(log).where(F.col("latency_ms").isNotNull())
@@ -244,3 +270,21 @@ s AS (SELECT DISTINCT text_key AS k FROM prediction_log WHERE status_code = 200
 SELECT topic, day, count(*) AS n_keyed, count(s.k) AS n_scored, count(s.k) / count(*) AS coverage
 FROM w LEFT JOIN s USING (k) GROUP BY topic, day
 """
+
+
+PREDICTION_LATENCY_BY_BATCH_SIZE_SQL = _REQUESTS_SQL + """,
+c AS (SELECT *, CASE WHEN n_rows <= 1 THEN '1' WHEN n_rows <= 8 THEN '2-8' WHEN n_rows <= 32 THEN '9-32'
+                     WHEN n_rows <= 64 THEN '33-64' WHEN n_rows <= 128 THEN '65-128' ELSE '129+' END
+                AS size_class
+      FROM q),
+l AS (SELECT model_version, size_class, latency_ms,
+             row_number() OVER (PARTITION BY model_version, size_class ORDER BY latency_ms) AS rn,
+             count(*) OVER (PARTITION BY model_version, size_class) AS n
+      FROM c WHERE latency_ms IS NOT NULL),
+p AS (SELECT model_version, size_class, max(latency_ms) FILTER (WHERE rn = (95 * n + 99) // 100) AS p95
+      FROM l GROUP BY ALL)
+SELECT c.model_version, c.size_class, count(*) AS n_requests, avg(c.latency_ms) AS avg_latency_ms,
+       any_value(p.p95) AS p95_latency_ms
+FROM c LEFT JOIN p ON c.model_version IS NOT DISTINCT FROM p.model_version AND c.size_class = p.size_class
+GROUP BY c.model_version, c.size_class
+"""

@@ -46,3 +46,8 @@ def token_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
     envelopes = lake.read_lake_envelopes(read_table(spark, root, "lake_records"))
     return lake.token_frequencies_by_language(envelopes)
 
+
+def lake_ingest_throughput_job(spark: SparkSession, root: str) -> DataFrame:
+    """Micro-batches, records and bytes per hour of batch time in the lake."""
+    use_utc(spark)
+    return lake.lake_ingest_throughput(read_table(spark, root, "lake_records"))

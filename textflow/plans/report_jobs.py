@@ -45,6 +45,10 @@ def prediction_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return pr.prediction_metrics_by_version(_t(spark, root, "prediction_log"))
 
 
+def prediction_latency_by_batch_size_job(spark: SparkSession, root: str) -> DataFrame:
+    return pr.prediction_latency_by_batch_size(_t(spark, root, "prediction_log"))
+
+
 def prediction_latency_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return pr.prediction_latency_approx(_t(spark, root, "prediction_log"))
 
