@@ -41,8 +41,16 @@ def _nfc_series(s: pd.Series) -> pd.Series:
     return s.map(lambda t: t if t is None or t.isascii() else unicodedata.normalize("NFC", t))
 
 
-nfc = F.pandas_udf(_nfc_series, StringType())
-nfc.__doc__ = """Unicode NFC of a text column (Arrow-batched; ASCII texts pass through)."""
+_nfc_udf = F.pandas_udf(_nfc_series, StringType())
+
+
+def nfc(text: Column) -> Column:
+    """Unicode NFC of a text column.
+
+    ASCII text is already in NFC, so only texts with other characters are sent to the
+    Arrow-batched Python step; the rest stay on the JVM and cross as nulls.
+    """
+    return F.coalesce(_nfc_udf(F.when(text.rlike(r"[^\x00-\x7F]"), text)), text)
 
 
 def sha256_hex(text: Column) -> Column:
