@@ -222,3 +222,30 @@ def test_delivery_wire_interval_join(spark, tables):
     got = collections.Counter((r.attempt_id, r.topic, r.partition, r.offset, r.client_id, round(r.ack_ms, 6))
                               for r in stream_jobs.delivery_wire_join_job(spark, root).collect())
     assert got == want
+
+
+def test_ingest_stops_between_batches_and_resumes(spark, sf01, tmp_path):
+    # Feeds the wire table in one-file arrivals and stops the running query between
+    # micro-batches; a restart from the checkpoint finishes without loss or copies.
+    import time
+    from pyspark.sql import functions as F
+    from textflow.schemas import WIRE
+    from textflow.session import read_table
+    from textflow.streaming.ingest import run_ingest, stop_after_batch
+    wire = read_table(spark, sf01, "wire_messages").where(F.col("topic") == "raw-text-fr")
+    for i, part in enumerate(wire.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        part.coalesce(1).write.parquet(str(tmp_path / "in" / str(i)))
+
+    def stream():
+        return (spark.readStream.schema(WIRE).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
+
+    lake, cp = str(tmp_path / "lake"), str(tmp_path / "cp")
+    q = run_ingest(stream(), lake, cp, trigger="2 seconds")
+    while q.isActive and not q.recentProgress:
+        time.sleep(0.2)
+    stop_after_batch(q)
+    assert not q.isActive
+    run_ingest(stream(), lake, cp, trigger="available_now").awaitTermination()
+    got = spark.read.schema("data string, language string, batch string").json(lake).count()
+    assert got == wire.count()

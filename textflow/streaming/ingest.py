@@ -118,3 +118,21 @@ def batch_sizes(spark: SparkSession, out: str) -> DataFrame:
     sizes = spark.read.schema("n_records bigint, batch_id bigint").parquet(out).where(F.col("n_records") > 0)
     w = Window.orderBy("batch_id")
     return sizes.select((F.row_number().over(w) - 1).cast("bigint").alias("batch_id"), "n_records")
+
+
+def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.2,
+                     timeout_seconds: float | None = None) -> None:
+    """Stop a running query between micro-batches, once the running batch has committed.
+
+    ``StreamingQuery.stop()`` interrupts a batch in flight; the sink and checkpoint keep
+    the interrupted batch exactly once anyway, but stopping between batches leaves no
+    batch to replay on restart.
+    """
+    import time
+    waited = 0.0
+    while query.isActive and query.status["isTriggerActive"]:
+        if timeout_seconds is not None and waited >= timeout_seconds:
+            break
+        time.sleep(poll_seconds)
+        waited += poll_seconds
+    query.stop()
