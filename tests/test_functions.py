@@ -166,3 +166,18 @@ def test_replayed_rows_compare_every_column_exactly(spark):
                                                 "headers array<struct<key:string,value:binary>>")
     got = {r.offset: (r.n_rows, r.all_equal) for r in exact_replayed_rows(df).collect()}
     assert got == {1: (2, True), 2: (2, False), 3: (2, False)}
+
+
+def test_large_lake_folders_are_split(spark, tmp_path):
+    # Made-up lake rows: one hot folder of about 60 kB and one small folder.
+    from textflow.sources.lake import read_lake, write_fresh_lake
+    hot = [(f'{{"text":"{"x" * 600} {i}"}}', "en", "20260302-100000") for i in range(100)]
+    small = [('{"text":"a"}', "fr", "20260302-100000"), ('{}', None, "20260302-100000")]
+    df = spark.createDataFrame(hot + small, "data string, language string, batch string")
+    write_fresh_lake(df, str(tmp_path / "lake"), target_bytes=10_000)
+    back = read_lake(spark, str(tmp_path / "lake")).collect()
+    assert sorted((r.data, r.language) for r in back) == sorted((d, lang) for d, lang, _ in hot + small)
+    files = {}
+    for r in back:
+        files.setdefault(r.language, set()).add(r.file_name)
+    assert 2 <= len(files["en"]) <= 7 and len(files["fr"]) == 1 and len(files[None]) == 1

@@ -164,30 +164,15 @@ FROM c QUALIFY rank <= 20
 """
 
 
-TARGET_FILE_BYTES = 128 << 20
-
-
-def compact_lake(lake: DataFrame, out_root: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact_lake(lake: DataFrame, out_root: str) -> None:
     """Rewrite lake rows under ``out_root`` with few large files per (language, batch).
 
-    A folder under ``target_bytes`` becomes one file. A larger folder is split into
-    ``ceil(bytes / target_bytes)`` files by hashing its lines, so even a folder holding a
-    large share of the lake is written by many tasks, each one file of about the target
-    size. Rows are copied unchanged; readers switch to the new root in one step, so they
-    see the old files or the new ones, never both.
+    A folder under 128 MB becomes one file; a larger folder is split into files of about
+    that size by many tasks. Rows are copied unchanged; readers switch to the new root in
+    one step, so they see the old files or the new ones, never both.
     """
-    sizes = (lake.groupBy("language", "batch")
-             .agg(F.sum(F.octet_length("data")).alias("_bytes"))
-             .select("language", "batch",
-                     F.greatest(F.lit(1), F.ceil(F.col("_bytes") / target_bytes)).alias("_files")))
-    from textflow.operators.stats import join_null_safe
-    rows = join_null_safe(lake.select("language", "batch", "data"), sizes, ["language", "batch"])
-    spread = F.pmod(F.xxhash64("data"), F.col("_files"))
-    from textflow.sources.lake import FRESH_ROOT_WRITE, write_tasks
-    (rows.repartition(write_tasks(lake.sparkSession), "language", "batch", spread.alias("_part"))
-     .drop("_files")
-     .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
-     .partitionBy("language", "batch").json(out_root))
+    from textflow.sources.lake import write_fresh_lake
+    write_fresh_lake(lake, out_root)
 
 
 def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:

@@ -6,7 +6,8 @@ share of all rows, so the rank is found in two steps:
 
 1. a histogram of values per (group, bucket), combined map-side, locates the bucket
    holding the target rank and the number of values before it;
-2. only the rows of that one bucket are ranked to pick the exact value.
+2. only the distinct values of that one bucket, with their counts, are ranked to pick
+   the exact value.
 """
 
 from __future__ import annotations
@@ -43,10 +44,13 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
         targets = t if targets is None else targets.unionByName(t)
     rows = join_null_safe(v, targets.select(*group, "_bucket").distinct(), group + ["_bucket"],
                           "left_semi")
-    rw = Window.partitionBy(*group, "_bucket").orderBy("_v")
-    ranked = rows.withColumn("_r", F.row_number().over(rw))
-    picked = (join_null_safe(ranked, targets, group + ["_bucket"])
-              .where(F.col("_r") == F.col("_k"))
+    # Inside a target bucket, rank distinct values with their counts: equal values
+    # collapse map-side, so even a bucket holding most of a hot group sorts few rows.
+    values = rows.groupBy(*group, "_bucket", "_v").agg(F.count(F.lit(1)).alias("_m"))
+    vw = Window.partitionBy(*group, "_bucket").orderBy("_v")
+    values = values.withColumn("_upto", F.sum("_m").over(vw.rowsBetween(Window.unboundedPreceding, 0)))
+    picked = (join_null_safe(values, targets, group + ["_bucket"])
+              .where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_m") < F.col("_k")))
               .groupBy(*group).pivot("_p", list(names)).agg(F.first("_v")))
     counts = hist.groupBy(*group).agg(F.sum("_c").alias("n"))
     return join_null_safe(counts, picked, group, "left")

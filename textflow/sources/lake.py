@@ -43,9 +43,27 @@ def write_processed(df: DataFrame, root: str) -> None:
      .write.mode("append").partitionBy("language", "batch").json(root))
 
 
-def write_fresh_lake(df: DataFrame, root: str) -> None:
-    """Write packed records as a new lake root, one task per folder."""
-    (df.select("data", "language", "batch").repartition(write_tasks(df.sparkSession), "language", "batch")
+TARGET_FILE_BYTES = 128 << 20
+
+
+def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Write packed records (``language``, ``batch``, ``data``) as a new lake root.
+
+    A folder under ``target_bytes`` is written by one task as one file; a larger folder
+    is split into ``ceil(bytes / target_bytes)`` files by hashing its lines, so a folder
+    holding a large share of the lake is written by many tasks. Rows are copied unchanged.
+    """
+    from textflow.operators.joins import join_small
+    rows = df.select("data", "language", "batch")
+    sizes = (rows.groupBy("language", "batch")
+             .agg(F.sum(F.octet_length("data")).alias("_bytes"))
+             .select(F.coalesce("language", F.lit("\u0000")).alias("_l"), "batch",
+                     F.greatest(F.lit(1), F.ceil(F.col("_bytes") / target_bytes)).alias("_files")))
+    keyed = rows.withColumn("_l", F.coalesce("language", F.lit("\u0000")))
+    spread = F.pmod(F.xxhash64("data"), F.col("_files"))
+    placed = join_small(keyed, sizes, ["_l", "batch"], "inner")
+    (placed.repartition(write_tasks(df.sparkSession), "language", "batch", spread.alias("_part"))
+     .select("data", "language", "batch")
      .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
      .partitionBy("language", "batch").json(root))
 
