@@ -82,6 +82,7 @@ def test_late_rows_across_batches(spark, sf01, arrivals, tmp_path):
     q = stateful.run_late_rows(_stream(spark, arrivals), str(tmp_path / "out"), str(tmp_path / "cp"),
                                trigger="available_now")
     q.awaitTermination()
+    stateful.finish_late_rows(spark, str(tmp_path / "out"))
     assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}) == 3
     rows = []
     for r in brute.once(brute.rows(sf01, "wire_messages")):
@@ -109,3 +110,37 @@ def test_language_windows_across_batches(spark, sf01, arrivals, tmp_path):
         if ts is not None:
             want[(ts.replace(second=0, microsecond=0), lang)] += 1
     assert {(r.window_start, r.language): r.n_rows for r in latest.collect()} == dict(want)
+
+
+def test_late_rows_with_disordered_arrivals(spark, sf01, tmp_path):
+    # The last half hour of each arrival is held back into the next one, so micro-batches
+    # reach the stream out of broker-time order by up to 30 minutes.
+    import datetime as dt
+    wire = read_table(spark, sf01, "wire_messages")
+    third = F.ntile(3).over(Window.orderBy("timestamp", "topic", "partition", "offset"))
+    tagged = wire.withColumn("_a", third)
+    edges = tagged.groupBy("_a").agg(F.max("timestamp").alias("_end"))
+    held = (tagged.join(edges, "_a")
+            .withColumn("_a", F.when((F.col("_a") < 3) & (F.col("timestamp") > F.col("_end") - F.expr("INTERVAL 30 MINUTES")),
+                                     F.col("_a") + 1).otherwise(F.col("_a"))).drop("_end"))
+    folder = str(tmp_path / "in")
+    for i in (1, 2, 3):
+        held.where(F.col("_a") == i).drop("_a").coalesce(1).write.parquet(f"{folder}/{i}")
+    q = stateful.run_late_rows(_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "cp"),
+                               trigger="available_now")
+    q.awaitTermination()
+    stateful.finish_late_rows(spark, str(tmp_path / "out"))
+    rows = []
+    for r in brute.once(brute.rows(sf01, "wire_messages")):
+        ts = brute.decode(r["value"])[3]
+        if ts is not None:
+            rows.append((brute.naive(r["timestamp"]), r["topic"], r["partition"], r["offset"], ts))
+    rows.sort()
+    want, newest = {}, None
+    for _, topic, part, off, ts in rows:
+        if newest is not None and newest - ts > dt.timedelta(minutes=10):
+            want[(topic, part, off)] = (newest - ts) // dt.timedelta(seconds=1)
+        newest = ts if newest is None else max(newest, ts)
+    late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
+                             "behind_s bigint").parquet(str(tmp_path / "out" / "late"))
+    assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == want

@@ -148,6 +148,7 @@ def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
     q = stateful.run_late_rows(_wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint",
                                trigger=NOW)
     q.awaitTermination()
+    stateful.finish_late_rows(spark, f"{base}/out")
     late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
                              "behind_s bigint").parquet(f"{base}/out/late")
     return late.select("topic", "partition", "offset", "event_time", "behind_s")

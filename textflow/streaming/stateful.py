@@ -2,8 +2,9 @@
 
 - ``first_copies`` / ``kept_rows``: keep the first *arriving* copy of each keyed message,
   with stream state per message and day of broker time, bounded by a watermark.
-- ``late_rows``: flag records whose envelope time trails the newest envelope time seen
-  before them, computed per micro-batch with a distributed prefix maximum.
+- ``run_late_rows``: flag records whose envelope time trails the newest envelope time
+  seen before them, in broker-time order even when micro-batches arrive out of order
+  by a bounded delay, with a distributed prefix maximum per batch.
 - ``delivery_wire_join``: stream-stream interval join of delivery reports and records.
 """
 
@@ -79,44 +80,89 @@ def late_rows_batch(rows: DataFrame, carried_max, behind_us: int) -> tuple[DataF
     return late, on_time
 
 
+LATE_COLUMNS = "topic string, partition int, offset bigint, broker_time timestamp, event_time timestamp"
+_STATE_COLUMNS = "newest_event timestamp, newest_broker timestamp, batch_id long"
+
+
 def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: int = 10,
-                  trigger: str = "1 minute") -> StreamingQuery:
+                  disorder: str = "1 hour", trigger: str = "1 minute") -> StreamingQuery:
     """Write late records to ``out/late`` while on-time records go on to ``out/on_time``.
 
-    The newest envelope time seen so far is carried from batch to batch in
-    ``out/_max/<batch id>``, a one-row table, so a replayed batch recomputes the same
-    answer.
+    Records may reach a micro-batch out of broker-time order by up to ``disorder``. Each
+    batch therefore judges only the records older than its newest broker time minus
+    ``disorder``, in arrival order after all records judged before; newer ones wait in
+    ``out/pending/<batch id>`` for the next batch. The newest envelope and broker times
+    carry over in ``out/_state/<batch id>``, one row per batch, so a replayed batch
+    recomputes the same answer. ``finish_late_rows`` judges what is still pending once
+    the stream has ended.
     """
     behind_us = behind_minutes * 60 * 1_000_000
     spark = wire.sparkSession
+    columns = [c.split()[0] for c in LATE_COLUMNS.split(", ")]
     decoded = decode_messages(wire.withColumnRenamed("timestamp", "broker_time"),
                               keep=["topic", "partition", "offset", "broker_time"])
     decoded = (decoded.where(F.col("timestamp").isNotNull())
                .select("topic", "partition", "offset", "broker_time",
                        F.col("timestamp").alias("event_time"))
-               .withWatermark("broker_time", "1 hour")
+               .withWatermark("broker_time", disorder)
                .dropDuplicates(["topic", "partition", "offset", "broker_time"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_max(spark, f"{out}/_max", batch_id) if batch_id > 0 else None
-        late, on_time = late_rows_batch(batch, prev, behind_us)
-        late.write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
-        on_time.write.mode("overwrite").parquet(f"{out}/on_time/batch_id={batch_id}")
-        newest = batch.agg(F.max("event_time").alias("m"))
+        prev = _previous_state(spark, out, batch_id)
+        rows = batch.select(*columns)
         if prev is not None:
-            newest = newest.select(F.greatest("m", F.lit(prev).cast("timestamp")).alias("m"))
-        newest.write.mode("overwrite").parquet(f"{out}/_max/batch_id={batch_id}")
+            pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
+            rows = rows.unionByName(pending)
+        newest_broker = rows.agg(F.max("broker_time")).first()[0]
+        if prev is not None:
+            newest_broker = max(filter(None, [newest_broker, prev.newest_broker]), default=None)
+        if newest_broker is None:
+            ready = F.lit(False)
+        else:
+            ready = F.col("broker_time") < F.lit(newest_broker) - F.expr(f"INTERVAL {disorder}")
+        split_path = f"{out}/_split/batch_id={batch_id}"
+        rows.withColumn("_ready", ready).write.mode("overwrite").parquet(split_path)
+        split = spark.read.parquet(split_path)
+        final = split.where("_ready").drop("_ready")
+        carried = prev.newest_event if prev is not None else None
+        _judge(final, carried, behind_us, out, str(batch_id))
+        (split.where(~F.col("_ready")).drop("_ready")
+         .write.mode("overwrite").parquet(f"{out}/pending/batch_id={batch_id}"))
+        newest_event = final.agg(F.max("event_time")).first()[0]
+        newest_event = max(filter(None, [newest_event, carried]), default=None)
+        (spark.createDataFrame([(newest_event, newest_broker, batch_id)], _STATE_COLUMNS)
+         .write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}"))
 
     writer = (decoded.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()
 
 
-def _latest_max(spark: SparkSession, path: str, batch_id: int):
-    """Newest envelope time recorded by the batches before ``batch_id`` (one row each)."""
-    rows = (spark.read.schema("m timestamp, batch_id long").parquet(path)
-            .where(F.col("batch_id") < batch_id).agg(F.max("m")).collect())
-    return rows[0][0]
+def finish_late_rows(spark: SparkSession, out: str, behind_minutes: int = 10) -> None:
+    """Judge the records still pending after the stream has ended (no more can come)."""
+    prev = _previous_state(spark, out, None)
+    if prev is None:
+        return
+    pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
+    _judge(pending, prev.newest_event, behind_minutes * 60 * 1_000_000, out, "final")
+
+
+def _judge(rows: DataFrame, carried, behind_us: int, out: str, tag: str) -> None:
+    late, on_time = late_rows_batch(rows, carried, behind_us)
+    late.write.mode("overwrite").parquet(f"{out}/late/part={tag}")
+    on_time.write.mode("overwrite").parquet(f"{out}/on_time/part={tag}")
+
+
+def _previous_state(spark: SparkSession, out: str, batch_id: int | None):
+    """State row of the latest batch before ``batch_id`` (of all batches when None)."""
+    from textflow.session import path_exists
+    if not path_exists(spark, f"{out}/_state"):
+        return None
+    state = spark.read.schema(_STATE_COLUMNS).parquet(f"{out}/_state")
+    if batch_id is not None:
+        state = state.where(F.col("batch_id") < batch_id)
+    rows = state.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return rows[0] if rows else None
 
 
 def delivery_wire_join(reports: DataFrame, wire: DataFrame, slack: str = "1 minute",
