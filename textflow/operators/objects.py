@@ -206,9 +206,11 @@ def merge_into(spark, table: str, batch: DataFrame) -> str:
     a half-merged table. Returns the new snapshot's path.
     """
     from textflow.session import list_names, path_exists
-    done = sorted(int(d[2:]) for d in list_names(spark, table)
-                  if d.startswith("v=") and path_exists(spark, f"{table}/{d}/_SUCCESS"))
+    numbers = sorted(int(d[2:]) for d in list_names(spark, table) if d.startswith("v="))
+    done = [n for n in numbers if path_exists(spark, f"{table}/v={n}/_SUCCESS")]
     target = spark.read.parquet(f"{table}/v={done[-1]}") if done else None
-    nxt = f"{table}/v={(done[-1] + 1) if done else 0}"
+    # A merge that died half way left a snapshot without its success marker; the next
+    # one takes a fresh number and readers keep using the last complete snapshot.
+    nxt = f"{table}/v={(numbers[-1] + 1) if numbers else 0}"
     merge_versions(target, batch).write.mode("errorifexists").parquet(nxt)
     return nxt
