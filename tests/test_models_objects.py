@@ -331,3 +331,16 @@ def test_merge_survives_a_half_written_snapshot(spark, sf01, tmp_path):
     assert last.endswith("v=2")
     want = {(r.bucket, r.key, r.version_id) for r in current_versions(versions).collect()}
     assert {(r.bucket, r.key, r.version_id) for r in spark.read.parquet(last).collect()} == want
+
+
+def test_fast_listing_matches_on_ordinary_corpora(spark, tmp_path):
+    # Made-up objects without hidden names or empty files, where both listings agree.
+    zone = str(tmp_path / "zone")
+    rows = [("fr/1.txt", "un"), ("en/2.txt", "two"), ("en/deep/3.txt", "three"), ("4.txt", "four")]
+    zones.write_text_objects(spark.createDataFrame(rows, "key string, text string"), {"raw": zone})
+    exact = {(r.key, bytes(r.content), r.size) for r in zones.list_objects(spark, zone, content=True).collect()}
+    fast = {(r.key, bytes(r.content), r.size)
+            for r in zones.list_objects(spark, zone, content=True, every_name=False).collect()}
+    assert exact == fast == {(k, t.encode(), len(t.encode())) for k, t in rows}
+    assert {r.key for r in zones.list_objects(spark, zone, prefix="en/", every_name=False).collect()} == \
+        {"en/2.txt", "en/deep/3.txt"}

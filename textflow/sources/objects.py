@@ -199,13 +199,19 @@ def write_objects(df: DataFrame, zone: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("key", "reason")
 
 
-def list_objects(spark: SparkSession, zone: str, prefix: str = "", content: bool = False) -> DataFrame:
+def list_objects(spark: SparkSession, zone: str, prefix: str = "", content: bool = False,
+                 every_name: bool = True) -> DataFrame:
     """Every object of ``zone`` whose key starts with ``prefix``: key, size, modified
     (and content when asked). Lists all pages; a missing zone lists nothing.
 
     Listing runs one task per subtree; content is then read by tasks that each take an
-    even share of the listed keys, however the keys are spread over folders.
+    even share of the listed keys, however the keys are spread over folders. With
+    ``every_name=False`` Spark's built-in ``binaryFile`` source does the work on the JVM,
+    which is faster for ordinary corpora but skips empty objects and names starting
+    with ``_`` or ``.``.
     """
+    if not every_name:
+        return _list_binary_files(spark, zone, prefix, content)
     from textflow.sources.lake import write_tasks
     register(spark)
     listing = spark.read.format(FORMAT).option("prefix", prefix).load(zone).drop("content")
@@ -216,6 +222,17 @@ def list_objects(spark: SparkSession, zone: str, prefix: str = "", content: bool
         .select("key", "content", "size", "modified")
 
 
+def _list_binary_files(spark: SparkSession, zone: str, prefix: str, content: bool) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(zone)
+    base = files.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(zone)
+    root = str(base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(base))
+    key = F.expr(f"substring(path, {len(root.rstrip('/')) + 2})")
+    out = files.select(key.alias("key"), (F.col("content") if content else F.lit(None).cast("binary")).alias("content"),
+                       F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+    out = out.where(F.col("key").startswith(prefix))
+    return out if content else out.drop("content")
+
+
 def read_objects(spark: SparkSession, zone: str, keys: DataFrame | None = None,
                  as_text: bool = False) -> DataFrame:
     """Objects with their content; with ``keys`` (a ``key`` column), those keys only, and
