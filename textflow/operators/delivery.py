@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textflow.operators.stats import nearest_rank_percentiles
 from textflow.operators.wire import POSITION, key_text
+from textflow.session import cut
 
 
 def once_per_attempt(reports: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def delivery_ack_latency_percentiles(reports: DataFrame) -> DataFrame:
     """Exact nearest-rank p50, p95 and p99 and the maximum ack latency per topic and client."""
     ok = once_per_attempt(reports.where((F.col("status") == "ok") & F.col("sent_at").isNotNull()
                                         & F.col("acked_at").isNotNull()))
-    lat = ok.select("topic", "client_id", ack_latency_ms().alias("ms"))
+    lat = cut(ok.select("topic", "client_id", ack_latency_ms().alias("ms")))
     pct = nearest_rank_percentiles(lat, ["topic", "client_id"], "ms", [0.5, 0.95, 0.99],
                                    ["p50_ms", "p95_ms", "p99_ms"])
     mx = lat.groupBy("topic", "client_id").agg(F.max("ms").alias("max_ms"))

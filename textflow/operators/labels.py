@@ -20,7 +20,8 @@ def label_consensus(labels: DataFrame) -> DataFrame:
     A tie for most given, or no label at all, leaves the consensus null. Per text only
     the distinct labels and their counts are gathered, a handful of categories.
     """
-    texts = labels.where(F.col("text").isNotNull()).withColumn("_l", clean_label())
+    from textflow.session import cut
+    texts = cut(labels.where(F.col("text").isNotNull()).select("text", clean_label().alias("_l")))
     counts = (texts.where(F.col("_l").isNotNull()).groupBy("text", "_l")
               .agg(F.count(F.lit(1)).alias("_c")))
     ranked = (counts.groupBy("text")
@@ -40,9 +41,11 @@ def label_consensus(labels: DataFrame) -> DataFrame:
 
 def annotator_agreement(labels: DataFrame) -> DataFrame:
     """How often each annotator agrees with the consensus on texts labelled twice or more."""
-    consensus = label_consensus(labels)
+    from textflow.session import cut
+    narrow = cut(labels.select("text", "annotator", "category"))
+    consensus = label_consensus(narrow)
     shared = consensus.where((F.col("n_labels") >= 2) & F.col("consensus").isNotNull())
-    rows = (labels.withColumn("_l", clean_label()).where(F.col("_l").isNotNull())
+    rows = (narrow.withColumn("_l", clean_label()).where(F.col("_l").isNotNull())
             .join(shared.select("text", "consensus"), "text", "left"))
     in_shared = F.col("consensus").isNotNull()
     out = (rows.groupBy("annotator")

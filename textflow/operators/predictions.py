@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textflow.operators.stats import join_null_safe, nearest_rank_percentiles
 from textflow.operators.wire import key_text, once_per_position, utc_day
+from textflow.session import cut
 
 DEFAULT_LABEL = "production"
 
@@ -47,7 +48,7 @@ def predicted_label(prediction: Column | str = "prediction") -> Column:
 
 def prediction_metrics_by_version(log: DataFrame) -> DataFrame:
     """Requests, rows, success rate, mean and nearest-rank p95 latency per model version."""
-    req = requests(log)
+    req = cut(requests(log))
     base = (req.groupBy("model_version")
             .agg(F.count(F.lit(1)).alias("n_requests"), F.sum("n_rows").cast("bigint").alias("n_rows"),
                  (F.count_if(F.col("status_code") == 200) / F.count(F.lit(1))).alias("success_rate"),
@@ -74,7 +75,7 @@ def size_class(n: Column) -> Column:
 def prediction_latency_by_batch_size(log: DataFrame) -> DataFrame:
     """Per model version and request size class: requests, mean and nearest-rank p95
     latency of requests with a latency, to see how batching shapes response time."""
-    req = requests(log).withColumn("size_class", size_class(F.col("n_rows")))
+    req = cut(requests(log).withColumn("size_class", size_class(F.col("n_rows"))))
     base = (req.groupBy("model_version", "size_class")
             .agg(F.count(F.lit(1)).alias("n_requests"), F.avg("latency_ms").alias("avg_latency_ms")))
     p95 = nearest_rank_percentiles(req, ["model_version", "size_class"], "latency_ms", [0.95],

@@ -27,8 +27,10 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
     Null values are ignored; groups without values are absent.
     """
     group = list(group)
+    from textflow.session import cut
     v = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    v = v.withColumn("_bucket", F.floor(F.col("_v") / bucket_width))
+    # The values feed the histogram, the bucket ranking and the counts: derive them once.
+    v = cut(v.withColumn("_bucket", F.floor(F.col("_v") / bucket_width)))
     hist = v.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     cw = Window.partitionBy(*group).orderBy("_bucket")
     hist = (hist.withColumn("_cum", F.sum("_c").over(cw.rowsBetween(Window.unboundedPreceding, 0)))
