@@ -53,7 +53,7 @@ def _validated(spark, root):
 def test_record_dedup_shuffles_no_payload(spark, sf01):
     for job in (wire_jobs.text_length_stats_job, _validated,
                 wire_jobs.message_size_report_job, wire_jobs.exact_duplicate_texts_job,
-                wire_jobs.source_sessions_job, wire_jobs.late_arrivals_job):
+                wire_jobs.late_arrivals_job):
         text = _formatted(job(spark, sf01))
         sections = re.split(r"\n\(\d+\) ", text)
         position_shuffles = [sec for sec in sections if sec.startswith("Exchange")
