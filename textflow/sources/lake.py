@@ -57,12 +57,15 @@ def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_B
     rows = df.select("data", "language", "batch")
     sizes = (rows.groupBy("language", "batch")
              .agg(F.sum(F.octet_length("data")).alias("_bytes"))
-             .select(F.coalesce("language", F.lit("\u0000")).alias("_l"), "batch",
+             .select(F.coalesce("language", F.lit("\u0000")).alias("_l"), "batch", "_bytes",
                      F.greatest(F.lit(1), F.ceil(F.col("_bytes") / target_bytes)).alias("_files")))
     keyed = rows.withColumn("_l", F.coalesce("language", F.lit("\u0000")))
     spread = F.pmod(F.xxhash64("data"), F.col("_files"))
-    placed = join_small(keyed, sizes, ["_l", "batch"], "inner")
-    (placed.repartition(write_tasks(df.sparkSession), "language", "batch", spread.alias("_part"))
+    placed = join_small(keyed, sizes.drop("_bytes"), ["_l", "batch"], "inner")
+    # About one target size of data per task, and never fewer tasks than the session runs.
+    total = sizes.agg(F.sum("_bytes")).first()[0] or 0
+    tasks = max(write_tasks(df.sparkSession), -(-int(total) // target_bytes))
+    (placed.repartition(tasks, "language", "batch", spread.alias("_part"))
      .select("data", "language", "batch")
      .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
      .partitionBy("language", "batch").json(root))
