@@ -217,7 +217,9 @@ def list_objects(spark: SparkSession, zone: str, prefix: str = "", content: bool
     listing = spark.read.format(FORMAT).option("prefix", prefix).load(zone).drop("content")
     if not content:
         return listing
-    spread = listing.repartition(write_tasks(spark), "key")
+    # Object bytes are read by tasks of about 128 MB each, from the sizes the listing has.
+    total = listing.agg(F.sum("size")).first()[0] or 0
+    spread = listing.repartition(max(write_tasks(spark), -(-int(total) // (128 << 20))), "key")
     return spread.mapInPandas(_fetch(zone), LISTING.replace("content binary, ", "") + ", content binary") \
         .select("key", "content", "size", "modified")
 
