@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Target size of one lake file; larger folders are split into files of about this size.
+TARGET_FILE_BYTES = 128 << 20
+
 # Fresh lake roots are committed by their tasks: job commit then does not rename every
 # folder one by one on the driver, and nobody reads the root before the job is done.
 FRESH_ROOT_WRITE = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -35,15 +38,9 @@ def write_tasks(spark: SparkSession) -> int:
 
 
 def write_processed(df: DataFrame, root: str) -> None:
-    """Append packed records (``language``, ``batch``, ``data``) to a batch-written lake.
-
-    Rows are grouped by folder first, so each folder gets one file per write.
-    """
-    (df.select("data", "language", "batch").repartition(write_tasks(df.sparkSession), "language", "batch")
-     .write.mode("append").partitionBy("language", "batch").json(root))
-
-
-TARGET_FILE_BYTES = 128 << 20
+    """Append packed records (``language``, ``batch``, ``data``) to a batch-written lake,
+    each folder in files of about 128 MB (see ``write_fresh_lake``)."""
+    _write_lake(df, root, "append", TARGET_FILE_BYTES, {})
 
 
 def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -53,6 +50,10 @@ def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_B
     is split into ``ceil(bytes / target_bytes)`` files by hashing its lines, so a folder
     holding a large share of the lake is written by many tasks. Rows are copied unchanged.
     """
+    _write_lake(df, root, "errorifexists", target_bytes, FRESH_ROOT_WRITE)
+
+
+def _write_lake(df: DataFrame, root: str, mode: str, target_bytes: int, options: dict) -> None:
     from textflow.operators.joins import join_small
     rows = df.select("data", "language", "batch")
     sizes = (rows.groupBy("language", "batch")
@@ -67,7 +68,7 @@ def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_B
     tasks = max(write_tasks(df.sparkSession), -(-int(total) // target_bytes))
     (placed.repartition(tasks, "language", "batch", spread.alias("_part"))
      .select("data", "language", "batch")
-     .write.mode("errorifexists").options(**FRESH_ROOT_WRITE)
+     .write.mode(mode).options(**options)
      .partitionBy("language", "batch").json(root))
 
 
