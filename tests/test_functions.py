@@ -181,3 +181,14 @@ def test_large_lake_folders_are_split(spark, tmp_path):
     for r in back:
         files.setdefault(r.language, set()).add(r.file_name)
     assert 2 <= len(files["en"]) <= 7 and len(files["fr"]) == 1 and len(files[None]) == 1
+
+
+def test_batch_lake_appends(spark, tmp_path):
+    # Made-up packed records appended twice to one batch-written lake.
+    from textflow.sources.lake import read_lake, write_processed
+    rows = [('{"text":"a","language":"fr"}', "fr", "20260302-100000"), ('{}', None, "20260302-100000")]
+    df = spark.createDataFrame(rows, "data string, language string, batch string")
+    write_processed(df, str(tmp_path / "lake"))
+    write_processed(df, str(tmp_path / "lake"))
+    back = sorted((r.data, r.language, r.batch) for r in read_lake(spark, str(tmp_path / "lake")).collect())
+    assert back == sorted(rows * 2)
