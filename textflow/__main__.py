@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m textflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<job> in textflow.plans, e.g. wire_jobs.decode_wire_job")
     parser.add_argument("tables", help="folder holding <name>.parquet input tables")

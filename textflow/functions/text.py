@@ -24,6 +24,7 @@ def words(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
+    """Number of words of ``text`` (null for a null text)."""
     return F.size(words(text))
 
 
@@ -59,4 +60,5 @@ def sha256_hex(text: Column) -> Column:
 
 
 def utf8_bytes(text: Column) -> Column:
+    """Length of ``text`` in UTF-8 bytes."""
     return F.octet_length(text)

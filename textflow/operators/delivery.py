@@ -44,6 +44,7 @@ def failed_sends_summary(reports: DataFrame) -> DataFrame:
 
 
 def ack_latency_ms() -> F.Column:
+    """Acknowledgement latency of a send in milliseconds, microseconds kept."""
     return (F.unix_micros("acked_at") - F.unix_micros("sent_at")) / 1000.0
 
 

@@ -60,6 +60,7 @@ STAND_IN_WEIGHTS = {
 
 
 def stand_in_models() -> dict[int, TokenWeightModel]:
+    """The stand-in scorers of versions 1 and 2, keyed by version number."""
     return {v: TokenWeightModel(w) for v, w in STAND_IN_WEIGHTS.items()}
 
 

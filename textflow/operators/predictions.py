@@ -19,6 +19,7 @@ DEFAULT_LABEL = "production"
 
 
 def once_per_row(log: DataFrame) -> DataFrame:
+    """One row per (request_id, row_idx): rows logged twice count once."""
     return log.dropDuplicates(["request_id", "row_idx"])
 
 

@@ -106,10 +106,12 @@ def save_version(model: PipelineModel, root: str, name: str, version: int, card:
 
 
 def read_card(spark: SparkSession, root: str, name: str, version: int) -> dict:
+    """The JSON card saved with a model version (classes and held-out quality)."""
     return json.loads(spark.read.text(f"{root}/{name}/{version}/card").first()[0])
 
 
 def load_version(root: str, name: str, version: int) -> PipelineModel:
+    """A saved model version, ready to ``predict``."""
     return PipelineModel.load(f"{root}/{name}/{version}/model")
 
 

@@ -15,6 +15,7 @@ def subscribed(wire: DataFrame, routes: Routes) -> DataFrame:
 
 
 def wire_table(spark: SparkSession, root: str) -> DataFrame:
+    """The landed wire records of a folder of tables."""
     return read_table(spark, root, "wire_messages")
 
 

@@ -51,6 +51,7 @@ def classify_objects_job(spark: SparkSession, root: str, label: str = "staging")
 
 
 def lake_texts(lake: DataFrame) -> DataFrame:
+    """Batch label, envelope language and text of lake rows."""
     e = parse_lake_data(F.col("data"))
     return lake.select("batch", e["language"].alias("language"), e["text"].alias("text"))
 

@@ -25,6 +25,7 @@ def document_objects(documents: DataFrame) -> DataFrame:
 
 
 def listing_as_text(spark: SparkSession, zone: str) -> DataFrame:
+    """A zone's objects with content decoded as UTF-8 (invalid bytes replaced)."""
     objs = zones.list_objects(spark, zone, content=True)
     return objs.select("key", F.make_valid_utf8(F.col("content").cast("string")).alias("content"), "size")
 
@@ -66,6 +67,8 @@ def export_lake_to_objects(envelopes: DataFrame, zone: str) -> DataFrame:
 
 
 def export_lake_to_objects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct lake text written once to the processed zone; the zone listed after,
+    with the lake rows per key."""
     use_utc(spark)
     base = scratch_dir(spark, "export")
     envelopes = lk.read_lake_envelopes(read_table(spark, root, "lake_records"))

@@ -93,12 +93,14 @@ def _update_log(spark, updates, keys, name):
 
 
 def windowed_language_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Texts per declared language in one-minute windows of envelope time, as a stream."""
     use_utc(spark)
     counts = monitors.windowed_language_counts(_wire_stream(spark, root))
     return _update_log(spark, counts, ["window_start", "language"], "language-windows")
 
 
 def hot_key_detection_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that dominate a topic in ten-minute windows of broker time, as a stream."""
     use_utc(spark)
     counts = monitors.key_counts(_wire_stream(spark, root, only_subscribed=False))
     final = _update_log(spark, counts, ["window_start", "topic", "key"], "key-windows")
@@ -106,6 +108,7 @@ def hot_key_detection_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, offsets and latency per topic, partition and minute, as a stream."""
     use_utc(spark)
     metrics = monitors.ingest_metrics(_wire_stream(spark, root))
     return _update_log(spark, metrics, ["window_start", "topic", "partition"], "ingest-metrics")
@@ -116,6 +119,7 @@ def _log_stream(spark, root):
 
 
 def prediction_error_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute windows in which a version's server errors pass a fifth of requests."""
     use_utc(spark)
     windows = monitors.request_windows(_log_stream(spark, root), "5 minutes")
     final = _update_log(spark, windows, ["window_start", "model_version"], "alert-windows")
@@ -123,6 +127,7 @@ def prediction_error_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_success_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly success rate and error mix per model version, as a stream."""
     use_utc(spark)
     windows = monitors.request_windows(_log_stream(spark, root), "1 hour")
     final = _update_log(spark, windows, ["window_start", "model_version"], "hourly-windows")
@@ -130,12 +135,14 @@ def prediction_success_hourly_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-topic totals of records, bytes and corrupt payloads, as a stream."""
     use_utc(spark)
     totals = monitors.running_totals(_wire_stream(spark, root, only_subscribed=False))
     return _update_log(spark, totals, ["topic"], "running-totals")
 
 
 def stream_dedup_retries_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stream without producer retries: the first arriving copy of each message."""
     use_utc(spark)
     first = stateful.first_copies(_wire_stream(spark, root, only_subscribed=False))
     latest = _update_log(spark, first, ["g_topic", "g_key", "g_hash", "g_day"], "dedup")
@@ -143,6 +150,7 @@ def stream_dedup_retries_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose envelope time trails the newest one seen before them, as a stream."""
     use_utc(spark)
     base = scratch_dir(spark, "late-rows")
     q = stateful.run_late_rows(_wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint",
@@ -155,6 +163,7 @@ def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_wire_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery reports paired with the records they name, as two streams."""
     use_utc(spark)
     base = scratch_dir(spark, "interval-join")
     reports = stream_table(spark, root, "delivery_reports", DELIVERY_REPORT)

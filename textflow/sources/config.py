@@ -47,6 +47,7 @@ class Routes:
 
 
 def load_routes(spark: SparkSession, root: str) -> Routes:
+    """The topic routes of a folder of tables."""
     rows = _rows(spark, root, "topic_routes", ["topic", "language", "subscribed"])
     return Routes(topic_language={r.topic: r.language for r in rows},
                   subscribed=frozenset(r.topic for r in rows if r.subscribed))

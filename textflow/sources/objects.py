@@ -167,6 +167,7 @@ class ObjectZone(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the ``textflow_objects`` data source known to the session."""
     spark.dataSource.register(ObjectZone)
 
 

@@ -113,6 +113,7 @@ def request_windows(log: DataFrame, window: str) -> DataFrame:
 
 
 def success_rates(windows: DataFrame) -> DataFrame:
+    """Request windows with their success rate."""
     return windows.select("window_start", "model_version", "n_requests", "n_ok", "n_client_error",
                           "n_server_error", (F.col("n_ok") / F.col("n_requests")).alias("success_rate"))
 
