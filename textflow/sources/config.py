@@ -11,16 +11,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from textflow.session import read_table
+from textflow.session import read_table, table_path
 
 MAX_CONFIG_ROWS = 10_000
 
 
+# Configuration rows already read, keyed by table path, its modification time and columns:
+# jobs of one process read a configuration table once, and again only after it changes.
+_CACHE: dict = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def _rows(spark: SparkSession, root: str, name: str, cols: list[str]):
-    rows = read_table(spark, root, name).select(*cols).limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{name} has more than {MAX_CONFIG_ROWS} rows; not a configuration table")
-    return rows
+    path = table_path(root, name)
+    key = (path, _modified(spark, path), tuple(cols))
+    if key not in _CACHE:
+        rows = read_table(spark, root, name).select(*cols).limit(MAX_CONFIG_ROWS + 1).collect()
+        if len(rows) > MAX_CONFIG_ROWS:
+            raise ValueError(f"{name} has more than {MAX_CONFIG_ROWS} rows; not a configuration table")
+        _CACHE[key] = rows
+    return _CACHE[key]
 
 
 @dataclass(frozen=True)
