@@ -144,3 +144,15 @@ def test_late_rows_with_disordered_arrivals(spark, sf01, tmp_path):
     late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
                              "behind_s bigint").parquet(str(tmp_path / "out" / "late"))
     assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == want
+
+
+def test_streams_over_empty_input(spark, tmp_path):
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    stream = spark.readStream.schema(WIRE).parquet(str(empty))
+    latest, n = _run(spark, monitors.running_totals(stream), ["topic"], tmp_path)
+    assert n == 0 and latest.count() == 0
+    q = stateful.run_late_rows(spark.readStream.schema(WIRE).parquet(str(empty)), str(tmp_path / "out"),
+                               str(tmp_path / "cp2"), trigger="available_now")
+    q.awaitTermination()
+    stateful.finish_late_rows(spark, str(tmp_path / "out"))

@@ -14,7 +14,7 @@ from textflow.functions.decode import decode_messages
 from textflow.functions.records import parse_lake_data
 from textflow.plans.common import subscribed
 from textflow.schemas import DELIVERY_REPORT, PREDICTION_LOG, WIRE
-from textflow.session import scratch_dir, stream_table, use_utc
+from textflow.session import path_exists, scratch_dir, stream_table, use_utc
 from textflow.sources.config import load_routes
 from textflow.sources.lake import read_lake
 from textflow.sources.topics import Transport, read_topics_batch, with_trigger
@@ -157,8 +157,10 @@ def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
                                trigger=NOW)
     q.awaitTermination()
     stateful.finish_late_rows(spark, f"{base}/out")
-    late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
-                             "behind_s bigint").parquet(f"{base}/out/late")
+    schema = "topic string, partition int, offset bigint, event_time timestamp, behind_s bigint"
+    if not path_exists(spark, f"{base}/out/late"):
+        return spark.createDataFrame([], schema)
+    late = spark.read.schema(schema).parquet(f"{base}/out/late")
     return late.select("topic", "partition", "offset", "event_time", "behind_s")
 
 

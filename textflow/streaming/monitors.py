@@ -44,7 +44,11 @@ def run_update_log(updates: DataFrame, path: str, checkpoint: str,
 
 def latest_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Current result of an update log: per key, the row of the latest batch."""
+    from textflow.session import path_exists
     full = StructType(schema.fields + [StructField(BATCH_ID, LongType())])
+    if not path_exists(spark, path):
+        # No micro-batch read anything, so nothing was logged.
+        return spark.createDataFrame([], schema)
     log = spark.read.schema(full).parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_ID).desc())
     return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
