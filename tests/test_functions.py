@@ -152,6 +152,7 @@ def test_files_transport_publish_and_subscribe(spark, tmp_path):
     with pytest.raises(Exception):
         topics.publish_messages(spark.createDataFrame([(None, "k", "v")], "topic string, key string, value string"),
                                 transport)
+    assert topics.read_topics_batch(spark, topics.Transport.files(str(tmp_path / "never"))).count() == 0
 
 
 def test_replayed_rows_compare_every_column_exactly(spark):

@@ -78,6 +78,10 @@ def read_topics_batch(spark: SparkSession, transport: Transport,
         reader = reader.option("subscribe", ",".join(topics)) if topics else \
             reader.option("subscribePattern", ".*")
         return reader.load().select(*[f.name for f in WIRE.fields])
+    from textflow.session import path_exists
+    if not path_exists(spark, transport.path):
+        # Nothing was ever published to this landing folder.
+        return spark.createDataFrame([], WIRE)
     df = spark.read.schema(_LANDED).parquet(transport.path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
