@@ -193,3 +193,10 @@ def test_batch_lake_appends(spark, tmp_path):
     write_processed(df, str(tmp_path / "lake"))
     back = sorted((r.data, r.language, r.batch) for r in read_lake(spark, str(tmp_path / "lake")).collect())
     assert back == sorted(rows * 2)
+
+
+def test_command_line_runner(spark, sf01, tmp_path):
+    from textflow.__main__ import main
+    out = str(tmp_path / "sizes")
+    main(["wire_jobs.message_size_report_job", sf01, out])
+    assert {r.topic for r in spark.read.parquet(out).collect()} >= {"raw-text-en", "raw-text-fr"}

@@ -73,6 +73,11 @@ def size_class(n: Column) -> Column:
     return out.otherwise(F.lit(f"{low}+"))
 
 
+def prediction_metrics(log: DataFrame) -> DataFrame:
+    """Response time and success rate per model version (see ``prediction_metrics_by_version``)."""
+    return prediction_metrics_by_version(log)
+
+
 def prediction_latency_by_batch_size(log: DataFrame) -> DataFrame:
     """Per model version and request size class: requests, mean and nearest-rank p95
     latency of requests with a latency, to see how batching shapes response time."""
