@@ -200,3 +200,11 @@ def test_command_line_runner(spark, sf01, tmp_path):
     out = str(tmp_path / "sizes")
     main(["wire_jobs.message_size_report_job", sf01, out])
     assert {r.topic for r in spark.read.parquet(out).collect()} >= {"raw-text-en", "raw-text-fr"}
+
+
+def test_write_once_keeps_the_first_complete_attempt(spark, tmp_path):
+    from textflow.session import write_once
+    folder = str(tmp_path / "batch_id=0")
+    write_once(spark.createDataFrame([(1,)], "n int"), folder)
+    write_once(spark.createDataFrame([(2,)], "n int"), folder)
+    assert [r.n for r in spark.read.schema("n int").parquet(folder).collect()] == [1]

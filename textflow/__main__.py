@@ -20,12 +20,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<job> in textflow.plans, e.g. wire_jobs.decode_wire_job")
     parser.add_argument("tables", help="folder holding <name>.parquet input tables")
     parser.add_argument("output", help="where to write the result as Parquet")
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     args = parser.parse_args(argv)
     module_name, _, job_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"textflow.plans.{module_name}"), job_name)
     spark = SparkSession.builder.appName(f"textflow {args.job}").getOrCreate()
-    job(spark, args.tables).write.mode(args.mode).parquet(args.output)
+    # The output must be a new path: the runner never replaces existing data.
+    job(spark, args.tables).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

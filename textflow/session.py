@@ -118,3 +118,18 @@ def cut(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write one micro-batch's output as Parquet under ``folder``, exactly once.
+
+    Each attempt writes its own ``attempt=<id>`` sub-folder. A replayed batch that finds
+    the complete output of an earlier attempt (its ``_SUCCESS`` marker) writes nothing:
+    the batch reads the same input and computes the same rows. An attempt that died left
+    only Spark's temporary files, which readers skip, so nothing ever has to be deleted.
+    """
+    spark = df.sparkSession
+    for name in list_names(spark, folder):
+        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textflow.functions.decode import decode_messages
 from textflow.functions.envelope import envelope_json
 from textflow.functions.records import pack_records, stamp_batch
+from textflow.session import write_once
 from textflow.sources.topics import Transport, publish_stream, with_trigger
 
 PROCESSED_TOPIC = "processed-text"
@@ -102,11 +103,10 @@ def publish_processed(wire: DataFrame, transport: Transport, checkpoint: str,
 
 def drain_backlog(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Drain a capped stream to its end, recording each micro-batch's record count under
-    ``out/batch_id=<id>`` (a replayed batch rewrites its own count)."""
+    ``out/batch_id=<id>`` (a replayed batch finds its count already written)."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        (batch.agg(F.count(F.lit(1)).alias("n_records"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        write_once(batch.agg(F.count(F.lit(1)).alias("n_records")), f"{out}/batch_id={batch_id}")
 
     writer = (stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint))
     return with_trigger(writer, "available_now").start()

@@ -2,7 +2,7 @@
 
 Each monitor is a Structured Streaming aggregation with a watermark on event time, run in
 update mode. Updated rows of each micro-batch are written to an update log under their
-batch id (a replayed batch overwrites its own folder, so the log stays exact), and the
+batch id (a replayed batch finds its earlier output and adds nothing), and the
 latest row per key is the current result. Window state is dropped once the watermark
 passes it, so memory stays bounded on an endless stream.
 """
@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from textflow.functions.decode import decode_messages
 from textflow.operators.wire import POSITION, key_text
+from textflow.session import write_once
 from textflow.sources.topics import with_trigger
 
 BATCH_ID = "_batch_id"
@@ -34,8 +35,7 @@ def run_update_log(updates: DataFrame, path: str, checkpoint: str,
     """Run an update-mode aggregation, logging each batch's updated rows under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}"))
+        write_once(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), f"{path}/{BATCH_ID}={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textflow.functions.decode import decode_messages
+from textflow.session import write_once
 from textflow.sources.topics import with_trigger
 
 # Copies of a message are compared within one UTC day of broker time in the stream state;
@@ -92,8 +93,8 @@ def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: in
     batch therefore judges only the records older than its newest broker time minus
     ``disorder``, in arrival order after all records judged before; newer ones wait in
     ``out/pending/<batch id>`` for the next batch. The newest envelope and broker times
-    carry over in ``out/_state/<batch id>``, one row per batch, so a replayed batch
-    recomputes the same answer. ``finish_late_rows`` judges what is still pending once
+    carry over in ``out/_state/<batch id>``, one row per batch; every per-batch table is
+    written once, so a replayed batch reuses what its earlier attempt completed. ``finish_late_rows`` judges what is still pending once
     the stream has ended.
     """
     behind_us = behind_minutes * 60 * 1_000_000
@@ -112,7 +113,7 @@ def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: in
         rows = batch.select(*columns)
         if prev is not None:
             pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
-            rows = rows.unionByName(pending)
+            rows = rows.unionByName(pending.select(*columns))
         newest_broker = rows.agg(F.max("broker_time")).first()[0]
         if prev is not None:
             newest_broker = max(filter(None, [newest_broker, prev.newest_broker]), default=None)
@@ -121,17 +122,16 @@ def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: in
         else:
             ready = F.col("broker_time") < F.lit(newest_broker) - F.expr(f"INTERVAL {disorder}")
         split_path = f"{out}/_split/batch_id={batch_id}"
-        rows.withColumn("_ready", ready).write.mode("overwrite").parquet(split_path)
-        split = spark.read.parquet(split_path)
+        write_once(rows.withColumn("_ready", ready), split_path)
+        split = spark.read.parquet(split_path).select(*columns, "_ready")
         final = split.where("_ready").drop("_ready")
         carried = prev.newest_event if prev is not None else None
         _judge(final, carried, behind_us, out, str(batch_id))
-        (split.where(~F.col("_ready")).drop("_ready")
-         .write.mode("overwrite").parquet(f"{out}/pending/batch_id={batch_id}"))
+        write_once(split.where(~F.col("_ready")).drop("_ready"), f"{out}/pending/batch_id={batch_id}")
         newest_event = final.agg(F.max("event_time")).first()[0]
         newest_event = max(filter(None, [newest_event, carried]), default=None)
-        (spark.createDataFrame([(newest_event, newest_broker, batch_id)], _STATE_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}"))
+        write_once(spark.createDataFrame([(newest_event, newest_broker, batch_id)], _STATE_COLUMNS),
+                   f"{out}/_state/batch_id={batch_id}")
 
     writer = (decoded.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -144,13 +144,13 @@ def finish_late_rows(spark: SparkSession, out: str, behind_minutes: int = 10) ->
     if prev is None:
         return
     pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
-    _judge(pending, prev.newest_event, behind_minutes * 60 * 1_000_000, out, "final")
+    _judge(pending.select(*[c.split()[0] for c in LATE_COLUMNS.split(", ")]), prev.newest_event, behind_minutes * 60 * 1_000_000, out, "final")
 
 
 def _judge(rows: DataFrame, carried, behind_us: int, out: str, tag: str) -> None:
     late, on_time = late_rows_batch(rows, carried, behind_us)
-    late.write.mode("overwrite").parquet(f"{out}/late/part={tag}")
-    on_time.write.mode("overwrite").parquet(f"{out}/on_time/part={tag}")
+    write_once(late, f"{out}/late/part={tag}")
+    write_once(on_time, f"{out}/on_time/part={tag}")
 
 
 def _previous_state(spark: SparkSession, out: str, batch_id: int | None):
