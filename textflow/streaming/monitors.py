@@ -89,12 +89,13 @@ def hot_keys(counts: DataFrame, min_rows: int = 20, min_share: float = 0.05) ->
             .select("window_start", "topic", "key", "n_rows", "share"))
 
 
-def ingest_metrics(wire: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Messages, offset range and processing latency per topic, partition and minute."""
+def ingest_metrics(wire: DataFrame, every: str = "1 minute") -> DataFrame:
+    """Messages, offset range and processing latency per topic, partition and window of
+    broker time (``every`` long, one minute by default)."""
     d = once_per_position_stream(wire)
     latency = (F.unix_micros(F.current_timestamp()) - F.unix_micros("timestamp")) / 1000.0
     return (d.withColumn("_lat", latency)
-            .groupBy(F.window("timestamp", window).alias("w"), "topic", "partition")
+            .groupBy(F.window("timestamp", every).alias("w"), "topic", "partition")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"), F.avg("_lat").alias("avg_latency_ms"),
                  F.max("_lat").alias("max_latency_ms"))
