@@ -344,3 +344,19 @@ def test_fast_listing_matches_on_ordinary_corpora(spark, tmp_path):
     assert exact == fast == {(k, t.encode(), len(t.encode())) for k, t in rows}
     assert {r.key for r in zones.list_objects(spark, zone, prefix="en/", every_name=False).collect()} == \
         {"en/2.txt", "en/deep/3.txt"}
+
+
+def test_saved_model_version_loads_and_predicts_alike(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    from textflow.operators.labels import clean_label
+    labels = spark.read.parquet(f"{sf01}/text_labels.parquet").where(F.col("text").isNotNull())
+    rows = labels.select("sample_id", "text", clean_label().alias("label")).where(F.col("label").isNotNull())
+    model = tr.fit(tr.word_bayes_stages(), rows)
+    quality = tr.evaluate(tr.predict(model, rows))
+    root = str(tmp_path / "models")
+    tr.save_version(model, root, "text_classifier", 4, {"held_out": quality})
+    card = tr.read_card(spark, root, "text_classifier", 4)
+    assert card["version"] == 4 and card["classes"] == tr.labels_of(model)
+    again = tr.load_version(root, "text_classifier", 4)
+    first = {r.sample_id: r.predicted for r in tr.predict(model, rows).collect()}
+    assert {r.sample_id: r.predicted for r in tr.predict(again, rows).collect()} == first
