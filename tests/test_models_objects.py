@@ -360,3 +360,20 @@ def test_saved_model_version_loads_and_predicts_alike(spark, sf01, tmp_path):
     again = tr.load_version(root, "text_classifier", 4)
     first = {r.sample_id: r.predicted for r in tr.predict(model, rows).collect()}
     assert {r.sample_id: r.predicted for r in tr.predict(again, rows).collect()} == first
+
+
+def test_zone_usage_and_custom_ingest_keys(spark, tmp_path):
+    # Made-up files in two folders, one base name used twice.
+    from pyspark.sql import functions as F
+    from textflow.operators.objects import zone_storage_usage
+    src, zone = str(tmp_path / "src"), str(tmp_path / "zone")
+    rows = [("raw/en/a.txt", "aa"), ("raw/fr/a.txt", "b"), ("raw/fr/c.txt", "ccc"), ("top.txt", "t")]
+    zones.write_text_objects(spark.createDataFrame(rows, "key string, text string"), {"raw": src})
+    clashes = zones.ingest_files(spark, src, str(tmp_path / "by-name"))
+    assert {r.name for r in clashes.collect()} == {"a.txt"}
+    zones.ingest_files(spark, src, zone, key=F.regexp_replace("source", "/", "_"))
+    assert {r.key for r in zones.list_objects(spark, zone).collect()} == \
+        {"raw_en_a.txt", "raw_fr_a.txt", "raw_fr_c.txt", "top.txt"}
+    usage = {(r.level, r.language): (r.n_objects, r.total_bytes)
+             for r in zone_storage_usage(zones.list_objects(spark, src), "raw").collect()}
+    assert usage == {(0, "en"): (1, 2), (0, "fr"): (2, 4), (0, None): (1, 1), (1, None): (4, 7)}
