@@ -208,3 +208,16 @@ def test_write_once_keeps_the_first_complete_attempt(spark, tmp_path):
     write_once(spark.createDataFrame([(1,)], "n int"), folder)
     write_once(spark.createDataFrame([(2,)], "n int"), folder)
     assert [r.n for r in spark.read.schema("n int").parquet(folder).collect()] == [1]
+
+
+def test_drop_mode_and_empty_keys(spark):
+    df = spark.createDataFrame([("fr", "x", ""), ("de", "y", "k"), (None, "z", None)],
+                               "language string, text string, key string")
+    env = build_envelope(df, "text", "language", keep=["key"])
+    kept = validate_language(env, list(DEFAULT_ROUTES), on_invalid="drop")
+    assert [r.language for r in kept.collect()] == ["fr"]
+    routed = route_by_language(env)
+    assert {r.language: r.topic for r in routed.collect()} == {"fr": "raw-text-fr", "de": None, None: None}
+    import json
+    encoded = {json.loads(bytes(r.value))["text"]: r.key for r in encode_messages(routed).collect()}
+    assert encoded == {"x": None, "y": bytearray(b"k"), "z": None}
