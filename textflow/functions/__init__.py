@@ -1,0 +1 @@
+"""Column functions: envelope decoding, shaping and encoding, lake record format, text helpers."""

@@ -1,0 +1 @@
+"""Connectors: topics, the JSON lake, object zones and configuration tables."""
