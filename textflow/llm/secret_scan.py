@@ -83,33 +83,40 @@ def _spans(kind: str, spans: Column) -> Column:
         F.lit(kind).alias("kind")))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, base, spans`` of each row; spans are ``array<struct<kind,start,end>>``.
+def with_secrets(docs: DataFrame) -> DataFrame:
+    """All columns and ``base, spans``: ``array<struct<kind,start,end>>``.
 
-    ``base`` holds the pattern matches, ``spans`` these and the high-entropy runs outside
-    them, both by start and kind. Positions are code points, the end exclusive. A null
-    text is empty and has no spans; repeated rows each get their own result; an empty
-    table gives an empty one; further columns are left out.
+    ``base`` holds the pattern matches of the column ``text``, ``spans`` these and the
+    high-entropy runs outside them, both by start and kind. Positions are code points, the
+    end exclusive. Other columns pass through unless they are named like a result.
     """
-    body = F.col("text")
-    texts = pick(docs, "doc_id", "text").select("doc_id", whole_text("text").alias("text"))
-    found = texts.select("doc_id", "text", matches_of(body, ASSIGN).alias("assign"),
-                         matches_of(body, ACCESS, "AKIA").alias("access"), matches_of(body, HEX).alias("hex"),
-                         matches_of(body, _RUN).alias("run"))
-    assign = F.filter(locate(body, F.col("assign"), ASSIGN),
+    body = whole_text("text")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("base", "spans", "_found")]
+    run = F.when(F.exists(matches_of(body, _RUN), lambda r: r.rlike("[0-9]")), matches_of(body, _RUN))
+    found = docs.select(*kept, F.struct(
+        matches_of(body, ASSIGN).alias("assign"), matches_of(body, ACCESS, "AKIA").alias("access"),
+        matches_of(body, HEX).alias("hex"), run.alias("run")).alias("_found"))
+    assign = F.filter(locate(body, F.col("_found.assign"), ASSIGN),
                       lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 12)
-    access = F.filter(locate(body, F.col("access"), ACCESS), lambda s: F.length(s["value"]) >= 18)
+    access = F.filter(locate(body, F.col("_found.access"), ACCESS), lambda s: F.length(s["value"]) >= 18)
     base = F.array_sort(F.concat(_spans("assign", assign), _spans("access", access),
-                                 _spans("hex", locate(body, F.col("hex"), HEX))))
-    placed = found.select("doc_id", "text", base.alias("base"),
-                          F.when(F.exists("run", lambda r: r.rlike("[0-9]")), locate(body, F.col("run"), _RUN))
-                          .otherwise(locate(body, F.array().cast("array<string>"), _RUN)).alias("runs"))
-    random = F.filter("runs", lambda r: outside(r, F.col("base")) & _random_looking(r["value"]))
+                                 _spans("hex", locate(body, F.col("_found.hex"), HEX))))
+    placed = found.select(*kept, base.alias("base"), locate(body, F.col("_found.run"), _RUN).alias("_found"))
+    random = F.filter("_found", lambda r: outside(r, F.col("base")) & _random_looking(r["value"]))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return placed.select("doc_id", "text", plain(F.col("base")).alias("base"),
+    return placed.select(*kept, plain(F.col("base")).alias("base"),
                          plain(F.array_sort(F.concat("base", _spans("entropy", random)))).alias("spans"))
 
 
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """``doc_id, base, spans`` of each row, as in ``with_secrets``.
+
+    A null text is empty and has no spans; repeated rows each get their own result; an
+    empty table gives an empty one; further columns are left out.
+    """
+    return with_secrets(pick(docs, "doc_id", "text")).drop("text")
+
+
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span replaced by ``mask``; overlapping spans become one."""
     def place(state: Column, s: Column) -> Column:
