@@ -7,8 +7,9 @@ common buckets; every link is then confirmed on the full sets.
 
 Documents with equal sets are one class and enter as its smallest id. Within a bucket,
 documents first meet only a leader, which joins most of a large group with one comparison
-each. What a few rounds of leaders leave apart is compared pair by pair, so links between
-documents that no leader is close to are found too.
+each. Groups that still share buckets form a region. There, every document outside the
+largest group is compared with all others in blocks that return nothing but links, so
+links between documents that no leader is close to are found too.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ GROUPS = 24
 #: Permutations per group. A pair of similarity 0.75 misses all bands once in 12,000 times.
 ROWS = 6
 #: Rounds in which documents are compared with leaders only.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+#: Shingles of the documents that are compared with each other in one block.
+BLOCK_SHINGLES = 1_000_000
 #: Most ids that are sent to all executors; longer lists are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -123,6 +126,64 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         F.col("common") * 100 >= F.col("all") * similarity).select("a", "b")
 
 
+def _open_buckets(joined: DataFrame, *more) -> DataFrame:
+    """Buckets that hold documents of several components."""
+    return joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more).where(
+        "low != high").drop("high")
+
+
+def similar_sets(asked: list[np.ndarray], held: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Positions of all pairs of an asked and a held set that are similar enough."""
+    values, sizes = np.concatenate(held), np.array([len(h) for h in held])
+    starts, found = np.concatenate([[0], np.cumsum(sizes)[:-1]]), []
+    for i, one in enumerate(asked):
+        at = np.minimum(np.searchsorted(one, values), len(one) - 1)
+        common = np.add.reduceat((one[at] == values).astype(np.int64), starts)
+        found += [(i, j) for j in np.flatnonzero(common * 100 >= (len(one) + sizes - common) * similarity)]
+    return found
+
+
+def _remaining_links(joined: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links between components that still share buckets: ``a, b``."""
+    crossing = land(joined.join(_open_buckets(joined), "bucket").select("node", "component", "low").distinct(), "crossing")
+    regions = connected(crossing.select(F.col("component").alias("a"), F.col("low").alias("b"))).select(
+        F.col("node").alias("component"), F.col("component").alias("region"))
+    placed = crossing.select("node", "component").distinct().join(regions, "component", "left").withColumn(
+        "region", F.coalesce("region", "component")).join(sets, "node").withColumn("n", F.size("shingles"))
+    placed = land(placed, "regions")
+    groups = placed.groupBy("region", "component").agg(F.count("*").alias("docs"), F.sum("n").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
+    plan = groups.groupBy("region").agg(F.max(F.struct("docs", "component", "n")).alias("main"), F.sum("n").alias("all")).select(
+        "region", F.col("main.component").alias("main"), blocks(F.col("all")).alias("held"),
+        F.greatest(F.lit(1), blocks(F.col("all") - F.col("main.n"))).alias("asked"), "all")
+    plan = land(plan, "region-plan")
+    # Small regions share cells; a large one has a cell for each pair of its blocks.
+    cells = max(1, int((plan.agg(F.sum("all")).first()[0] or 0) // BLOCK_SHINGLES))
+    many = F.col("held") * F.col("asked") > 1
+    cell = F.when(many, F.xxhash64("region", "i", "j")).otherwise(F.pmod(F.xxhash64("region"), F.lit(cells)))
+    own = placed.join(plan, "region")
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    deal = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    held = own.withColumn("i", deal("held")).withColumn("j", numbers("asked")).select(
+        cell.alias("cell"), "region", "i", "j", "node", "component", "shingles")
+    asked = own.where("component != main").withColumn("j", deal("asked")).withColumn("i", numbers("held")).select(
+        cell.alias("cell"), "region", "i", "j", "node", "component", "shingles")
+
+    def compare(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        place, rows = ["region", "i", "j"], []
+        there = dict(list(members.groupby(place)))
+        for key, part in queries.groupby(place):
+            if key in there:
+                a, b = part["node"].to_numpy(), there[key]["node"].to_numpy()
+                rows += [(a[i], b[j]) for i, j in similar_sets(
+                    [s.view(np.uint64) for s in part["shingles"]],
+                    [s.view(np.uint64) for s in there[key]["shingles"]], similarity) if a[i] != b[j]]
+        return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
+
+    return land(asked.groupBy("cell").cogroup(held.toDF(*held.columns).groupBy("cell")).applyInPandas(
+        compare, "a long, b long"), "links")
+
+
 def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row.
 
@@ -150,26 +211,17 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         _full_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
 
     links, joined = None, shared.withColumn("component", F.col("node"))
-    for attempt in range(LEADER_ROUNDS + 1):
-        mixed = joined.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(attempt)) if attempt else F.col("node"), F.col("node").alias("leader"),
-                           F.col("component").alias("of"))).alias("first")).where("low != high")
-        if attempt < LEADER_ROUNDS:
-            led = joined.join(mixed, "bucket").where(F.col("component") != F.col("first.of")).groupBy(
-                F.col("node").alias("a"), F.col("first.leader").alias("b")).count()
-            pairs = led.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-        else:
-            open_ = land(joined.join(mixed.select("bucket"), "bucket"), "open-buckets")
-            x, y = open_.alias("x"), open_.alias("y")
-            pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") < F.col("y.node")) & (
-                F.col("x.component") != F.col("y.component"))).select(
-                F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    for attempt in range(LEADER_ROUNDS):
+        first = F.struct(F.xxhash64("node", F.lit(attempt)) if attempt else F.col("node"),
+                         F.col("node").alias("leader"), F.col("component").alias("of"))
+        led = joined.join(_open_buckets(joined, F.min(first).alias("first")), "bucket").where(
+            F.col("component") != F.col("first.of")).groupBy(F.col("node").alias("a"), F.col("first.leader").alias("b")).count()
+        pairs = led.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
         found = land(_confirmed(pairs, sets, similarity), "links")
         links = found if links is None else links.union(found)
-        stars = connected(links)
-        joined = land(shared.join(stars, "node", "left").select(
+        joined = land(shared.join(connected(links), "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")), "joined")
+    stars = connected(links.union(_remaining_links(joined, sets, similarity)))
     return members.join(stars, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
