@@ -18,8 +18,8 @@ from textflow.sources import topics
 WIRE_DDL = "key binary, value binary, topic string, partition int, offset bigint"
 
 # Made-up sample texts in the three routed languages, with test metadata.
-SAMPLE = [("fr", "Exemple de texte en français"), ("en", "Example text in English"),
-          ("ar", "مثال نص باللغة العربية")]
+SAMPLE = [("fr", "Le marché ouvre à huit heures"), ("en", "The ferry leaves at noon"),
+          ("ar", "وصل القطار في موعده")]
 
 
 def _wire(spark, payloads):
@@ -221,3 +221,14 @@ def test_drop_mode_and_empty_keys(spark):
     import json
     encoded = {json.loads(bytes(r.value))["text"]: r.key for r in encode_messages(routed).collect()}
     assert encoded == {"x": None, "y": bytearray(b"k"), "z": None}
+
+
+@pytest.mark.parametrize("payload, corrupt", [
+    # Made-up payloads, broken on purpose.
+    ('{"text":"a"} trailing', True), ('{"text":"a"}{"text":"b"}', True), ("{'text':'a'}", True),
+    ('{"text":"a","timestamp":"12:30"}', True), ('{"text":"a"} \n', False),
+    ('{"text":"[x] hi","language":"en","language":"fr"}', False)])
+def test_decoding_is_strict_and_never_null(spark, payload, corrupt):
+    row = decode_messages(_wire(spark, [payload])).first()
+    assert row.corrupt is corrupt
+    assert (row.text is not None) or corrupt

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import brute
 from textflow.schemas import WIRE
-from textflow.session import read_table
+from textflow.session import read_complete, read_table, write_once
 from textflow.streaming import monitors, stateful
 
 
@@ -27,6 +27,24 @@ def arrivals(spark, sf01, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def shuffled(spark, sf01, tmp_path_factory):
+    """Three arrivals that each spread over the whole week."""
+    folder = str(tmp_path_factory.mktemp("shuffled"))
+    wire = read_table(spark, sf01, "wire_messages")
+    for i in range(3):
+        part = wire.where(F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(3)) == i)
+        part.coalesce(1).write.parquet(f"{folder}/{i}")
+    return folder
+
+
+def _logged(spark, rows, tmp_path):
+    q = monitors.run_row_log(rows, str(tmp_path / "log"), str(tmp_path / "cp"), "available_now")
+    q.awaitTermination()
+    batches = {p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}
+    return read_complete(spark, str(tmp_path / "log"), rows.schema), len(batches)
+
+
 def _stream(spark, folder):
     return (spark.readStream.schema(WIRE).option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", "true").parquet(folder))
@@ -39,9 +57,9 @@ def _run(spark, updates, keys, tmp_path):
     return monitors.latest_rows(spark, str(tmp_path / "log"), updates.schema, keys), len(batches)
 
 
-def test_first_copies_across_batches(spark, sf01, arrivals, tmp_path):
-    latest, n = _run(spark, stateful.first_copies(_stream(spark, arrivals)),
-                     ["g_topic", "g_key", "g_hash", "g_day"], tmp_path)
+def test_first_copies_across_batches(spark, sf01, shuffled, tmp_path):
+    rows, n = _logged(spark, _stream(spark, shuffled), tmp_path)
+    latest = stateful.first_copies(rows)
     assert n == 3
     kept, first = [], {}
     order = sorted(brute.once(brute.rows(sf01, "wire_messages")),
@@ -54,9 +72,9 @@ def test_first_copies_across_batches(spark, sf01, arrivals, tmp_path):
     assert got == sorted(kept)
 
 
-def test_key_counts_across_batches(spark, sf01, arrivals, tmp_path):
-    latest, n = _run(spark, monitors.key_counts(_stream(spark, arrivals)),
-                     ["window_start", "topic", "key"], tmp_path)
+def test_key_counts_across_batches(spark, sf01, shuffled, tmp_path):
+    rows, n = _logged(spark, _stream(spark, shuffled), tmp_path)
+    latest = monitors.key_counts(rows)
     assert n == 3
     want = collections.Counter()
     for r in brute.once(brute.rows(sf01, "wire_messages")):
@@ -100,8 +118,8 @@ def test_late_rows_across_batches(spark, sf01, arrivals, tmp_path):
     assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == want
 
 
-def test_language_windows_across_batches(spark, sf01, arrivals, tmp_path):
-    latest, n = _run(spark, monitors.windowed_language_counts(_stream(spark, arrivals)),
+def test_language_windows_across_batches(spark, sf01, shuffled, tmp_path):
+    latest, n = _run(spark, monitors.windowed_language_counts(_stream(spark, shuffled)),
                      ["window_start", "language"], tmp_path)
     assert n == 3
     want = collections.Counter()
@@ -156,3 +174,24 @@ def test_streams_over_empty_input(spark, tmp_path):
                                str(tmp_path / "cp2"), trigger="available_now")
     q.awaitTermination()
     stateful.finish_late_rows(spark, str(tmp_path / "out"))
+
+
+def test_ingest_metrics_count_late_records(spark, sf01, shuffled, tmp_path):
+    rows, _ = _logged(spark, _stream(spark, shuffled).withColumn("read_at", F.current_timestamp()), tmp_path)
+    total = monitors.ingest_metrics(rows).agg(F.sum("n_messages")).first()[0]
+    assert total == len(brute.once(brute.rows(sf01, "wire_messages")))
+
+
+def test_incomplete_attempts_are_not_read(spark, tmp_path):
+    write_once(spark.range(3), str(tmp_path / "log/batch=0"))
+    # What a run that died while it moved its files into place leaves behind.
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        str(tmp_path / "log/batch=0/attempt=0"))
+    assert read_complete(spark, str(tmp_path / "log"), "id long").count() == 3
+
+
+def test_late_acknowledgements_still_pair(spark):
+    reports = spark.sql("""SELECT 1L attempt_id, 't' topic, 0 partition, 5L offset, 'ok' status, 'c' client_id,
+        timestamp'2026-03-02 10:00:00' sent_at, timestamp'2026-03-02 10:30:00' acked_at""")
+    wire = spark.sql("SELECT 't' topic, 0 partition, 5L offset, timestamp'2026-03-02 10:20:00' timestamp")
+    assert [r.attempt_id for r in stateful.delivery_wire_join(reports, wire).collect()] == [1]

@@ -16,7 +16,14 @@ from textflow.schemas import ENVELOPE, ENVELOPE_FIELDS
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = StructType(ENVELOPE.fields + [StructField(_CORRUPT, StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowSingleQuotes": "false"}
+_FIELD_SCHEMA = StructType([StructField("v", ENVELOPE), StructField(_CORRUPT, StringType())])
+_TIME_ONLY = r"""(?<!\\)"timestamp"\s*:\s*"\s*T?[0-9]{1,2}:"""
+
+
+def _as_field(text: Column) -> Column:
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -51,8 +58,12 @@ def decode_messages(wire: DataFrame, keep: list[str] | None = None,
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
     text = payload_text("value")
-    parsed = wire.select(*keep, text.alias("_payload"), parse_envelope(text).alias("_e"))
-    e = F.col("_e")
+    # As the value of a field, an envelope with anything after it is malformed too.
+    outer = F.from_json(_as_field(text), _FIELD_SCHEMA, _PARSE_OPTIONS)
+    parsed = wire.select(*keep, text.alias("_payload"), outer.alias("_o"))
+    e = F.col("_o.v")
+    blank = F.coalesce(F.trim("_payload") == "", F.lit(True))
+    unread = ~blank & (F.col(f"_o.{_CORRUPT}").isNotNull() | e.isNull())
     # The parser renders an object or array given as text or language as its JSON text.
     # Such values are wrong-typed; the rare rows that look like one get a variant check.
     def looks_nested(c: Column) -> Column:
@@ -60,19 +71,23 @@ def decode_messages(wire: DataFrame, keep: list[str] | None = None,
 
     def wrong_type(field: str) -> Column:
         kind = _json_kind(F.try_parse_json(F.col("_payload")), f"$.{field}")
-        return F.when(looks_nested(e[field]), kind.rlike("^(OBJECT|ARRAY)")).otherwise(False)
+        nested = F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+        return F.when(looks_nested(e[field]), nested).otherwise(False)
 
     text_bad = wrong_type("text")
     lang_bad = wrong_type("language")
+    # A time without a date would be read as a time of the current day.
+    no_date = F.when(F.to_date(e["timestamp"]) == F.current_date(),
+                     F.col("_payload").rlike(_TIME_ONLY)).otherwise(False)
+    corrupt = unread | text_bad | lang_bad | no_date
     return parsed.select(
         *keep,
         F.when(~text_bad, e["text"]).alias("text"),
         F.when(~lang_bad, e["language"]).alias("language"),
         e["metadata"].alias("metadata"),
-        e["timestamp"].alias("timestamp"),
-        (e[_CORRUPT].isNotNull() | text_bad | lang_bad).alias("corrupt"),
-        *([F.when(e[_CORRUPT].isNotNull() | text_bad | lang_bad, F.col("_payload")).alias("payload")]
-          if keep_corrupt else []),
+        F.when(~no_date, e["timestamp"]).alias("timestamp"),
+        corrupt.alias("corrupt"),
+        *([F.when(corrupt, F.col("_payload")).alias("payload")] if keep_corrupt else []),
     )
 
 
@@ -86,7 +101,7 @@ def payload_facts(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
     text = payload_text("value")
-    v = F.try_parse_json(text)
+    v = F.variant_get(F.try_parse_json(_as_field(text)), "$.v", "variant")
     state = (F.when(F.col("value").isNull(), "null_payload")
              .when(F.octet_length("value") == 0, "empty_payload")
              .when(~F.is_valid_utf8(F.col("value").cast("string")), "bad_utf8")

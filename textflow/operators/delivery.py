@@ -18,15 +18,14 @@ def once_per_attempt(reports: DataFrame) -> DataFrame:
 def delivery_reconciliation(wire: DataFrame, reports: DataFrame) -> DataFrame:
     """Every position found on a topic or in an ok report, with its report count.
 
-    Both sides are reduced to one row per position before the outer join.
+    Both sides are reduced to one row per position before they are added up. Reports
+    without a partition or offset form positions of their own, which no record has.
     """
-    on_wire = wire.select(*POSITION).distinct().withColumn("in_wire", F.lit(True))
+    on_wire = wire.select(*POSITION).distinct().select(*POSITION, F.lit(True).alias("in_wire"), F.lit(0).alias("n_reports"))
     ok = (once_per_attempt(reports.where(F.col("status") == "ok"))
-          .where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
-          .groupBy(*POSITION).agg(F.count(F.lit(1)).alias("n_reports")))
-    return (on_wire.join(ok, POSITION, "full")
-            .select(*POSITION, F.coalesce("in_wire", F.lit(False)).alias("in_wire"),
-                    F.coalesce("n_reports", F.lit(0)).cast("bigint").alias("n_reports")))
+          .groupBy(*POSITION).agg(F.lit(False).alias("in_wire"), F.count(F.lit(1)).alias("n_reports")))
+    return (on_wire.union(ok).groupBy(*POSITION)
+            .agg(F.max("in_wire").alias("in_wire"), F.sum("n_reports").cast("bigint").alias("n_reports")))
 
 
 def error_kind() -> F.Column:
@@ -83,7 +82,7 @@ DELIVERY_RECONCILIATION_SQL = """
 WITH w AS (SELECT DISTINCT topic, partition, "offset" FROM wire_messages),
 r AS (SELECT topic, partition, "offset", count(DISTINCT attempt_id) AS n
       FROM delivery_reports
-      WHERE status = 'ok' AND partition IS NOT NULL AND "offset" IS NOT NULL GROUP BY ALL)
+      WHERE status = 'ok' GROUP BY ALL)
 SELECT coalesce(w.topic, r.topic) AS topic, coalesce(w.partition, r.partition) AS partition,
        coalesce(w."offset", r."offset") AS "offset", w.topic IS NOT NULL AS in_wire,
        CAST(coalesce(r.n, 0) AS BIGINT) AS n_reports

@@ -45,11 +45,11 @@ def annotator_agreement(labels: DataFrame) -> DataFrame:
     narrow = cut(labels.select("text", "annotator", "category"))
     consensus = label_consensus(narrow)
     shared = consensus.where((F.col("n_labels") >= 2) & F.col("consensus").isNotNull())
-    rows = (narrow.withColumn("_l", clean_label()).where(F.col("_l").isNotNull())
+    rows = (narrow.withColumn("_l", clean_label())
             .join(shared.select("text", "consensus"), "text", "left"))
-    in_shared = F.col("consensus").isNotNull()
+    in_shared = F.col("consensus").isNotNull() & F.col("_l").isNotNull()
     out = (rows.groupBy("annotator")
-           .agg(F.count(F.lit(1)).alias("n_labels"),
+           .agg(F.count("_l").alias("n_labels"),
                 F.count_if(in_shared).alias("n_shared"),
                 F.count_if(in_shared & (F.col("_l") == F.col("consensus"))).alias("n_agree")))
     return out.withColumn("agree_rate",
@@ -79,15 +79,14 @@ consensus AS (
 LABEL_CONSENSUS_RESULT_SQL = LABEL_CONSENSUS_SQL + "SELECT * FROM consensus"
 
 ANNOTATOR_AGREEMENT_SQL = LABEL_CONSENSUS_SQL + """
-SELECT a.annotator, count(*) AS n_labels,
-       count(*) FILTER (WHERE s.consensus IS NOT NULL) AS n_shared,
+SELECT a.annotator, count(a.l) AS n_labels,
+       count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l IS NOT NULL) AS n_shared,
        count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l = s.consensus) AS n_agree,
-       CASE WHEN count(*) FILTER (WHERE s.consensus IS NOT NULL) > 0
+       CASE WHEN count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l IS NOT NULL) > 0
             THEN count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l = s.consensus)
-                 / count(*) FILTER (WHERE s.consensus IS NOT NULL) END AS agree_rate
+                 / count(*) FILTER (WHERE s.consensus IS NOT NULL AND a.l IS NOT NULL) END AS agree_rate
 FROM (SELECT text, annotator, lower(trim(category)) AS l FROM text_labels) a
 LEFT JOIN (SELECT * FROM consensus WHERE n_labels >= 2 AND consensus IS NOT NULL) s
   ON a.text = s.text
-WHERE a.l IS NOT NULL
 GROUP BY a.annotator
 """

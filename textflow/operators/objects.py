@@ -57,9 +57,9 @@ def content_text(content: Column | str = "content") -> Column:
 
 def read_objects_by_key(versions: DataFrame, requested: DataFrame) -> DataFrame:
     """Current content of each requested (bucket, key); missing keys are reported."""
-    cur = current_versions(versions).select("bucket", "key", "size", "content")
+    cur = current_versions(versions).select("bucket", "key", "size", "content", F.lit(True).alias("exists"))
     return (requested.select("bucket", "key").distinct().join(cur, ["bucket", "key"], "left")
-            .select("bucket", "key", F.col("content").isNotNull().alias("found"),
+            .select("bucket", "key", F.coalesce("exists", F.lit(False)).alias("found"),
                     content_text().alias("content_text"), "size"))
 
 

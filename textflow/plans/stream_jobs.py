@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from textflow.functions.decode import decode_messages
 from textflow.functions.records import parse_lake_data
+from textflow.operators.wire import POSITION
 from textflow.plans.common import subscribed
 from textflow.schemas import DELIVERY_REPORT, PREDICTION_LOG, WIRE
-from textflow.session import path_exists, scratch_dir, stream_table, use_utc
+from textflow.session import path_exists, read_complete, scratch_dir, stream_table, use_utc
 from textflow.sources.config import load_routes
 from textflow.sources.lake import read_lake
-from textflow.sources.topics import Transport, read_topics_batch, with_trigger
+from textflow.sources.topics import Transport, read_topics_batch
 from textflow.streaming import ingest, monitors, stateful
 
 NOW = "available_now"
@@ -51,13 +52,13 @@ def archive_raw_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "archive")
     routes = load_routes(spark, root)
     _archive(spark, root, routes, base)
-    return ingest.read_raw_archive(spark, f"{base}/zone", routes.language_topics())
+    return ingest.read_raw_archive(spark, f"{base}/zone", routes.topic_folders())
 
 
 def _archive(spark, root, routes, base):
     wire = _wire_stream(spark, root)
     queries = ingest.archive_raw(lambda topic: wire.where(F.col("topic") == topic),
-                                 routes.language_topics(), f"{base}/zone", f"{base}/checkpoints", NOW)
+                                 routes.topic_folders(), f"{base}/zone", f"{base}/checkpoints", NOW)
     for q in queries.values():
         q.awaitTermination()
 
@@ -68,7 +69,7 @@ def reprocess_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "reprocess")
     routes = load_routes(spark, root)
     _archive(spark, root, routes, base)
-    raw = ingest.read_raw_archive(spark, f"{base}/zone", routes.language_topics())
+    raw = ingest.read_raw_archive(spark, f"{base}/zone", routes.topic_folders())
     ingest.reprocess_raw(raw, f"{base}/lake")
     return lake_view(spark, f"{base}/lake").select("language", "text", "metadata", "timestamp", "batch")
 
@@ -92,6 +93,13 @@ def _update_log(spark, updates, keys, name):
     return monitors.latest_rows(spark, f"{base}/log", updates.schema, keys)
 
 
+def _row_log(spark, rows, name):
+    """Rows of a stream as its log holds them once everything available is read."""
+    base = scratch_dir(spark, name)
+    monitors.run_row_log(rows, f"{base}/log", f"{base}/checkpoint", NOW).awaitTermination()
+    return read_complete(spark, f"{base}/log", rows.schema)
+
+
 def windowed_language_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Texts per declared language in one-minute windows of envelope time, as a stream."""
     use_utc(spark)
@@ -102,36 +110,32 @@ def windowed_language_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def hot_key_detection_job(spark: SparkSession, root: str) -> DataFrame:
     """Keys that dominate a topic in ten-minute windows of broker time, as a stream."""
     use_utc(spark)
-    counts = monitors.key_counts(_wire_stream(spark, root, only_subscribed=False))
-    final = _update_log(spark, counts, ["window_start", "topic", "key"], "key-windows")
-    return monitors.hot_keys(final)
+    keys = _wire_stream(spark, root, only_subscribed=False).select(*POSITION, "timestamp", "key")
+    return monitors.hot_keys(monitors.key_counts(_row_log(spark, keys, "key-windows")))
 
 
 def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Messages, offsets and latency per topic, partition and minute, as a stream."""
     use_utc(spark)
-    metrics = monitors.ingest_metrics(_wire_stream(spark, root))
-    return _update_log(spark, metrics, ["window_start", "topic", "partition"], "ingest-metrics")
+    read = _wire_stream(spark, root).select(*POSITION, "timestamp", F.current_timestamp().alias("read_at"))
+    return monitors.ingest_metrics(_row_log(spark, read, "ingest-metrics"))
 
 
-def _log_stream(spark, root):
-    return stream_table(spark, root, "prediction_log", PREDICTION_LOG)
+def _requests(spark, root, name):
+    log = stream_table(spark, root, "prediction_log", PREDICTION_LOG)
+    return _row_log(spark, log.select("request_id", "requested_at", "model_version", "status_code"), name)
 
 
 def prediction_error_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows in which a version's server errors pass a fifth of requests."""
     use_utc(spark)
-    windows = monitors.request_windows(_log_stream(spark, root), "5 minutes")
-    final = _update_log(spark, windows, ["window_start", "model_version"], "alert-windows")
-    return monitors.error_alerts(final)
+    return monitors.error_alerts(monitors.request_windows(_requests(spark, root, "alert-requests"), "5 minutes"))
 
 
 def prediction_success_hourly_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly success rate and error mix per model version, as a stream."""
     use_utc(spark)
-    windows = monitors.request_windows(_log_stream(spark, root), "1 hour")
-    final = _update_log(spark, windows, ["window_start", "model_version"], "hourly-windows")
-    return monitors.success_rates(final)
+    return monitors.success_rates(monitors.request_windows(_requests(spark, root, "hourly-requests"), "1 hour"))
 
 
 def running_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +148,9 @@ def running_totals_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_retries_job(spark: SparkSession, root: str) -> DataFrame:
     """The stream without producer retries: the first arriving copy of each message."""
     use_utc(spark)
-    first = stateful.first_copies(_wire_stream(spark, root, only_subscribed=False))
-    latest = _update_log(spark, first, ["g_topic", "g_key", "g_hash", "g_day"], "dedup")
-    return stateful.kept_rows(latest)
+    copies = _wire_stream(spark, root, only_subscribed=False).select(
+        *POSITION, "timestamp", "key", stateful.payload_digest().alias("digest"))
+    return stateful.kept_rows(stateful.first_copies(_row_log(spark, copies, "dedup")))
 
 
 def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,16 +165,13 @@ def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{base}/out/late"):
         return spark.createDataFrame([], schema)
     late = spark.read.schema(schema).parquet(f"{base}/out/late")
-    return late.select("topic", "partition", "offset", "event_time", "behind_s")
+    return late.dropDuplicates(POSITION).select("topic", "partition", "offset", "event_time", "behind_s")
 
 
 def delivery_wire_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Delivery reports paired with the records they name, as two streams."""
     use_utc(spark)
-    base = scratch_dir(spark, "interval-join")
-    reports = stream_table(spark, root, "delivery_reports", DELIVERY_REPORT)
-    pairs = stateful.delivery_wire_join(reports, _wire_stream(spark, root, only_subscribed=False))
-    writer = (pairs.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{base}/pairs").option("checkpointLocation", f"{base}/checkpoint"))
-    with_trigger(writer, NOW).start().awaitTermination()
-    return spark.read.schema(pairs.schema).parquet(f"{base}/pairs")
+    reports = stream_table(spark, root, "delivery_reports", DELIVERY_REPORT).select(
+        "attempt_id", *POSITION, "status", "client_id", "sent_at", "acked_at")
+    wire = _wire_stream(spark, root, only_subscribed=False).select(*POSITION, "timestamp")
+    return stateful.delivery_wire_join(_row_log(spark, reports, "reports"), _row_log(spark, wire, "records"))

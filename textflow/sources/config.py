@@ -56,6 +56,10 @@ class Routes:
     def subscribed_topics(self) -> list[str]:
         return sorted(self.subscribed)
 
+    def topic_folders(self) -> dict[str, str]:
+        """Subscribed topic to the language folder its raw records go to; ``und`` without a language."""
+        return {t: self.topic_language[t] or "und" for t in self.subscribed_topics}
+
     def language_topics(self) -> dict[str, str]:
         """Language to topic, for subscribed routes."""
         return {self.topic_language[t]: t for t in self.subscribed_topics

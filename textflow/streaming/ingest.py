@@ -49,29 +49,29 @@ def run_ingest(wire: DataFrame, lake_root: str, checkpoint: str,
 def archive_raw(topic_stream: Callable[[str], DataFrame], routes: Mapping[str, str],
                 zone: str, checkpoint_root: str,
                 trigger: str = "1 minute") -> dict[str, StreamingQuery]:
-    """Keep every record of each routed topic, parsed or not, under ``raw/<language>/``.
+    """Keep every record of each routed topic, parsed or not, under ``raw/<language>/<topic>/``.
 
-    One query per route, each reading only its topic and writing its own folder with its
-    own checkpoint. The language comes from the route, never from the payload, so
+    ``routes`` gives each topic's language; topics may share one. One query per topic, each
+    with its own folder and checkpoint. The language comes from the route, never from the payload, so
     unreadable payloads are archived too.
     """
     queries = {}
-    for language, topic in sorted(routes.items()):
+    for topic, language in sorted(routes.items()):
         rows = topic_stream(topic).select(*RAW_COLUMNS)
         writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{zone}/raw/{language}")
-                  .option("checkpointLocation", f"{checkpoint_root}/raw-{language}"))
-        queries[language] = with_trigger(writer, trigger).start()
+                  .option("path", f"{zone}/raw/{language}/{topic}")
+                  .option("checkpointLocation", f"{checkpoint_root}/raw-{topic}"))
+        queries[topic] = with_trigger(writer, trigger).start()
     return queries
 
 
-def read_raw_archive(spark: SparkSession, zone: str, languages) -> DataFrame:
-    """The raw zone as one DataFrame, ``language`` taken from each folder name."""
+def read_raw_archive(spark: SparkSession, zone: str, routes: Mapping[str, str]) -> DataFrame:
+    """The raw records of the routed topics, ``language`` taken from the folder name."""
     from textflow.schemas import WIRE
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in WIRE.fields
                        if f.name in RAW_COLUMNS)
-    parts = [spark.read.schema(schema).parquet(f"{zone}/raw/{lang}")
-             .select(F.lit(lang).alias("language"), *RAW_COLUMNS) for lang in sorted(languages)]
+    parts = [spark.read.schema(schema).parquet(f"{zone}/raw/{lang}/{topic}")
+             .select(F.lit(lang).alias("language"), *RAW_COLUMNS) for topic, lang in sorted(routes.items())]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

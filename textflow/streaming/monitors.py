@@ -1,10 +1,10 @@
 """Stream monitors: windowed counts, hot keys, ingest and prediction metrics.
 
-Each monitor is a Structured Streaming aggregation with a watermark on event time, run in
-update mode. Updated rows of each micro-batch are written to an update log under their
-batch id (a replayed batch finds its earlier output and adds nothing), and the
-latest row per key is the current result. Window state is dropped once the watermark
-passes it, so memory stays bounded on an endless stream.
+Every record counts, however late it arrives, so no monitor drops rows behind a watermark.
+Totals and language windows are update-mode aggregations whose state is a few rows per
+topic or minute. Monitors that first drop copies of a record would have to remember every
+record; their streams log the few columns they need instead, each micro-batch once, and
+the result is computed from the log.
 """
 
 from __future__ import annotations
@@ -18,16 +18,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from textflow.functions.decode import decode_messages
 from textflow.operators.wire import POSITION, key_text
-from textflow.session import write_once
+from textflow.session import read_complete, write_once
 from textflow.sources.topics import with_trigger
 
 BATCH_ID = "_batch_id"
 
-# Envelope times may trail broker time by up to 72 hours; window state is kept longer.
-ENVELOPE_WATERMARK = "96 hours"
-# Broker times are nearly ordered; copies of a record share their broker time.
-BROKER_WATERMARK = "1 hour"
-REQUEST_WATERMARK = "1 hour"
+
+def run_row_log(rows: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
+    """Log each micro-batch's rows under ``path``, exactly once; ``read_complete`` reads them."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{path}/{BATCH_ID}={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def run_update_log(updates: DataFrame, path: str, checkpoint: str,
@@ -44,28 +48,16 @@ def run_update_log(updates: DataFrame, path: str, checkpoint: str,
 
 def latest_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Current result of an update log: per key, the row of the latest batch."""
-    from textflow.session import path_exists
-    full = StructType(schema.fields + [StructField(BATCH_ID, LongType())])
-    if not path_exists(spark, path):
-        # No micro-batch read anything, so nothing was logged.
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(full).parquet(path)
+    log = read_complete(spark, path, StructType(schema.fields + [StructField(BATCH_ID, LongType())]))
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_ID).desc())
     return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*[f.name for f in schema.fields]))
 
 
-def once_per_position_stream(wire: DataFrame, watermark: str = BROKER_WATERMARK) -> DataFrame:
-    """Drop copies of a record (same position and broker time) with bounded state."""
-    return (wire.withWatermark("timestamp", watermark)
-            .dropDuplicates(POSITION + ["timestamp"]))
-
-
-def windowed_language_counts(wire: DataFrame, watermark: str = ENVELOPE_WATERMARK) -> DataFrame:
+def windowed_language_counts(wire: DataFrame) -> DataFrame:
     """Texts and code points per declared language in one-minute windows of envelope time."""
     d = decode_messages(wire, keep=[]).where(F.col("timestamp").isNotNull())
-    return (d.withWatermark("timestamp", watermark)
-            .groupBy(F.window("timestamp", "1 minute").alias("w"), "language")
+    return (d.groupBy(F.window("timestamp", "1 minute").alias("w"), "language")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.coalesce(F.sum(F.char_length("text")), F.lit(0)).cast("bigint").alias("n_chars"))
             .select(F.col("w.start").alias("window_start"), "language", "n_rows", "n_chars"))
@@ -73,7 +65,7 @@ def windowed_language_counts(wire: DataFrame, watermark: str = ENVELOPE_WATERMAR
 
 def key_counts(wire: DataFrame, window: str = "10 minutes") -> DataFrame:
     """Records per (broker-time window, topic, key); null keys form their own group."""
-    d = once_per_position_stream(wire)
+    d = wire.dropDuplicates(POSITION)
     return (d.groupBy(F.window("timestamp", window).alias("w"), "topic", key_text().alias("key"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.col("w.start").alias("window_start"), "topic", "key", "n_rows"))
@@ -91,9 +83,12 @@ def hot_keys(counts: DataFrame, min_rows: int = 20, min_share: float = 0.05) ->
 
 def ingest_metrics(wire: DataFrame, every: str = "1 minute") -> DataFrame:
     """Messages, offset range and processing latency per topic, partition and window of
-    broker time (``every`` long, one minute by default)."""
-    d = once_per_position_stream(wire)
-    latency = (F.unix_micros(F.current_timestamp()) - F.unix_micros("timestamp")) / 1000.0
+    broker time (``every`` long, one minute by default).
+
+    ``read_at`` says when a record was read; copies of a record count once, as first read.
+    """
+    d = wire.groupBy(*POSITION).agg(F.min("timestamp").alias("timestamp"), F.min("read_at").alias("read_at"))
+    latency = (F.unix_micros("read_at") - F.unix_micros("timestamp")) / 1000.0
     return (d.withColumn("_lat", latency)
             .groupBy(F.window("timestamp", every).alias("w"), "topic", "partition")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("offset").alias("min_offset"),
@@ -105,8 +100,7 @@ def ingest_metrics(wire: DataFrame, every: str = "1 minute") -> DataFrame:
 
 def request_windows(log: DataFrame, window: str) -> DataFrame:
     """Requests per model version and window of request time, by status class."""
-    req = (log.withWatermark("requested_at", REQUEST_WATERMARK)
-           .dropDuplicates(["request_id", "requested_at"]))
+    req = log.dropDuplicates(["request_id"])
     status = F.col("status_code")
     return (req.groupBy(F.window("requested_at", window).alias("w"), "model_version")
             .agg(F.count(F.lit(1)).alias("n_requests"),

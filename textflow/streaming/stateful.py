@@ -1,11 +1,11 @@
 """Stateful stream operators Spark has no single built-in for.
 
-- ``first_copies`` / ``kept_rows``: keep the first *arriving* copy of each keyed message,
-  with stream state per message and day of broker time, bounded by a watermark.
+- ``first_copies`` / ``kept_rows``: keep the first copy of each keyed message by broker
+  time, however far apart the copies arrive.
 - ``run_late_rows``: flag records whose envelope time trails the newest envelope time
   seen before them, in broker-time order even when micro-batches arrive out of order
   by a bounded delay, with a distributed prefix maximum per batch.
-- ``delivery_wire_join``: stream-stream interval join of delivery reports and records.
+- ``delivery_wire_join``: interval join of delivery reports and the records they name.
 """
 
 from __future__ import annotations
@@ -18,35 +18,30 @@ from textflow.functions.decode import decode_messages
 from textflow.session import write_once
 from textflow.sources.topics import with_trigger
 
-# Copies of a message are compared within one UTC day of broker time in the stream state;
-# the state of a day is dropped once the watermark (broker time minus this delay) passes
-# its end. Earlier days' first copies stay in the update log, so the first copy wins
-# however many days apart the copies arrive.
-DEDUP_WATERMARK = "1 hour"
-DEDUP_WINDOW = "1 day"
-
 FIRST_COPY_FIELDS = ["timestamp", "partition", "offset", "key"]
 
 
 def first_copies(wire: DataFrame) -> DataFrame:
-    """Per message (topic, key, payload) and UTC day of broker time, its earliest copy by
-    (broker time, partition, offset); rows without a key are messages of their own.
+    """Per message (topic, key, payload), its earliest copy by (broker time, partition,
+    offset); rows without a key are messages of their own.
 
-    Runs as an update-mode streaming aggregation with state bounded by the watermark;
-    ``kept_rows`` turns the latest updates into the kept copies.
+    ``digest`` stands for the payload where the rows come from a log without payloads.
     """
-    d = (wire.withWatermark("timestamp", DEDUP_WATERMARK)
-         .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    digest = F.col("digest") if "digest" in wire.columns else payload_digest()
     # A null key groups by position instead, so such rows never merge.
-    g_hash = F.when(F.col("key").isNotNull(), F.coalesce(F.sha2("value", 256), F.lit("null"))) \
+    g_hash = F.when(F.col("key").isNotNull(), digest) \
         .otherwise(F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")))
-    return (d.groupBy(F.col("topic").alias("g_topic"), F.col("key").alias("g_key"), g_hash.alias("g_hash"),
-                      F.window("timestamp", DEDUP_WINDOW).start.alias("g_day"))
+    return (wire.groupBy(F.col("topic").alias("g_topic"), F.col("key").alias("g_key"), g_hash.alias("g_hash"))
             .agg(F.min(F.struct(*FIRST_COPY_FIELDS)).alias("first")))
 
 
+def payload_digest() -> F.Column:
+    """SHA-256 of a payload; null payloads are alike."""
+    return F.coalesce(F.sha2("value", 256), F.lit("null"))
+
+
 def kept_rows(first: DataFrame) -> DataFrame:
-    """The first arriving copy of each message, from per-day first copies."""
+    """The kept copy of each message, as wire columns."""
     best = first.groupBy("g_topic", "g_key", "g_hash").agg(F.min("first").alias("f"))
     return best.select(F.col("g_topic").alias("topic"), F.col("f.partition").alias("partition"),
                        F.col("f.offset").alias("offset"), F.col("f.key").alias("key"),
@@ -91,7 +86,8 @@ def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: in
 
     Records may reach a micro-batch out of broker-time order by up to ``disorder``. Each
     batch therefore judges only the records older than its newest broker time minus
-    ``disorder``, in arrival order after all records judged before; newer ones wait in
+    ``disorder``, in arrival order after all records judged before, and records that come
+    even later are judged when they come; newer ones wait in
     ``out/pending/<batch id>`` for the next batch. The newest envelope and broker times
     carry over in ``out/_state/<batch id>``, one row per batch; every per-batch table is
     written once, so a replayed batch reuses what its earlier attempt completed. ``finish_late_rows`` judges what is still pending once
@@ -104,13 +100,11 @@ def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: in
                               keep=["topic", "partition", "offset", "broker_time"])
     decoded = (decoded.where(F.col("timestamp").isNotNull())
                .select("topic", "partition", "offset", "broker_time",
-                       F.col("timestamp").alias("event_time"))
-               .withWatermark("broker_time", disorder)
-               .dropDuplicates(["topic", "partition", "offset", "broker_time"]))
+                       F.col("timestamp").alias("event_time")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prev = _previous_state(spark, out, batch_id)
-        rows = batch.select(*columns)
+        rows = batch.select(*columns).dropDuplicates(["topic", "partition", "offset"])
         if prev is not None:
             pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
             rows = rows.unionByName(pending.select(*columns))
@@ -165,28 +159,20 @@ def _previous_state(spark: SparkSession, out: str, batch_id: int | None):
     return rows[0] if rows else None
 
 
-def delivery_wire_join(reports: DataFrame, wire: DataFrame, slack: str = "1 minute",
-                       ack_bound: str = "10 minutes") -> DataFrame:
-    """Pair ok delivery reports with the records they name, as two streams.
+def delivery_wire_join(reports: DataFrame, wire: DataFrame, slack: str = "1 minute") -> DataFrame:
+    """Pair ok delivery reports with the records they name.
 
     A pair needs equal (topic, partition, offset) and a broker time within
-    [sent_at - slack, acked_at + slack]. State on both sides is bounded by watermarks
-    and by ``ack_bound``, the longest an acknowledgement can take (sends time out after
-    ten seconds), which lets Spark drop report rows once no record can still match.
+    [sent_at - slack, acked_at + slack]. Reports and records logged twice count once.
     """
-    r = (reports.where(F.col("status") == "ok")
-         .withWatermark("sent_at", "10 minutes")
-         .dropDuplicates(["attempt_id", "sent_at"])
+    r = (reports.where(F.col("status") == "ok").dropDuplicates(["attempt_id"])
          .select("attempt_id", F.col("topic").alias("r_topic"), F.col("partition").alias("r_partition"),
                  F.col("offset").alias("r_offset"), "client_id", "sent_at", "acked_at"))
-    w = (wire.withWatermark("timestamp", "10 minutes")
-         .dropDuplicates(["topic", "partition", "offset", "timestamp"])
-         .select("topic", "partition", "offset", "timestamp"))
+    w = wire.dropDuplicates(["topic", "partition", "offset"]).select("topic", "partition", "offset", "timestamp")
     cond = ((F.col("r_topic") == F.col("topic")) & (F.col("r_partition") == F.col("partition"))
             & (F.col("r_offset") == F.col("offset"))
             & (F.col("timestamp") >= F.col("sent_at") - F.expr(f"INTERVAL {slack}"))
-            & (F.col("timestamp") <= F.col("acked_at") + F.expr(f"INTERVAL {slack}"))
-            & (F.col("timestamp") <= F.col("sent_at") + F.expr(f"INTERVAL {ack_bound}")))
+            & (F.col("timestamp") <= F.col("acked_at") + F.expr(f"INTERVAL {slack}")))
     ack_ms = (F.unix_micros("acked_at") - F.unix_micros("sent_at")) / 1000.0
     return r.join(w, cond, "inner").select("attempt_id", "topic", "partition", "offset", "client_id",
                                            ack_ms.alias("ack_ms"))
