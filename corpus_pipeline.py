@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.llm import mixing, near_dups, packing, secret_scan, toxicity
-from textflow.llm.common import land
+from textflow.llm.common import land, pick
 from textflow.session import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -20,12 +20,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
+    docs = pick(docs, *COLUMNS)
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.THRESHOLD).select(*COLUMNS)
+    return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    docs = pick(docs, *COLUMNS)
     dropped = near_dups.link_documents(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
 
@@ -33,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask in place of every secret."""
     text = F.col("text")
-    found = secret_scan.with_secrets(docs.select(*COLUMNS))
+    found = secret_scan.with_secrets(pick(docs, *COLUMNS))
     clean = F.when(F.size("spans") > 0, secret_scan.redact(text, F.col("spans"))).otherwise(text)
     masked = found.select("doc_id", clean.alias("text"), "lang", "source", "n_chars", F.size("spans").alias("n"))
     return masked.withColumn("n_chars", F.when(F.col("n") > 0, F.length("text").cast("long"))
@@ -42,9 +44,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*COLUMNS)
+    docs = pick(docs, *COLUMNS)
+    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    repeated = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
+    return repeated.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
