@@ -22,7 +22,7 @@ from textflow.llm.common import land, pick, whole_text, words_of
 
 SAMPLES = 32
 #: Samples worked out in one row; more would make code too long to compile well.
-TOGETHER = 8
+TOGETHER = 4
 #: Documents put in order together when each is paired with the next.
 ORDERED = 10_000
 MOST_RANGES = 10_000
@@ -133,19 +133,21 @@ def fingerprint_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     In the edited form the last third of the characters is replaced by as many from the
     start of the next document, by descending id. Columns: ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``. Null texts are
-    empty; texts without words are alike. Repeated rows give one row; an empty table gives
+    empty; texts without words are alike. Repeated rows stay repeated; an empty table gives
     an empty one; further columns are left out.
     """
     pairs = with_next(docs)
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third))
-    both = pairs.select("doc_id", "next_id", "text", edited.alias("edited")).select(
-        "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.posexplode(F.array("text", "edited")).alias("form", "body"))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
-    printed = fingerprints(both, [*keys, "form"], "body", samples)
-    own = lambda form: F.max(F.when(F.col("form") == form, F.col("samples")))
-    table = land(printed.groupBy(*keys).agg(own(0).alias("own"), own(1).alias("changed")), "fingerprints")
+    # Rows are grouped by one number, as wide keys would be copied for every word.
+    forms = pairs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "next_id", "text", edited.alias("edited"))
+    printed = fingerprints(forms.select("row", F.posexplode(F.array("text", "edited")).alias("form", "body")).select(
+        (F.col("row").bitwiseAND(F.lit(-2)) + F.col("form")).alias("row"), "body"), ["row"], "body", samples)
+    own = lambda form: F.max(F.when(F.col("row").bitwiseAND(F.lit(1)) == form, F.col("samples")))
+    prints = printed.groupBy(F.col("row").bitwiseAND(F.lit(-2)).alias("row")).agg(own(0).alias("own"), own(1).alias("changed"))
+    about = forms.select(F.col("row").bitwiseAND(F.lit(-2)).alias("row"), "doc_id", "next_id",
+                         F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    table = land(about.join(prints, "row"), "fingerprints")
     following = table.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own").alias("next"))
     return table.join(following, "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", F.array_join("own", "").alias("fingerprint"),
