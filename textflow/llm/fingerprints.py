@@ -24,7 +24,7 @@ SAMPLES = 32
 #: Samples worked out in one row; more would make code too long to compile well.
 TOGETHER = 4
 #: Documents put in order together when each is paired with the next.
-ORDERED = 10_000
+ORDERED = 500
 MOST_RANGES = 10_000
 _LEVELS = 1024
 
@@ -116,15 +116,13 @@ def with_next(docs: DataFrame, ordered: int = ORDERED) -> DataFrame:
     # The range above ends where this one starts; below the lowest range comes the highest.
     above = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
     follows = firsts.select(above.alias("range"), F.col("first_id").alias("next_id"))
-    first_texts = texts.join(F.broadcast(follows), F.col("doc_id") == F.col("next_id")).groupBy("range", "next_id").agg(
-        F.min("text").alias("next_text"))
-    inside = Window.partitionBy("range").orderBy(F.desc("doc_id"), "text")
-    paired = ranged.select("doc_id", "text", "range", F.lead("doc_id").over(inside).alias("lead_id"),
-                           F.lead("text").over(inside).alias("lead_text"))
-    edge = F.when(F.col("lead_id").isNull(), F.col("range"))
-    return paired.withColumn("edge", edge).join(first_texts.withColumnRenamed("range", "edge"), "edge", "left").select(
-        "doc_id", "text", F.coalesce("lead_id", "next_id").alias("next_id"),
-        F.coalesce("lead_text", "next_text").alias("next_text"))
+    # A copy of the document that follows a range closes it, so no join is needed to pair its last.
+    closing = texts.join(F.broadcast(follows), F.col("doc_id") == F.col("next_id")).groupBy("doc_id", "range").agg(
+        F.min("text").alias("text")).select("doc_id", "text", "range", F.lit(1).alias("closes"))
+    inside = Window.partitionBy("range").orderBy("closes", F.desc("doc_id"), "text")
+    paired = ranged.withColumn("closes", F.lit(0)).unionByName(closing).select(
+        "doc_id", "text", "closes", F.lead("doc_id").over(inside).alias("next_id"), F.lead("text").over(inside).alias("next_text"))
+    return paired.where("closes = 0").drop("closes")
 
 
 def fingerprint_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
