@@ -178,16 +178,18 @@ def compact_lake(lake: DataFrame, out_root: str) -> None:
 def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
     """Write the lake to ``out_root`` with every record under its own envelope language.
 
-    Returns the repaired rows (``language``, ``batch``, ``data``, ``moved``); records
-    already in the right folder keep their place and batch. Readers switch to the new
-    root in one step, so no record is seen twice or missed while the repair runs.
+    Returns the repaired lake, read back from its root: ``language``, ``batch``, ``data``
+    and ``moved``. Moved lines keep a ``moved`` mark beside their unchanged ``data``; other
+    lines stay as they were, in the same folder and batch. Readers switch to the new root
+    in one step, so no record is seen twice or missed while the repair runs.
     """
-    flags = misfiled_flags(lake).select(F.col("target_language").alias("language"), "batch", "data", "moved")
-    flags.write.mode("errorifexists").parquet(f"{out_root}/_repair")
-    fixed = lake.sparkSession.read.parquet(f"{out_root}/_repair")
-    from textflow.sources.lake import write_fresh_lake
-    write_fresh_lake(fixed, f"{out_root}/lake")
-    return fixed
+    from textflow.sources.lake import REPAIRED_FILE, write_fresh_lake
+    spark, root = lake.sparkSession, f"{out_root}/lake"
+    marked = misfiled_flags(lake).select(F.col("target_language").alias("language"), "batch", "data",
+                                         F.when(F.col("moved"), True).alias("moved"))
+    write_fresh_lake(marked, root, marks=("moved",))
+    return spark.read.schema(REPAIRED_FILE).json(root).select(
+        "language", "batch", "data", F.coalesce("moved", F.lit(False)).alias("moved"))
 
 
 LAKE_INGEST_THROUGHPUT_SQL = """

@@ -146,15 +146,19 @@ def texts_without_prediction(wire: DataFrame, log: DataFrame) -> DataFrame:
 
 def prediction_coverage_by_topic(wire: DataFrame, log: DataFrame) -> DataFrame:
     """Per topic and UTC day of broker time: keyed records, and how many of them have a
-    key that some successful prediction names (``coverage`` = their share)."""
+    key that some successful prediction names (``coverage`` = their share).
+
+    Records are counted per key before the join, so a key on many records joins once."""
     keyed = (once_per_position(wire.where(F.col("key").isNotNull())
                                .select("topic", "partition", "offset", key_text().alias("k"),
-                                       utc_day("timestamp").alias("day"))))
+                                       utc_day("timestamp").alias("day")))
+             .groupBy("topic", "day", "k").agg(F.count(F.lit(1)).alias("_n")))
     scored = (log.where((F.col("status_code") == 200) & F.col("text_key").isNotNull())
               .select(F.col("text_key").alias("k")).distinct().withColumn("_scored", F.lit(True)))
     flagged = keyed.join(scored, "k", "left")
     return (flagged.groupBy("topic", "day")
-            .agg(F.count(F.lit(1)).alias("n_keyed"), F.count_if(F.col("_scored").isNotNull()).alias("n_scored"))
+            .agg(F.sum("_n").alias("n_keyed"),
+                 F.sum(F.when(F.col("_scored"), F.col("_n")).otherwise(0)).alias("n_scored"))
             .withColumn("coverage", F.col("n_scored") / F.col("n_keyed")))
 
 

@@ -120,6 +120,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def land(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once, into a Parquet table in the shared checkpoint folder.
+
+    Unlike a checkpoint, the table tells Spark its true size, which matters where a join
+    may broadcast it.
+    """
+    path = f"{scratch_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_once(df: DataFrame, folder: str) -> None:
     """Write one micro-batch's output as Parquet under ``folder``, exactly once.
 

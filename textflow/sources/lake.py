@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from textflow.session import land
 
 # Target size of one lake file; larger folders are split into files of about this size.
 TARGET_FILE_BYTES = 128 << 20
@@ -25,6 +27,9 @@ LAKE_FILE = StructType([
     StructField("batch", StringType()),
 ])
 
+# Lines that a repair moved to another folder also carry ``"moved":true``.
+REPAIRED_FILE = StructType([*LAKE_FILE.fields, StructField("moved", BooleanType())])
+
 
 def write_tasks(spark: SparkSession) -> int:
     """Tasks for a write spread over many folders.
@@ -40,34 +45,37 @@ def write_tasks(spark: SparkSession) -> int:
 def write_processed(df: DataFrame, root: str) -> None:
     """Append packed records (``language``, ``batch``, ``data``) to a batch-written lake,
     each folder in files of about 128 MB (see ``write_fresh_lake``)."""
-    _write_lake(df, root, "append", TARGET_FILE_BYTES, {})
+    _write_lake(df.select("data", "language", "batch"), root, "append", TARGET_FILE_BYTES, {})
 
 
-def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def write_fresh_lake(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_BYTES,
+                     marks: tuple[str, ...] = ()) -> None:
     """Write packed records (``language``, ``batch``, ``data``) as a new lake root.
 
+    Columns named in ``marks`` go into each line beside ``data`` where they are not null.
+
     A folder under ``target_bytes`` is written by one task as one file; a larger folder
     is split into ``ceil(bytes / target_bytes)`` files by hashing its lines, so a folder
     holding a large share of the lake is written by many tasks. Rows are copied unchanged.
     """
-    _write_lake(df, root, "errorifexists", target_bytes, FRESH_ROOT_WRITE)
+    _write_lake(df.select("data", *marks, "language", "batch"), root, "errorifexists", target_bytes, FRESH_ROOT_WRITE)
 
 
 def _write_lake(df: DataFrame, root: str, mode: str, target_bytes: int, options: dict) -> None:
-    from textflow.operators.joins import join_small
-    rows = df.select("data", "language", "batch")
-    sizes = (rows.groupBy("language", "batch")
-             .agg(F.sum(F.octet_length("data")).alias("_bytes"))
-             .select(F.coalesce("language", F.lit("\u0000")).alias("_l"), "batch", "_bytes",
-                     F.greatest(F.lit(1), F.ceil(F.col("_bytes") / target_bytes)).alias("_files")))
-    keyed = rows.withColumn("_l", F.coalesce("language", F.lit("\u0000")))
-    spread = F.pmod(F.xxhash64("data"), F.col("_files"))
-    placed = join_small(keyed, sizes.drop("_bytes"), ["_l", "batch"], "inner")
+    """Write the lines of each folder; reads ``df`` twice, for folder sizes and for the data."""
+    line = [c for c in df.columns if c not in ("language", "batch")]
+    sizes = land(df.groupBy("language", "batch").agg(F.sum(F.octet_length("data")).alias("_bytes")), "folder-sizes")
+    # Only folders over the target size are split, so only those are joined to the data.
+    large = (sizes.where(F.col("_bytes") > target_bytes)
+             .select(F.col("language").alias("_l"), F.col("batch").alias("_b"),
+                     F.ceil(F.col("_bytes") / target_bytes).alias("_files")))
+    placed = df.join(large, df["language"].eqNullSafe(large["_l"]) & df["batch"].eqNullSafe(large["_b"]), "left")
+    part = F.pmod(F.xxhash64("data"), F.coalesce("_files", F.lit(1)))
     # About one target size of data per task, and never fewer tasks than the session runs.
     total = sizes.agg(F.sum("_bytes")).first()[0] or 0
     tasks = max(write_tasks(df.sparkSession), -(-int(total) // target_bytes))
-    (placed.repartition(tasks, "language", "batch", spread.alias("_part"))
-     .select("data", "language", "batch")
+    (placed.repartition(tasks, "language", "batch", part)
+     .select(*line, "language", "batch")
      .write.mode(mode).options(**options)
      .partitionBy("language", "batch").json(root))
 

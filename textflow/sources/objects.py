@@ -1,10 +1,10 @@
 """Text object zones: one object per key, stored as a file at ``<zone>/<key>``.
 
-A Python data source, ``textflow_objects``, reads and writes zones on the executors
-through ``pyarrow.fs`` (local disk, HDFS or an object store). Unlike Spark's
-``binaryFile`` source it lists every object, including empty ones and names starting
-with ``_`` or ``.``. Listing is split by the zone's top-level folders, so each task
-lists and reads one subtree; content is read only when asked for.
+Objects are listed, read and written on the executors through ``pyarrow.fs`` (local disk,
+HDFS or an object store). Unlike Spark's ``binaryFile`` source a listing holds every object,
+including empty ones and names starting with ``_`` or ``.``. Listing starts at one folder;
+the folders found there are spread over all tasks and listed in turn, so neither the driver
+nor one task goes through the keys of all folders. Content is read only when asked for.
 
 Writes go to a temporary name next to the target and are then moved into place, so a
 reader never sees half an object and a second write of a key replaces it.
@@ -14,17 +14,25 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage,
-)
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+from textflow.session import land
+from textflow.sources.lake import write_tasks
 
 FORMAT = "textflow_objects"
 LISTING = "key string, content binary, size bigint, modified timestamp"
 _TMP = ".textflow-tmp-"
+_LISTED = "key string, size bigint, modified timestamp, is_folder boolean"
+# Folder levels listed one by one and spread over all tasks; deeper ones are listed in full.
+_LEVELS = 3
+_LISTED_ROWS = 10_000
+# Object bytes per reading task, and the most that a task holds before handing them on
+# (one larger object is held whole).
+_TASK_BYTES = 128 << 20
+_FETCH_BYTES = 32 << 20
 
 
 def _fs(root: str):
@@ -39,88 +47,84 @@ def _fs(root: str):
     return fs, base.rstrip("/")
 
 
-class _Part(InputPartition):
-    def __init__(self, top: str | None, files: list[str] | None):
-        super().__init__((top, files))
-        self.top, self.files = top, files
-
-
-class _ZoneReader(DataSourceReader):
-    """Lists a zone: one partition per subtree; content is fetched separately."""
-
-    # Folders are expanded level by level until there are this many subtrees to list in
-    # parallel (or no folder is left to expand within ``_MAX_DEPTH`` levels).
-    _TARGET_PARTS = 64
-    _MAX_DEPTH = 3
+def _may_hold(folder: str, prefix: str) -> bool:
+    """Whether a folder can hold keys that start with ``prefix``."""
+    return f"{folder}/".startswith(prefix) or prefix.startswith(f"{folder}/")
 
-    def __init__(self, options):
-        self.root = options["path"]
-        self.prefix = options.get("prefix", "")
 
-    def _may_hold_prefix(self, rel: str) -> bool:
-        """Whether folder ``rel`` can hold keys that start with the prefix."""
-        folder = rel + "/"
-        return folder.startswith(self.prefix) or self.prefix.startswith(folder)
+def _expand(root: str, prefix: str, recursive: bool):
+    """Per Arrow batch, list the folders among the rows; objects pass through."""
 
-    def partitions(self):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
         import pyarrow.fs as pafs
-        fs, base = _fs(self.root)
-        parts, loose, frontier = [], [], [""]
-        for depth in range(self._MAX_DEPTH + 1):
-            folders = []
-            for rel in frontier:
-                where = f"{base}/{rel}".rstrip("/")
-                for info in fs.get_file_info(pafs.FileSelector(where, recursive=False, allow_not_found=True)):
-                    child = info.path[len(base) + 1:]
-                    if posixpath.basename(child).startswith(_TMP):
+        fs, base = _fs(root)
+        for batch in batches:
+            folders = batch.filter(batch["is_folder"])["key"].to_pylist()
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for folder in folders:
+                where = pafs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive, allow_not_found=True)
+                rows = []
+                for info in fs.get_file_info(where):
+                    key = info.path[len(base) + 1:]
+                    is_folder = info.type == pafs.FileType.Directory
+                    if posixpath.basename(key).startswith(_TMP) or (is_folder and recursive):
                         continue
-                    if info.type == pafs.FileType.Directory:
-                        if self._may_hold_prefix(child):
-                            folders.append(child)
-                    elif child.startswith(self.prefix):
-                        loose.append(child)
-            last = depth == self._MAX_DEPTH or len(folders) + len(parts) >= self._TARGET_PARTS
-            if last or not folders:
-                parts += [_Part(f, None) for f in folders]
-                break
-            frontier = folders
-        if loose:
-            parts.append(_Part(None, loose))
-        return parts or [_Part(None, [])]
-
-    def read(self, partition: _Part) -> Iterator[tuple]:
-        import datetime as dt
+                    if key.startswith(prefix) or (is_folder and _may_hold(key, prefix)):
+                        rows.append({"key": key, "size": None if is_folder else info.size,
+                                     "modified": info.mtime, "is_folder": is_folder})
+                for at in range(0, len(rows), _LISTED_ROWS):
+                    yield pa.RecordBatch.from_pylist(rows[at:at + _LISTED_ROWS], schema=batch.schema)
+    return run
+
+
+def _look_up(root: str):
+    """Per Arrow batch of keys, size and time of each object; null where there is none."""
 
+    def run(batches):
+        import pyarrow as pa
         import pyarrow.fs as pafs
-        fs, base = _fs(self.root)
-        if partition.top is None:
-            infos = fs.get_file_info([f"{base}/{n}" for n in partition.files])
-        else:
-            infos = fs.get_file_info(pafs.FileSelector(f"{base}/{partition.top}", recursive=True))
-        for info in infos:
-            if info.type != pafs.FileType.File:
-                continue
-            key = info.path[len(base) + 1:]
-            if not key.startswith(self.prefix) or posixpath.basename(key).startswith(_TMP):
-                continue
-            mtime = info.mtime
-            if mtime is not None and mtime.tzinfo is not None:
-                mtime = mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
-            yield key, None, info.size, mtime
+        fs, base = _fs(root)
+        for batch in batches:
+            keys = batch["key"].to_pylist()
+            infos = fs.get_file_info([f"{base}/{key}" for key in keys])
+            found = [info if info.type == pafs.FileType.File else None for info in infos]
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"], pa.array([i and i.size for i in found], pa.int64()),
+                 pa.array([i and i.mtime for i in found], pa.timestamp("us", "UTC"))], ["key", "size", "modified"])
+    return run
 
 
 def _fetch(root: str):
-    """Per Arrow batch of listed keys, read each object's bytes from the zone."""
+    """Per Arrow batch, read the bytes of each object named in ``source``.
+
+    Objects are handed on whenever ``_FETCH_BYTES`` of them are held, so memory does not
+    grow with the number of large objects in a batch.
+    """
 
     def run(batches):
+        import pyarrow as pa
         fs, base = _fs(root)
-        for pdf in batches:
-            contents = []
-            for key in pdf["key"]:
-                with fs.open_input_stream(f"{base}/{key}") as f:
-                    contents.append(f.read())
-            pdf["content"] = contents
-            yield pdf
+
+        def filled(part, contents):
+            return pa.RecordBatch.from_arrays([part["key"], pa.array(contents, pa.binary()), part["size"],
+                                               part["modified"]], ["key", "content", "size", "modified"])
+
+        for batch in batches:
+            start, contents, held = 0, [], 0
+            for source, size in zip(batch["source"].to_pylist(), batch["size"].to_pylist()):
+                content = None
+                if size is not None:
+                    with fs.open_input_stream(f"{base}/{source}") as f:
+                        content = f.read()
+                contents.append(content)
+                held += size or 0
+                if held >= _FETCH_BYTES:
+                    yield filled(batch.slice(start, len(contents)), contents)
+                    start, contents, held = start + len(contents), [], 0
+            if contents:
+                yield filled(batch.slice(start), contents)
     return run
 
 
@@ -150,7 +154,7 @@ class _ZoneWriter(DataSourceWriter):
 
 
 class ObjectZone(DataSource):
-    """``spark.read.format("textflow_objects").load(zone)``; write with ``mode("append")``."""
+    """Sink for objects: ``df.write.format("textflow_objects").mode("append").save(zone)``."""
 
     @classmethod
     def name(cls) -> str:
@@ -159,9 +163,6 @@ class ObjectZone(DataSource):
     def schema(self) -> str:
         return LISTING
 
-    def reader(self, schema):
-        return _ZoneReader(self.options)
-
     def writer(self, schema, overwrite: bool):
         return _ZoneWriter(self.options)
 
@@ -186,43 +187,54 @@ def write_objects(df: DataFrame, zone: str) -> DataFrame:
     Keys that escape the zone, and keys given more than once in one write (all their
     rows), are rejected with a ``reason`` instead of being written.
     """
-    from textflow.operators.joins import join_small
-    register(df.sparkSession)
-    checked = df.select("key", "content", key_problem(F.col("key")).alias("reason"))
-    # Keys given twice are found from the keys alone; the rows carrying content are then
-    # joined against that (normally tiny) set without being shuffled.
-    doubled = (checked.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1).select("key", F.lit("duplicate_key").alias("_dup")))
-    checked = (join_small(checked, doubled, ["key"], "left")
-               .withColumn("reason", F.coalesce("reason", "_dup")))
-    good = checked.where(F.col("reason").isNull()).select("key", "content")
-    good.write.format(FORMAT).mode("append").save(zone)
+    return _write_checked(df.select("key", "content", key_problem(F.col("key")).alias("reason")), zone)
+
+
+def _write_checked(rows: DataFrame, zone: str) -> DataFrame:
+    """Store the rows without a ``reason`` whose key is given once; returns the others."""
+    # Keys given twice are found from the keys alone. They are written down first, so that
+    # Spark knows the size of that (normally tiny) table when it plans the join.
+    doubled = land(rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                   .select("key", F.lit("duplicate_key").alias("_dup")), "doubled-keys")
+    checked = rows.join(doubled, "key", "left").withColumn("reason", F.coalesce("reason", "_dup"))
+    _store(checked.where(F.col("reason").isNull()), zone)
     return checked.where(F.col("reason").isNotNull()).select("key", "reason")
 
 
+def _store(objects: DataFrame, zone: str) -> None:
+    register(objects.sparkSession)
+    objects.select("key", "content").write.format(FORMAT).mode("append").save(zone)
+
+
 def list_objects(spark: SparkSession, zone: str, prefix: str = "", content: bool = False,
                  every_name: bool = True) -> DataFrame:
     """Every object of ``zone`` whose key starts with ``prefix``: key, size, modified
     (and content when asked). Lists all pages; a missing zone lists nothing.
 
-    Listing runs one task per subtree; content is then read by tasks that each take an
-    even share of the listed keys, however the keys are spread over folders. With
-    ``every_name=False`` Spark's built-in ``binaryFile`` source does the work on the JVM,
-    which is faster for ordinary corpora but skips empty objects and names starting
-    with ``_`` or ``.``.
+    The zone is listed when this is called, into a table in the shared checkpoint folder.
+    Content is then read by tasks that each take an even share of the listed keys, however
+    the keys are spread over folders. With ``every_name=False`` Spark's built-in
+    ``binaryFile`` source does the work on the JVM, which is faster for ordinary corpora
+    but skips empty objects and names starting with ``_`` or ``.``.
     """
     if not every_name:
         return _list_binary_files(spark, zone, prefix, content)
-    from textflow.sources.lake import write_tasks
-    register(spark)
-    listing = spark.read.format(FORMAT).option("prefix", prefix).load(zone).drop("content")
-    if not content:
-        return listing
-    # Object bytes are read by tasks of about 128 MB each, from the sizes the listing has.
-    total = listing.agg(F.sum("size")).first()[0] or 0
-    spread = listing.repartition(max(write_tasks(spark), -(-int(total) // (128 << 20))), "key")
-    return spread.mapInPandas(_fetch(zone), LISTING.replace("content binary, ", "") + ", content binary") \
-        .select("key", "content", "size", "modified")
+    found = spark.range(1).select(
+        F.lit("").alias("key"), F.lit(None).cast("bigint").alias("size"),
+        F.lit(None).cast("timestamp").alias("modified"), F.lit(True).alias("is_folder"))
+    for level in range(_LEVELS):
+        found = (found.mapInArrow(_expand(zone, prefix, level == _LEVELS - 1), _LISTED)
+                 .repartition(write_tasks(spark), "key"))
+    listing = land(found.drop("is_folder"), "listing")
+    return _with_content(listing.withColumn("source", F.col("key")), zone) if content else listing
+
+
+def _with_content(listed: DataFrame, zone: str) -> DataFrame:
+    """Listed objects (``key, source, size, modified``) with the bytes stored at ``source``."""
+    total = listed.agg(F.sum("size")).first()[0] or 0
+    tasks = max(write_tasks(listed.sparkSession), -(-int(total) // _TASK_BYTES))
+    return (listed.select("key", "source", "size", "modified").repartition(tasks, "source")
+            .mapInArrow(_fetch(zone), LISTING))
 
 
 def _list_binary_files(spark: SparkSession, zone: str, prefix: str, content: bool) -> DataFrame:
@@ -239,44 +251,41 @@ def _list_binary_files(spark: SparkSession, zone: str, prefix: str, content: boo
 def read_objects(spark: SparkSession, zone: str, keys: DataFrame | None = None,
                  as_text: bool = False) -> DataFrame:
     """Objects with their content; with ``keys`` (a ``key`` column), those keys only, and
-    ``found`` false for keys with no object."""
-    objs = list_objects(spark, zone, content=True)
+    ``found`` false for keys with no object. Only the requested objects are looked up and read."""
+    if keys is None:
+        objs = list_objects(spark, zone, content=True)
+    else:
+        wanted = keys.select("key").repartition(write_tasks(spark), "key").distinct()
+        storable = key_problem(F.col("key")).isNull()
+        present = wanted.where(storable).mapInArrow(_look_up(zone), "key string, size bigint, modified timestamp")
+        known = land(present.unionByName(wanted.where(~storable), allowMissingColumns=True), "requested")
+        objs = _with_content(known.withColumn("source", F.col("key")), zone)
     if as_text:
         objs = objs.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
-    if keys is None:
-        return objs
-    return (keys.select("key").distinct().join(objs, "key", "left")
-            .withColumn("found", F.col("size").isNotNull()))
+    return objs if keys is None else objs.withColumn("found", F.col("size").isNotNull())
 
 
 def write_text_objects(df: DataFrame, zones: dict[str, str], processed: bool = False) -> DataFrame:
     """Store each row's ``text`` as UTF-8 under its ``key`` in the raw zone, or the
     processed zone when ``processed``; returns rejected rows with a reason."""
     zone = zones["processed" if processed else "raw"]
-    rows = df.select("key", F.col("text").alias("_text"))
-    null_text = rows.where(F.col("_text").isNull()).select("key", F.lit("missing_text").alias("reason"))
-    rejected = write_objects(rows.where(F.col("_text").isNotNull())
-                             .select("key", F.encode("_text", "UTF-8").alias("content")), zone)
-    return rejected.unionByName(null_text)
+    no_text = F.when(F.col("text").isNull(), "missing_text")
+    return _write_checked(df.select("key", F.encode("text", "UTF-8").alias("content"),
+                                    F.coalesce(no_text, key_problem(F.col("key"))).alias("reason")), zone)
 
 
 def ingest_files(spark: SparkSession, src: str, zone: str, key: F.Column | None = None) -> DataFrame:
     """Load every file under ``src`` into ``zone`` unchanged, keyed by its base name or
     by ``key``, an expression over ``source`` (the file's path under ``src``).
 
-    Files whose keys collide are all left out; returns them with their source paths.
+    Files whose keys collide, or cannot be stored, are all left out; returns them with
+    their source paths. Keys are checked on the listing, so only files to load are read.
     """
-    def named(with_content: bool) -> DataFrame:
-        files = list_objects(spark, src, content=with_content).withColumnRenamed("key", "source")
-        name = F.element_at(F.split("source", "/"), -1) if key is None else key
-        return files.withColumn("name", name)
-
-    from textflow.operators.joins import join_small
-    # Collisions are found from the listing alone; file bytes are read once, to load,
-    # and the files are filtered against the (normally tiny) set of clashing names.
-    counts = named(False).groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
-    clashing = counts.where(F.col("_n") > 1).select("name")
-    loaded = join_small(named(True), clashing, ["name"], "left_anti").select(F.col("name").alias("key"), "content")
-    write_objects(loaded, zone)
-    return (join_small(named(False), clashing, ["name"], "left_semi")
-            .select("name", "source", F.lit("duplicate_name").alias("reason")))
+    name = F.element_at(F.split("source", "/"), -1) if key is None else key
+    files = list_objects(spark, src).withColumnRenamed("key", "source").withColumn("key", name)
+    clashing = land(files.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                    .select("key", F.lit("duplicate_name").alias("_clash")), "clashing-names")
+    checked = (files.join(clashing, "key", "left")
+               .withColumn("reason", F.coalesce("_clash", key_problem(F.col("key")))))
+    _store(_with_content(checked.where(F.col("reason").isNull()), src), zone)
+    return checked.where(F.col("reason").isNotNull()).select(F.col("key").alias("name"), "source", "reason")

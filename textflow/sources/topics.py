@@ -62,7 +62,10 @@ def read_topics(spark: SparkSession, transport: Transport, topics: Sequence[str]
     if transport.kind == "files":
         reader = spark.readStream.schema(_LANDED)
         if max_per_trigger:
-            files = max(1, max_per_trigger // transport.records_per_file)
+            files = max_per_trigger // transport.records_per_file
+            if files < 1:
+                raise ValueError(f"a cap of {max_per_trigger} records is below the {transport.records_per_file} "
+                                 "records of one landed file; land smaller files")
             reader = reader.option("maxFilesPerTrigger", files)
         stream = reader.parquet(transport.path)
         return stream.where(F.col("topic").isin(list(topics))).select(*[f.name for f in WIRE.fields])
