@@ -6,6 +6,8 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 
+import pytest
+
 from textflow.llm import fingerprints, mixing, near_dups, packing
 from textflow.llm.common import pick
 
@@ -96,6 +98,14 @@ def test_mix_meets_targets(make_docs):
         assert abs(target[s] - want) < 1e-6 and abs(taken[s] - want) <= max(3, 0.02 * want)
 
 
+@pytest.mark.parametrize("share", [0.5, 1.5])
+def test_mix_with_one_very_long_document(make_docs, share):
+    rows = mixing.mix_sources(make_docs(*["w " * 50] * 200, "w " * 4000), share=share).collect()
+    lack = rows[0].target - sum(r.taken for r in rows)
+    assert len(rows) == 201 and abs(rows[0].target - share * 14_000) < 1e-6
+    assert -1e-6 <= lack < 50
+
+
 def test_packing_round_trip(spark, make_docs, tokenizer_dir):
     from tokenizers import Tokenizer
     texts = _texts() + ["long text " * 3000, "a  b \n c\t\td", "<|endoftext|> as text"]

@@ -10,11 +10,15 @@ Rates become whole copies: every document gets the whole part, and the rest goes
 documents in a fixed random order until their sizes add up to what the target still
 needs. The order is cut into size classes and hash buckets, whose totals give every
 bucket its starting sum, so that a source with a third of all rows is summed in thousands
-of small groups.
+of small groups. What the classes leave open by rounding, as when one document is longer
+than the share of its class, is shared again among the documents not yet taken, until none
+of them fits.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +31,10 @@ MIX_SHARE = 1.5
 MOST_COPIES = 2.0
 #: Hash buckets each size class of a source is summed in.
 BUCKETS = 1024
-#: Documents per size class that may close the last gap to the target.
+#: Documents per size class that may close the gap left by one round of taking.
 SPARE = 3
+#: Where a document stands: its number ``at`` counts within these.
+PLACE = ("source", "class", "bucket")
 
 
 def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE,
@@ -64,64 +70,92 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
                 most: float = MOST_COPIES) -> DataFrame:
     """Copies of each document: ``doc_id, size, source_size, target, taken, copies``.
 
-    ``size`` counts words, ``taken`` the words of all copies. One row per input row; null
-    sources form one source, after all others. Null and blank texts have size 0 and take
-    nothing. Repeated rows are documents of their own. Reruns agree. An empty table gives
-    an empty one; further columns are left out.
+    ``size`` counts words, ``taken`` the words of all copies. The copies of a document are
+    the rate of its source, rounded down or up; no document rounded down would fit into what
+    its source still lacks. One row per input row; null sources form one source, after all
+    others. Null and blank texts have size 0 and take nothing. Repeated rows are documents of
+    their own. Reruns agree. An empty table gives an empty one; further columns are left out.
     """
-    mixed = land(pick(docs, "doc_id", "source", "text").select(
-        "doc_id", "source", word_count(whole_text("text")).alias("size"))
-        .withColumn("class", F.coalesce(F.floor(F.log2("size")), F.lit(-1)).cast("int"))
-        .withColumn("order", F.xxhash64("doc_id", F.lit("mix")))
-        .withColumn("bucket", F.pmod(F.shiftrightunsigned("order", 40), F.lit(BUCKETS)).cast("int")), "mix-sizes")
-    place = ["source", "class", "bucket"]
-    buckets = land(mixed.groupBy(*place).agg(F.sum("size").alias("bucket_size")), "mix-buckets")
-    sources = source_targets(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")),
-                             weights, share, most)
+    order = F.xxhash64("doc_id", F.lit("mix"))
+    sized = pick(docs, "doc_id", "source", "text").select(
+        "doc_id", "source", word_count(whole_text("text")).alias("size"), order.alias("order")).withColumns({
+            "class": F.coalesce(F.floor(F.log2("size")), F.lit(-1)).cast("int"),
+            "bucket": F.pmod(F.shiftrightunsigned("order", 40), F.lit(BUCKETS)).cast("int")})
+    at = F.row_number().over(Window.partitionBy(*PLACE).orderBy("order", "doc_id"))
+    mixed = land(sized.withColumn("at", at).drop("order"), "mix-sizes")
+    sources = source_targets(mixed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.when(F.col("target") > 0, F.exp(balancing_multiplier(F.col("source_size"), F.col("target"))))
     rates = sources.withColumn("rate", F.coalesce(rate, F.lit(0.0)))
-    rates = rates.withColumn("whole", F.floor(F.col("rate") + 1e-9)).withColumn(
-        "part", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
-
+    rates = land(rates.withColumn("whole", F.floor(F.col("rate") + 1e-9)), "mix-rates")
+
+    # Rounded, so that a document that fits exactly isn't left out by an error in the last digits.
+    lacks = rates.select("source", F.round(F.col("target") - F.col("whole") * F.col("source_size"), 6).alias("lack"))
+    left, extra = mixed.where("size > 0").select(*PLACE, "at", "size"), []
+    while True:
+        fitting = left.alias("d").join(F.broadcast(lacks).alias("l"), (  # one row per source
+            F.col("d.source").eqNullSafe(F.col("l.source")) & (F.col("size") <= F.col("lack")))).select("d.*")
+        totals = land(fitting.groupBy("source").agg(F.sum("size").alias("fit_size")).alias("t").join(
+            F.broadcast(lacks).alias("l"), F.col("t.source").eqNullSafe(F.col("l.source"))).select("t.*", "lack"), "mix-totals")
+        if totals.isEmpty():
+            break
+        tried, lacks = _take(fitting, totals)
+        extra.append(tried.where("taken").select(*PLACE, "at"))
+        left = tried.where("not taken").drop("taken")
+
+    docs_with_rates = mixed.alias("d").join(F.broadcast(rates).alias("r"), F.col("d.source").eqNullSafe(
+        F.col("r.source"))).select("d.*", "source_size", "target", "whole")
+    copies = F.col("whole")
+    if extra:
+        more = reduce(DataFrame.unionByName, extra).withColumn("more", F.lit(1))
+        docs_with_rates = docs_with_rates.alias("d").join(more.alias("m"), _same("d", "m", *PLACE, "at"), "left").select(
+            "d.*", "more")
+        copies += F.coalesce("more", F.lit(0))
+    return docs_with_rates.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).cast("long").alias("taken"),
+                                  copies.cast("int").alias("copies"))
+
+
+def _same(a: str, b: str, *names: str) -> list[Column]:
+    return [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in names]
+
+
+def _take(fitting: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One round: the documents with a mark ``taken``, and what each source lacks after it.
+
+    ``totals`` has the size of all fitting documents of a source and what it lacks. Each
+    class takes its share of that in order. Then single documents, large to small, are taken
+    while they fit; the first that is left over always does if no class could take any.
+    """
+    buckets = fitting.groupBy(*PLACE).agg(F.sum("size").alias("bucket_size"))
     by_class = Window.partitionBy("source", "class")
     starts = buckets.withColumns({
         "sum_before": F.coalesce(F.sum("bucket_size").over(
             by_class.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         "class_size": F.sum("bucket_size").over(by_class)})
-    starts = starts.alias("b").join(rates.alias("r"), F.col("b.source").eqNullSafe(F.col("r.source"))).select(
-        "b.*", "source_size", "target", "whole", "part")
-    in_order = Window.partitionBy(*place).orderBy("order", "doc_id")
-    running = mixed.withColumn("sum", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    budget = F.least(F.lit(1.0), F.col("lack") / F.col("fit_size")) * F.col("class_size")
+    starts = starts.alias("b").join(F.broadcast(totals).alias("t"), _same("b", "t", "source")).select(
+        "b.*", "lack", budget.alias("budget"))
+    in_order = Window.partitionBy(*PLACE).orderBy("at")
+    running = fitting.withColumn("sum", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     running = running.withColumn("sum_back", F.coalesce(F.lag("sum", SPARE).over(in_order), F.lit(0)))
-    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in place]
-    budget = F.col("part") * F.col("class_size")
-    chosen = running.alias("d").join(starts.alias("s"), same).select(
-        "d.*", "source_size", "target", "whole", "part",
-        ((F.col("size") > 0) & (F.col("sum_before") + F.col("sum") <= budget)).alias("extra"),
-        (F.col("sum_before") + F.col("sum_back") <= budget).alias("near"))
-    chosen = land(chosen.drop("sum_back", "order"), "mix-chosen")
-    return _close_gaps(chosen)
-
-
-def _close_gaps(chosen: DataFrame) -> DataFrame:
-    """Gives single further copies, large to small, while they fit what a source still lacks."""
-    spare = F.when(~F.col("extra") & F.col("near") & (F.col("size") > 0) & (F.col("part") > 0),
-                   F.struct("size", "class", "bucket", "sum"))  # SPARE per size class at most
-    lack = F.first("part") * F.first("source_size") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))
+    chosen = land(running.alias("d").join(starts.alias("s"), _same("d", "s", *PLACE)).select(
+        *(f"d.{c}" for c in (*PLACE, "at", "size")), "lack",
+        (F.col("sum_before") + F.col("sum") <= F.col("budget")).alias("extra"),
+        (F.col("sum_before") + F.col("sum_back") <= F.col("budget")).alias("near")), "mix-chosen")
+
+    spare = F.when(~F.col("extra") & F.col("near"), F.struct("size", "class", "bucket", "at"))  # about SPARE per class
+    lack = F.first("lack") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))
     gaps = chosen.groupBy("source").agg(F.sort_array(F.collect_list(spare), asc=False).alias("spare"),
                                         lack.alias("lack"))
-    kind = "array<struct<size:bigint,class:int,bucket:int,sum:bigint>>"
+    kind = "array<struct<size:bigint,class:int,bucket:int,at:int>>"
 
     def fit(state: Column, s: Column) -> Column:
         fits = s["size"] <= state["lack"]
         return F.struct(F.when(fits, state["lack"] - s["size"]).otherwise(state["lack"]).alias("lack"),
-                        F.when(fits, F.concat(state["taken"], F.array(s))).otherwise(state["taken"]).alias("taken"))
-
-    start = F.struct(F.col("lack").alias("lack"), F.array().cast(kind).alias("taken"))
-    late = gaps.select("source", F.explode(F.aggregate("spare", start, fit, lambda s: s["taken"])).alias("t"))
-    late = late.select("source", "t.class", "t.bucket", "t.sum", F.lit(1).alias("late"))
-    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("source", "class", "bucket", "sum")]
-    copies = F.col("whole") + F.col("extra").cast("int") + F.when(F.col("size") > 0, F.coalesce("late", F.lit(0))).otherwise(0)
-    return chosen.alias("c").join(late.alias("l"), same, "left").select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).cast("long").alias("taken"),
-        copies.cast("int").alias("copies"))
+                        F.when(fits, F.concat(state["late"], F.array(s))).otherwise(state["late"]).alias("late"))
+
+    start = F.struct(F.col("lack").alias("lack"), F.array().cast(kind).alias("late"))
+    closed = land(gaps.select("source", F.aggregate("spare", start, fit).alias("end")).select("source", "end.*"), "mix-gaps")
+    late = closed.select("source", F.explode("late").alias("t")).select("source", "t.class", "t.bucket", "t.at", F.lit(True).alias("late"))
+    tried = chosen.alias("c").join(F.broadcast(late).alias("l"), _same("c", "l", *PLACE, "at"), "left").select(
+        *(f"c.{c}" for c in (*PLACE, "at", "size")), (F.col("extra") | F.coalesce("late", F.lit(False))).alias("taken"))
+    return tried, closed.select("source", "lack")
