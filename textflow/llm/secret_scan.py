@@ -1,7 +1,8 @@
 """Secrets in texts: credential patterns, and high-entropy strings found by a sliding window.
 
 Base patterns find assigned credentials, access key ids and long hexadecimal strings. The
-entropy scan then looks at every long run of one character class (hexadecimal, base64)
+entropy scan then looks at every long run of one character class (hexadecimal, letters of
+one case with digits, base64)
 that no base span covers. It slides a window over the run and keeps the counts of the
 characters inside: one step adds the entering character and removes the leaving one, and
 changes the entropy by the terms of these two counts only. A run whose best window passes
@@ -21,13 +22,19 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}+"
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Alphabet, least run length and least bits per character of each class scanned.
-CLASSES = {"hex": ("0123456789ABCDEF", 20, 3.0),
-           "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 20, 4.0)}
+#: Alphabet, least run length and least bits per character of each class scanned. At most
+#: one in a hundred windows of random characters of a class has fewer bits.
+CLASSES = {"hex": ("0123456789ABCDEF", 20, 2.9),
+           "one case": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 20, 3.4),
+           "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 20, 3.6)}
 WINDOW = 20
-#: Runs that look random but are harmless: single words and names, counting or keyboard
+#: Numbers, words and names like ``some/path2`` or ``someHTMLName``: between separators come
+#: digits, a lower-case word, capitalised words or capitals, and digits.
+WORDS = (r"^(?:(?:[-_/=+]++|^)[0-9]*+[a-z]*+"
+         r"(?:[A-Z][a-z]++|[A-Z]{2,}(?=[A-Z][a-z])|[A-Z]{2,}+|[A-Z](?![A-Za-z0-9]))*+[0-9]*+)*+$")
+#: Runs that look random but are harmless: words and names, UUIDs, counting or keyboard
 #: sequences, and values that say they are examples.
-ALLOWED = (r"^[A-Za-z]?[a-z]+$", r"^[A-Z]+$", r"^[A-Za-z]+(?:[-_/][A-Za-z]+)*$", r"^[0-9_/+=-]+$",
+ALLOWED = (WORDS, r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
            r"(?i)example|sample|dummy|placeholder|changeme", r"(?i)0123456789|abcdefgh|qwertyui",
            r"(.{1,4})\1{4,}")
 
@@ -69,12 +76,13 @@ def _random_looking(run: Column) -> Column:
     harmless = F.lit(False)
     for pattern in ALLOWED:
         harmless |= run.rlike(pattern)
-    hexadecimal = run.rlike("^[0-9A-Fa-f]+$")
-    alphabet, least, bits = CLASSES["hex"]
-    passes_hex = (F.length(run) >= least) & (peak_entropy(F.upper(run), alphabet) >= bits)
-    alphabet, least, bits = CLASSES["base64"]
-    passes = (F.length(run) >= least) & (peak_entropy(run, alphabet) >= bits)
-    return F.when(harmless, False).when(hexadecimal, passes_hex).otherwise(passes)
+
+    def passes(kind: str, text: Column) -> Column:
+        alphabet, least, bits = CLASSES[kind]
+        return (F.length(run) >= least) & (peak_entropy(text, alphabet) >= bits)
+
+    return F.when(harmless, False).when(run.rlike("^[0-9A-Fa-f]+$"), passes("hex", F.upper(run))).when(
+        run.rlike("^(?:[0-9A-Z]+|[0-9a-z]+)$"), passes("one case", F.upper(run))).otherwise(passes("base64", run))
 
 
 def _spans(kind: str, spans: Column) -> Column:
@@ -92,7 +100,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     """
     body = whole_text("text")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("base", "spans", "_found")]
-    run = F.when(F.exists(matches_of(body, _RUN), lambda r: r.rlike("[0-9]")), matches_of(body, _RUN))
+    run = F.when(F.exists(matches_of(body, _RUN), lambda r: ~r.rlike(WORDS)), matches_of(body, _RUN))
     found = docs.select(*kept, F.struct(
         matches_of(body, ASSIGN).alias("assign"), matches_of(body, ACCESS, "AKIA").alias("access"),
         matches_of(body, HEX).alias("hex"), run.alias("run")).alias("_found"))
