@@ -3,7 +3,7 @@
 Base patterns find assigned credentials, access key ids and long hexadecimal strings. The
 entropy scan then looks at every long run of one character class (hexadecimal, letters of
 one case with digits, base64)
-that no base span covers. It slides a window over the run and keeps the counts of the
+or part of one, that no base span covers. It slides a window over the run and keeps the counts of the
 characters inside: one step adds the entering character and removes the leaving one, and
 changes the entropy by the terms of these two counts only. A run whose best window passes
 the threshold of its class is a secret, unless the allow-list knows it as harmless.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textflow.llm.common import locate, matches_of, outside, pick, span_text, whole_text
+from textflow.llm.common import locate, matches_of, pick, span_text, whole_text
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
@@ -85,6 +85,22 @@ def _random_looking(run: Column) -> Column:
         run.rlike("^(?:[0-9A-Z]+|[0-9a-z]+)$"), passes("one case", F.upper(run))).otherwise(passes("base64", run))
 
 
+def _uncovered(run: Column, base: Column) -> Column:
+    """The parts of a run between the base spans, which are in order of their start."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(run["value"], start - run["start"] + 1, end - start)
+        return F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))
+
+    def cut(state: Column, s: Column) -> Column:
+        parts = F.when(s["start"] > state["at"], F.concat(state["parts"], part(state["at"], s["start"])))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.otherwise(state["parts"]).alias("parts"))
+
+    inside = F.filter(base, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
+    start = F.struct(run["start"].alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("parts"))
+    return F.aggregate(inside, start, cut, lambda s: F.when(
+        s["at"] < run["end"], F.concat(s["parts"], part(s["at"], run["end"]))).otherwise(s["parts"]))
+
+
 def _spans(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"),
@@ -110,7 +126,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     base = F.array_sort(F.concat(_spans("assign", assign), _spans("access", access),
                                  _spans("hex", locate(body, F.col("_found.hex"), HEX))))
     placed = found.select(*kept, base.alias("base"), locate(body, F.col("_found.run"), _RUN).alias("_found"))
-    random = F.filter("_found", lambda r: outside(r, F.col("base")) & _random_looking(r["value"]))
+    parts = F.flatten(F.transform("_found", lambda r: _uncovered(r, F.col("base"))))
+    random = F.filter(parts, lambda r: _random_looking(r["value"]))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"]))
     return placed.select(*kept, plain(F.col("base")).alias("base"),
                          plain(F.array_sort(F.concat("base", _spans("entropy", random)))).alias("spans"))
