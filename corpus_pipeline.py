@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.llm import mixing, near_dups, packing, secret_scan, toxicity
-from textflow.llm.common import land, pick
+from textflow.llm.common import land, pick, whole_text, word_count
 from textflow.session import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,10 +26,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of it if it is repeated.
+
+    Rows without an id or without words are no duplicates of each other.
+    """
     docs = pick(docs, *COLUMNS)
-    dropped = near_dups.link_documents(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    linked = land(near_dups.link_documents(docs), "linked")
+    staying = docs.join(linked.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    repeated = land(linked.where("kept and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return staying
+    copies = staying.join(repeated, "doc_id", "left_semi")
+    worded = word_count(whole_text("text")) > 0
+    once = copies.where(worded).groupBy("doc_id", "text").agg(F.min(F.struct("lang", "source", "n_chars")).alias("rest"))
+    return staying.join(repeated, "doc_id", "left_anti").select(*COLUMNS).unionByName(
+        copies.where(~worded).select(*COLUMNS)).unionByName(once.select("doc_id", "text", "rest.*").select(*COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

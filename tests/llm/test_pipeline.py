@@ -19,3 +19,9 @@ def test_stages(spark, make_docs, tokenizer_dir, tmp_path):
     assert ids("near-duplicates") == ids("secrets") == [1, 4, 5, 6, 7, 8]
     assert [r.text for r in kept["secrets"] if r.doc_id == 4] == ["my [secret] here"]
     assert set(ids("mixing")) == {r.doc_id for r in kept["packing"]}
+
+
+def test_repeated_rows_stay_once(spark, make_docs, tmp_path):
+    docs = make_docs("one two three four five six", "quite another text of some words", None, "")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs).union(docs.where("doc_id = 1")), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 3, 4, 4]
