@@ -72,6 +72,15 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 60 and not {r.query_id for r in found} & {650}
 
 
+def test_nearest_vectors_of_a_small_table(spark):
+    rng = np.random.default_rng(5)
+    near = rng.standard_normal(64)
+    rows = [(0, near.tolist()), (1, (-near).tolist()), (2, rng.standard_normal(64).tolist()), (50, (near - 9).tolist())]
+    found = vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.query_id, r.rank) for r in found) == [(q, n) for q in (0, 50) for n in (1, 2, 3)]
+    assert {r.vec_id for r in found if r.query_id == 0} == {1, 2, 50}
+
+
 def test_archive_records(spark):
     page = ('<html lang="en"><head><title>A &amp; B</title><script>var x="</p>"</script></head><body><!-- no -->'
             '<p>One <b>two</b></p><a href="/x">three</a></body></html>')

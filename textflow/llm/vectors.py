@@ -9,7 +9,8 @@ The candidates of all tables are merged and ranked by their exact cosine.
 Copies of a vector are one entry: only the smallest ids of a vector can be among the
 nearest, so the rest is left out without changing a result. Buckets are gathered into
 cells of about equal size, a full cell is cut into blocks, and each block is searched by
-the queries that visit one of its buckets.
+the queries that visit one of its buckets. Queries that meet too few vectors this way, as in
+small tables or far from all others, are compared with every vector, block by block.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SLOT = 2.2
 PROBES = 50
 #: Vectors that are searched together.
 BLOCK = 4_000
+#: Queries compared with all vectors of a block together.
+GUESTS = 500
 
 
 def _projections(dim: int, tables: int, directions: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +101,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, neighbours: int = 5, em
     """The vectors nearest to each query by cosine: ``query_id, rank, vec_id, score``.
 
     Queries are the rows whose id ``every`` divides; candidates are all other rows. Ties go
-    to the smaller id. Vectors that are null, zero, or hold null or non-finite components
+    to the smaller id; a query has fewer than ``neighbours`` only if there are no more
+    candidates. Vectors that are null, zero, or hold null or non-finite components
     take no part, and vectors only meet those of their own dimension. A repeated id counts
     once for each different vector it has. An empty table gives an empty one; further
     columns are left out.
@@ -166,6 +170,19 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, neighbours: int = 5, em
 
     found = visits.groupBy("cell", "block").cogroup(index.groupBy("cell", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
+    found = land(found, "vectors-found")
+    enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= neighbours)
+    short = land(queries.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti"), "vectors-short")
+    groups = -(-short.count() // GUESTS)
+    if groups:
+        everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        guests = short.select(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("cell"), F.col("vec_id").alias("query_id"),
+                              F.col("vector").alias("query"), F.array(F.lit(0).cast("long")).alias("buckets"),
+                              everywhere(cells).alias("block"))
+        hosts = entries.select(everywhere(groups).alias("cell"), F.lit(0).cast("long").alias("bucket"), "vector", "ids",
+                               F.pmod(F.xxhash64("vector"), F.lit(cells)).cast("int").alias("block"))
+        found = found.unionByName(guests.groupBy("cell", "block").cogroup(hosts.groupBy("cell", "block")).applyInPandas(
+            search, "query_id long, vec_id long, score double"))
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours).select(
