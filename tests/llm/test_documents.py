@@ -98,6 +98,16 @@ def test_mix_meets_targets(make_docs):
         assert abs(target[s] - want) < 1e-6 and abs(taken[s] - want) <= max(3, 0.02 * want)
 
 
+def test_likeness_of_long_texts(make_docs):
+    common = {f"t{i}": 10_000 // i for i in range(1, 500)}
+    a, b = (Counter(common | {f"{side}{i}": 1 for i in range(40_000)}) for side in "ab")
+    docs = make_docs(*(" ".join(c.elements()) for c in (a, b)))
+    one, two = (r.samples for r in fingerprints.fingerprints(pick(docs, "doc_id", "text"), ["doc_id"], "text", 1024)
+                .orderBy("doc_id").collect())
+    want = sum((a & b).values()) / sum((a | b).values())
+    assert abs(sum(map(str.__eq__, one, two)) / 1024 - want) < 0.045
+
+
 @pytest.mark.parametrize("share", [0.5, 1.5])
 def test_mix_with_one_very_long_document(make_docs, share):
     rows = mixing.mix_sources(make_docs(*["w " * 50] * 200, "w " * 4000), share=share).collect()

@@ -6,14 +6,13 @@ changes consistently with its weight; the smallest value over all words is the s
 Two texts agree in a sample with a probability equal to their generalised Jaccard
 similarity, the sum of the smaller weights over the sum of the larger ones.
 
-The variates come from one 64-bit hash per word and sample: ten bits each pick the two
-gamma variates from their quantiles, and the rest is the uniform one.
+The variates come from three 64-bit hashes per word and sample. A gamma variate is minus the
+logarithm of a product of two uniform numbers, so its tails, which decide the smallest value
+of a long text, are exact.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,31 +25,24 @@ TOGETHER = 4
 #: Documents put in order together when each is paired with the next.
 ORDERED = 500
 MOST_RANGES = 10_000
-_LEVELS = 1024
-
-
-def gamma_quantiles(levels: int = _LEVELS) -> list[float]:
-    """Mid-interval quantiles of the gamma distribution with shape 2 and scale 1."""
-    values, x = [], 0.0
-    for k in range(levels):
-        left = 1 - (k + 0.5) / levels
-        x = x or 0.03
-        for _ in range(60):  # Newton steps for (1 + x) exp(-x) = left
-            x = max(1e-9, x - (left - (1 + x) * math.exp(-x)) / (x * math.exp(-x)))
-        values.append(x)
-    return values
+
+
+def _uniform(bits: Column) -> Column:
+    """A number between 0 and 1, neither included, from the lower 32 bits."""
+    return (bits.bitwiseAND(F.lit(0xFFFFFFFF)).cast("double") + 0.5) / float(1 << 32)
+
+
+def _gamma(bits: Column) -> Column:
+    """A gamma variate with shape 2 and scale 1 from 64 bits."""
+    return -F.log(_uniform(bits) * _uniform(F.shiftrightunsigned(bits, 32)))
 
 
 def _samples(term: Column, weight: Column) -> list[Column]:
     """The value of one weighted word in each of ``TOGETHER`` samples, as a logarithm."""
-    quantiles = np.array(gamma_quantiles())
-    spread, scale = F.lit(quantiles), F.lit(np.log(quantiles))
     values = []
     for i in range(TOGETHER):
-        bits = F.xxhash64(term, F.lit(i))
-        r = F.get(spread, bits.bitwiseAND(F.lit(_LEVELS - 1)).cast("int"))
-        log_c = F.get(scale, F.shiftrightunsigned(bits, 10).bitwiseAND(F.lit(_LEVELS - 1)).cast("int"))
-        beta = F.shiftrightunsigned(bits, 20).cast("double") / float(1 << 44)
+        r, c, beta = (F.xxhash64(term, F.lit(3 * i + k)) for k in range(3))
+        r, log_c, beta = _gamma(r), F.log(_gamma(c)), _uniform(beta)
         values.append(log_c - r * (F.floor(F.log(weight) / r + beta) - beta + 1.0))
     return values
 
