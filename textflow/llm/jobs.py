@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textflow.llm import (fingerprints, mixing, near_dups, packing, pii, quality, secret_scan, toxicity, vectors,
-                          warc)
+from textflow.llm import (curve_packing, fingerprints, mixing, near_dups, packing, pii, quality, resampling,
+                          secret_scan, spelling, toxicity, vectors, warc)
 from textflow.session import read_table
 
 
@@ -64,3 +64,21 @@ def archive_records_job(spark: SparkSession, root: str) -> DataFrame:
 def secrets_job(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts per kind and all spans."""
     return secret_scan.secrets_digest(secret_scan.find_secrets(read_table(spark, root, "documents")))
+
+
+def resampling_job(spark: SparkSession, root: str) -> DataFrame:
+    """A weighted draw of the documents that most resemble the benchmark texts."""
+    return resampling.draw_like(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def spelling_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent form it is a variant of."""
+    return spelling.group_variants(read_table(spark, root, "documents"))
+
+
+def curve_packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens in sequences shared by similar documents.
+
+    The vocabulary lies in the folder that TOKENIZER_DIR names.
+    """
+    return curve_packing.pack_along_curve(read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
