@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textflow.llm.common import land, locate, matches_of, outside, pick, span_text, whole_text
+from textflow.llm.common import blank_spans, land, locate, matches_of, pick, span_text, whole_text
 
 # Possessive quantifiers and look-behinds keep the scans linear on long runs; they match
 # what the plain greedy patterns match.
@@ -106,13 +106,16 @@ def _base_spans(kind: str, placed: Column) -> Column:
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
-    """Base spans and looser candidates of each text: ``doc_id, base, loose``."""
+    """Base spans, and looser candidates in what these leave, of each text: ``doc_id, base, loose``."""
     kinds = {"email": (EMAIL, "@"), "ip": (IP, "."), "card": (CARD, None), "phone": (PHONE, "+")}
     body = F.col("body")
     found = pick(docs, "doc_id", "text").select("doc_id", whole_text("text").alias("body")).select(
         "doc_id", "body", *(matches_of(body, p, needs).alias(k) for k, (p, needs) in kinds.items()))
     base = [_base_spans(k, locate(body, F.col(k), p)) for k, (p, _) in kinds.items()]
-    return found.select("doc_id", F.concat(*base).alias("base"), _candidates(body).alias("loose"))
+    rest = found.select("doc_id", "body", F.concat(*base).alias("base")).select(
+        "doc_id", "base", blank_spans(body, F.array_sort(F.transform("base", lambda s: F.struct(s["start"], s["end"]))))
+        .alias("rest"))
+    return rest.select("doc_id", "base", _candidates(F.col("rest")).alias("loose"))
 
 
 def fit_labelers(patterns: list[tuple[str, tuple[int, ...], int]], rounds: int = 50) -> dict:
@@ -185,8 +188,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     accepted = [_pattern_key(k, votes) for k, votes, _ in patterns
                 if sum(map(float.__mul__, _inputs(k, votes), weights)) >= 0]
     key = lambda c: F.concat_ws(",", c["kind"], *(c[v].cast("string") for v in VOTES))
-    added = F.filter("loose", lambda c: (key(c).isin(*accepted) if accepted else F.lit(False))
-                     & outside(c, F.col("base")))
+    added = F.filter("loose", lambda c: key(c).isin(*accepted) if accepted else F.lit(False))
     spans = F.concat("base", F.transform(added, lambda c: _span(c["kind"], c)))
     ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"),
