@@ -29,6 +29,8 @@ END_OF_TEXT = 0
 WIDTH = 1024
 AXES = 4
 BITS = 12
+#: Tokens in one range of the curve, on average, where there are many.
+RANGE_TOKENS = 32_000_000
 #: Sequences a range can number on its own.
 _PER_RANGE = 1 << 40
 
@@ -46,10 +48,21 @@ def project(ids: np.ndarray, directions: np.ndarray) -> np.ndarray:
     return weights @ directions[slots.astype(np.int64)] / np.sqrt((weights ** 2).sum())
 
 
+def _narrow(ids: np.ndarray) -> bytes:
+    """Ids as bytes, two each where they fit."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _wide(ids: bytes, tokens: int) -> bytes:
+    """Ids from ``_narrow`` as four bytes each."""
+    return np.frombuffer(ids, f"<u{len(ids) // tokens}").astype("<u4").tobytes()
+
+
 def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """``doc_id, ids, tokens, x0, x1, ...``: token ids as bytes, their number, and the projection.
 
-    Ids are unsigned 32-bit little-endian numbers and end with the end-of-text id.
+    Ids are unsigned little-endian numbers, of two bytes each if all of a text's fit, and
+    end with the end-of-text id.
     """
     end = array("I", [END_OF_TEXT]).tobytes()
     names = [f"x{i}" for i in range(AXES)]
@@ -57,9 +70,9 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, directions = Encoder(tokenizer_dir), _directions()
         for batch in batches:
-            ids = [encoder(text or "") + end for text in batch["text"]]
-            points = np.array([project(np.frombuffer(i, "<u4"), directions) for i in ids]).reshape(-1, AXES)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "tokens": [len(i) // 4 for i in ids],
+            ids = [np.frombuffer(encoder(text or "") + end, "<u4") for text in batch["text"]]
+            points = np.array([project(i, directions) for i in ids]).reshape(-1, AXES)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": list(map(_narrow, ids)), "tokens": list(map(len, ids)),
                                 **dict(zip(names, points.T))})
 
     schema = "doc_id long, ids binary, tokens long, " + ", ".join(f"{n} double" for n in names)
@@ -127,17 +140,16 @@ class _Sequences:
             offset += len(ids) // 4
         self.sequence, self.open = self.sequence + 1, []
 
-    def add(self, doc_id: int, start: int, ids: bytes, tokens: int, size: int) -> None:
-        """Appends a part of a document; ``size`` is the length of the sequences it opens."""
+    def add(self, doc_id: int, ids: bytes, tokens: int) -> None:
         at = 0
         while at < len(ids):
             part = ids[at:at + 4 * self.room]
-            self.open.append((doc_id, start + at // 4, part, tokens))
+            self.open.append((doc_id, at // 4, part, tokens))
             self.room -= len(part) // 4
             at += len(part)
             if not self.room:
                 self.close()
-                self.room = size
+                self.room = self.capacity
 
     def finish(self) -> None:
         """Cuts the open sequence into ones whose lengths are powers of two."""
@@ -169,7 +181,7 @@ def pack_along_curve(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACI
         out = _Sequences(TaskContext.get().partitionId() * _PER_RANGE, capacity)
         for batch in batches:
             for doc_id, ids, tokens in zip(batch["doc_id"], batch["ids"], batch["tokens"]):
-                out.add(doc_id, 0, ids, tokens, capacity)
+                out.add(doc_id, _wide(ids, tokens), tokens)
             yield pd.DataFrame(out.rows, columns=names)
             out.rows = []
         out.finish()
@@ -177,6 +189,8 @@ def pack_along_curve(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACI
 
     # Equal texts share a key, so the row number lets a range end between them.
     encoded = land(encode_documents(docs, tokenizer_dir).withColumn("row", F.monotonically_increasing_id()), "encoded")
-    ordered = along_curve(encoded).repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    tokens = encoded.agg(F.sum("tokens")).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // RANGE_TOKENS)
+    ordered = along_curve(encoded).repartitionByRange(ranges, "key", "row").sortWithinPartitions("key", "row")
     return ordered.select("doc_id", "ids", "tokens").mapInPandas(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
