@@ -232,3 +232,25 @@ def test_decoding_is_strict_and_never_null(spark, payload, corrupt):
     row = decode_messages(_wire(spark, [payload])).first()
     assert row.corrupt is corrupt
     assert (row.text is not None) or corrupt
+
+
+def test_payloads_that_close_their_wrapper_are_malformed(spark):
+    from textflow.functions.decode import payload_facts
+    payloads = ['{"text":"a"}}', '{"text":"a"},"z":{"b":1}', '{"text":"a"},"v":{"text":"b"}', '{"text":"a"},{"text":"b"}',
+                '{"text":"a"}]', '{"text":"a"} x', '{"text":"}],{"}']  # made up for the test
+    wire = _wire(spark, payloads)
+    decoded = [(r.text, r.corrupt) for r in decode_messages(wire).orderBy("offset").collect()]
+    assert decoded == [(None, True)] * 6 + [("}],{", False)]
+    states = [r.state for r in payload_facts(wire).orderBy("offset").collect()]
+    assert states == ["malformed"] * 6 + ["object"]
+
+
+def test_times_are_judged_by_their_own_field(spark):
+    today = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+    nested = '"metadata":{"timestamp":"12:30","n":"%s"}' % ("9" * 14)
+    payloads = ['{"timestamp":"%sZ",%s}' % (today, nested), '{"timestamp":"2020-01-02T03:04:05Z",%s}' % nested,
+                '{"timestamp":"12:30"}', '{"timestamp":99999999999999}', '{"timestamp":-99999999999999}',
+                '{"timestamp":1600000000}']
+    rows = decode_messages(_wire(spark, payloads)).orderBy("offset").collect()
+    assert [r.corrupt for r in rows] == [False, False, True, True, True, False]
+    assert [r.timestamp is None for r in rows] == [False, False, True, True, True, False]

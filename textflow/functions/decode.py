@@ -19,13 +19,25 @@ _PARSE_SCHEMA = StructType(ENVELOPE.fields + [StructField(_CORRUPT, StringType()
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                   "allowSingleQuotes": "false"}
 _FIELD_SCHEMA = StructType([StructField("v", ENVELOPE), StructField(_CORRUPT, StringType())])
-_TIME_ONLY = r"""(?<!\\)"timestamp"\s*:\s*"\s*T?[0-9]{1,2}:"""
+_TIME_ONLY = r"^\s*T?[0-9]{1,2}:"
+_LONG_NUMBER = r'"timestamp"\s*:\s*-?[0-9]{13,}'
+# Latest epoch second that fits a timestamp of microseconds.
+_LAST_SECOND = (1 << 63) // 1_000_000
 
 
 def _as_field(text: Column) -> Column:
     return F.concat(F.lit('{"v":'), text, F.lit("}"))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value, not one that closes the wrapper around it.
+
+    A text that leaves an object's field, by a brace or by a comma and a further field, is
+    no single element of an array.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes read as UTF-8; invalid sequences become U+FFFD."""
     value = F.col(value) if isinstance(value, str) else value
@@ -58,12 +70,14 @@ def decode_messages(wire: DataFrame, keep: list[str] | None = None,
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
     text = payload_text("value")
-    # As the value of a field, an envelope with anything after it is malformed too.
+    # The parser stops at the end of the first value. As the value of a field, an envelope
+    # with anything after it is malformed, unless that closes the field.
     outer = F.from_json(_as_field(text), _FIELD_SCHEMA, _PARSE_OPTIONS)
     parsed = wire.select(*keep, text.alias("_payload"), outer.alias("_o"))
     e = F.col("_o.v")
     blank = F.coalesce(F.trim("_payload") == "", F.lit(True))
-    unread = ~blank & (F.col(f"_o.{_CORRUPT}").isNotNull() | e.isNull())
+    alone = blank | _is_one_value(F.col("_payload"))
+    unread = ~blank & (F.col(f"_o.{_CORRUPT}").isNotNull() | e.isNull() | ~alone)
     # The parser renders an object or array given as text or language as its JSON text.
     # Such values are wrong-typed; the rare rows that look like one get a variant check.
     def looks_nested(c: Column) -> Column:
@@ -76,16 +90,21 @@ def decode_messages(wire: DataFrame, keep: list[str] | None = None,
 
     text_bad = wrong_type("text")
     lang_bad = wrong_type("language")
-    # A time without a date would be read as a time of the current day.
-    no_date = F.when(F.to_date(e["timestamp"]) == F.current_date(),
-                     F.col("_payload").rlike(_TIME_ONLY)).otherwise(False)
-    corrupt = unread | text_bad | lang_bad | no_date
+    # A time without a date would be read as a time of the current day, and seconds beyond
+    # the range would wrap around. Both are judged by the field's own text, which is only
+    # looked up where it may matter.
+    own_time = F.get_json_object("_payload", "$.timestamp")
+    no_date = F.when(F.to_date(e["timestamp"]) >= F.current_date(), F.coalesce(own_time.rlike(_TIME_ONLY), F.lit(False)))
+    beyond = F.when(F.col("_payload").rlike(_LONG_NUMBER),
+                    F.coalesce(F.abs(own_time.try_cast("decimal(38,0)")) > _LAST_SECOND, F.lit(False)))
+    bad_time = F.coalesce(no_date, F.lit(False)) | F.coalesce(beyond, F.lit(False))
+    corrupt = unread | text_bad | lang_bad | bad_time
     return parsed.select(
         *keep,
-        F.when(~text_bad, e["text"]).alias("text"),
-        F.when(~lang_bad, e["language"]).alias("language"),
-        e["metadata"].alias("metadata"),
-        F.when(~no_date, e["timestamp"]).alias("timestamp"),
+        F.when(alone & ~text_bad, e["text"]).alias("text"),
+        F.when(alone & ~lang_bad, e["language"]).alias("language"),
+        F.when(alone, e["metadata"]).alias("metadata"),
+        F.when(alone & ~bad_time, e["timestamp"]).alias("timestamp"),
         corrupt.alias("corrupt"),
         *([F.when(corrupt, F.col("_payload")).alias("payload")] if keep_corrupt else []),
     )
@@ -105,7 +124,7 @@ def payload_facts(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
     state = (F.when(F.col("value").isNull(), "null_payload")
              .when(F.octet_length("value") == 0, "empty_payload")
              .when(~F.is_valid_utf8(F.col("value").cast("string")), "bad_utf8")
-             .when(v.isNull(), "malformed")
+             .when(v.isNull() | ~_is_one_value(text), "malformed")
              .when(~F.schema_of_variant(v).startswith("OBJECT"), "not_object")
              .otherwise("object"))
     facts = wire.select(*keep, state.alias("state"), v.alias("_v"))
