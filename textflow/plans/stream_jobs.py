@@ -7,6 +7,8 @@ Sinks and checkpoints live in a fresh folder under the shared checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from textflow.schemas import DELIVERY_REPORT, PREDICTION_LOG, WIRE
 from textflow.session import path_exists, read_complete, scratch_dir, stream_table, use_utc
 from textflow.sources.config import load_routes
 from textflow.sources.lake import read_lake
+from textflow.sources.parts import Store
 from textflow.sources.topics import Transport, read_topics_batch
 from textflow.streaming import ingest, monitors, stateful
 
@@ -74,6 +77,28 @@ def reprocess_from_raw_job(spark: SparkSession, root: str) -> DataFrame:
     return lake_view(spark, f"{base}/lake").select("language", "text", "metadata", "timestamp", "batch")
 
 
+def erase_source_texts_job(spark: SparkSession, root: str, sources: Sequence[str] = ("support-mail",)) -> DataFrame:
+    """Every record of withdrawn sources erased from the raw archive and the lake; both read back."""
+    use_utc(spark)
+    base = scratch_dir(spark, "erasure")
+    raw, lake = ingest.raw_store(f"{base}/raw"), ingest.lake_store(f"{base}/lake")
+    routes = load_routes(spark, root)
+    ingest.run_store_archive(_wire_stream(spark, root), routes.topic_folders(), raw, f"{base}/raw-checkpoint",
+                             NOW).awaitTermination()
+    ingest.run_store_ingest(_wire_stream(spark, root), lake, f"{base}/lake-checkpoint", NOW).awaitTermination()
+    ingest.erase_sources(spark, raw, lake, sources).write.parquet(f"{base}/report")
+    return stored_texts(spark, raw, lake)
+
+
+def stored_texts(spark: SparkSession, raw: Store, lake: Store) -> DataFrame:
+    """Decoded records of both stores: ``store, language, text, metadata, timestamp``."""
+    rows = decode_messages(raw.read(spark).select(F.col("language").alias("folder"), "value"), keep=["folder"])
+    columns = ("text", "metadata", "timestamp")
+    e = parse_lake_data(F.col("data"))
+    return rows.select(F.lit("raw").alias("store"), F.col("folder").alias("language"), *columns).unionByName(
+        lake.read(spark).select(F.lit("processed").alias("store"), "language", *(e[c].alias(c) for c in columns)))
+
+
 def publish_processed_job(spark: SparkSession, root: str) -> DataFrame:
     """Decoded records sent to the processed topic; the topic read back and parsed."""
     use_utc(spark)

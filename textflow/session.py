@@ -108,6 +108,36 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
 
 
+# Folders that this process created, the only ones it may delete.
+_MADE: set[str] = set()
+
+
+def note_made(path: str) -> None:
+    """Remember that this process is about to create the folder ``path``."""
+    _MADE.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process created it; returns whether it did."""
+    if path not in _MADE:
+        return False
+    fs, hpath = _hadoop(spark, path)
+    fs.delete(hpath, True)
+    _MADE.discard(path)
+    return True
+
+
+def put_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file in one step: readers find it whole or not at all. It must not exist."""
+    fs, target = _hadoop(spark, path)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(content))
+    out.close()
+    if fs.exists(target) or not fs.rename(hidden, target):
+        raise FileExistsError(path)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
 

@@ -3,16 +3,20 @@ processed topic, each as its own query with its own checkpoint."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from textflow.functions.decode import decode_messages
 from textflow.functions.envelope import envelope_json
-from textflow.functions.records import pack_records, stamp_batch
+from textflow.functions.records import pack_records, parse_lake_data, stamp_batch
+from textflow.schemas import WIRE
 from textflow.session import write_once
+from textflow.sources.lake import LAKE_FILE, write_fresh_lake
+from textflow.sources.parts import Store
 from textflow.sources.topics import Transport, publish_stream, with_trigger
 
 PROCESSED_TOPIC = "processed-text"
@@ -65,9 +69,60 @@ def archive_raw(topic_stream: Callable[[str], DataFrame], routes: Mapping[str, s
     return queries
 
 
+def lake_store(address: str) -> Store:
+    """A processed lake that can be rewritten while its ingest goes on."""
+    return Store(address, "json", LAKE_FILE, ("language", "batch"))
+
+
+def raw_store(address: str) -> Store:
+    """A raw archive that can be rewritten while its ingest goes on, by route language."""
+    fields = [f for f in WIRE.fields if f.name in RAW_COLUMNS]
+    return Store(address, "parquet", StructType([*fields, StructField("language", StringType())]), ("language",))
+
+
+def run_store_ingest(wire: DataFrame, lake: Store, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
+    """Like ``run_ingest``, into a store, whose lake may be rewritten under the running query."""
+    rows = stamp_batch(lake_records(wire)).select("data", "language", "batch")
+    writer = rows.writeStream.foreachBatch(lake.append).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def run_store_archive(wire: DataFrame, routes: Mapping[str, str], raw: Store, checkpoint: str,
+                      trigger: str = "1 minute") -> StreamingQuery:
+    """Every record of the routed topics, parsed or not, into a store by route language."""
+    language = F.create_map(*(F.lit(x) for route in sorted(routes.items()) for x in route))[F.col("topic")]
+    rows = wire.where(F.col("topic").isin(*routes)).select(*RAW_COLUMNS, language.alias("language"))
+    writer = rows.writeStream.foreachBatch(raw.append).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def compact_store(spark: SparkSession, lake: Store) -> None:
+    """Rewrite a lake with few large files per folder and move its readers over in one step."""
+    lake.rewrite(spark, write=write_fresh_lake)
+
+
+def erase_sources(spark: SparkSession, raw: Store, lake: Store, sources: Sequence[str]) -> DataFrame:
+    """Erase every record whose metadata names one of ``sources`` as its source.
+
+    Values compare exactly. Records without readable metadata stay. Returns one row per
+    store: ``store``, ``n_erased`` and ``left``, folders with old copies that other
+    processes wrote and have to delete.
+    """
+    named = lambda metadata: metadata["source"].isin(*sources).alias("erased")
+
+    def mark_raw(rows: DataFrame) -> DataFrame:
+        decoded = decode_messages(rows.select(F.struct("*").alias("row"), "value"), keep=["row"])
+        return decoded.select("row.*", named(F.col("metadata")))
+
+    def mark_lake(rows: DataFrame) -> DataFrame:
+        return rows.select("*", named(parse_lake_data(F.col("data"))["metadata"]))
+
+    counts = [("raw", *raw.erase(spark, mark_raw)), ("processed", *lake.erase(spark, mark_lake, write_fresh_lake))]
+    return spark.createDataFrame(counts, "store string, n_erased long, left array<string>")
+
+
 def read_raw_archive(spark: SparkSession, zone: str, routes: Mapping[str, str]) -> DataFrame:
     """The raw records of the routed topics, ``language`` taken from the folder name."""
-    from textflow.schemas import WIRE
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in WIRE.fields
                        if f.name in RAW_COLUMNS)
     parts = [spark.read.schema(schema).parquet(f"{zone}/raw/{lang}/{topic}")
@@ -83,7 +138,6 @@ def reprocess_raw(raw: DataFrame, lake_root: str) -> None:
 
     Writes a fresh lake root in one batch; never point it at the live lake.
     """
-    from textflow.sources.lake import write_fresh_lake
     write_fresh_lake(stamp_batch(lake_records(raw)), lake_root)
 
 
