@@ -15,6 +15,7 @@ quality.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.functions.text import WORD_PATTERN
+from textflow.operators.inference import resolve_version
 
 NUM_FEATURES = 1 << 18
 
@@ -115,8 +117,15 @@ def load_version(root: str, name: str, version: int) -> PipelineModel:
     return PipelineModel.load(f"{root}/{name}/{version}/model")
 
 
-def prediction_json(names: list[str], output: str = "predicted") -> Column:
-    """``{"label": ..., "scores": [...]}`` from the predicted name and class probabilities."""
-    from pyspark.ml.functions import vector_to_array
-    scores = F.transform(vector_to_array(F.col("probability")), lambda x: F.round(x, 4))
-    return F.to_json(F.struct(F.col(output).alias("label"), scores.alias("scores")))
+def serve(df: DataFrame, root: str, name: str, labels: Mapping[str, int], label: str | None = None,
+          output: str = "prediction") -> DataFrame:
+    """Add the answer of the saved version that ``label`` stands for, ``production`` by default.
+
+    An unknown label fails at once. Null texts get null, empty and blank ones an answer.
+    """
+    model = load_version(root, name, resolve_version(labels, label))
+    columns = df.columns
+    whole = df.withColumn("_text", F.col("text")).withColumn("text", F.coalesce("text", F.lit("")))
+    scored = predict(model, whole, output="_answer")
+    return scored.select(*(F.col("_text").alias(c) if c == "text" else c for c in columns),
+                         F.when(F.col("_text").isNotNull(), F.col("_answer")).alias(output))

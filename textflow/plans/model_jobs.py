@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,20 +117,51 @@ def language_identification_job(spark: SparkSession, root: str) -> DataFrame:
     return once_per_position(flagged)
 
 
+def _topic_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled texts to learn and test topics on: ``sample_id, text, label``."""
+    return (_labelled(spark, root).select("sample_id", "text", clean_label().alias("label"))
+            .where("text is not null and label is not null"))
+
+
+def train_served_versions(samples: DataFrame, models: str) -> None:
+    """Train versions 1 (naive Bayes) and 2 (logistic regression) of the topic classifier on
+    the samples that are not held out, and save both under ``models``."""
+    train = samples.where(~tr.held_out())
+    for version, stages in {1: tr.word_bayes_stages(), 2: tr.topic_stages()}.items():
+        tr.save_version(tr.fit(stages, train), models, MODEL_NAME, version, {"n_train": train.count()})
+
+
 def served_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """The project's own topic classifier served as versions 1 and 2 (naive Bayes and
-    logistic regression, trained on the labelled texts) scoring every subscribed wire
-    text; predictions in the served JSON shape ``{"label", "scores"}``."""
+    """Every wire record's topic according to the trained versions behind each version label."""
     use_utc(spark)
-    rows = (_labelled(spark, root).where(F.col("text").isNotNull())
-            .select("sample_id", "text", clean_label().alias("label"))
-            .where(F.col("label").isNotNull()))
-    models = {1: tr.fit(tr.word_bayes_stages(), rows), 2: tr.fit(tr.topic_stages(), rows)}
-    texts = _texts(spark, root).where(F.col("text").isNotNull()).select(*POSITION, "text")
-    out = None
-    for version, model in models.items():
-        p = tr.predict(model, texts).select(
-            "topic", "partition", "offset", F.lit(version).alias("model_version"),
-            F.col("predicted").alias("label"), tr.prediction_json(tr.labels_of(model)).alias("prediction"))
-        out = p if out is None else out.unionByName(p)
-    return out.dropDuplicates(POSITION + ["model_version"])
+    models = scratch_dir(spark, "models")
+    train_served_versions(_topic_samples(spark, root), models)
+    labels = {label: v for label, v in load_version_labels(spark, root, MODEL_NAME).items() if v in (1, 2)}
+    scored = decode_messages(wire_table(spark, root).select(*POSITION, "value")).select(*POSITION, "text")
+    for label in labels:
+        scored = tr.serve(scored, models, MODEL_NAME, labels, label, output=f"_{labels[label]}")
+    answers = F.array(*(F.struct(F.lit(label).alias("version_label"), F.lit(v).alias("model_version"),
+                                 F.col(f"_{v}").alias("prediction")) for label, v in labels.items()))
+    return scored.select(*POSITION, F.inline(answers))
+
+
+def evaluate_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often each trained version gives which answer per category, on texts it has not seen."""
+    use_utc(spark)
+    models = scratch_dir(spark, "models")
+    samples = _topic_samples(spark, root)
+    train_served_versions(samples, models)
+    return confusion(spark, samples, models, (1, 2))
+
+
+def confusion(spark: SparkSession, samples: DataFrame, models: str, versions: Sequence[int]) -> DataFrame:
+    """``model_version, actual, predicted, n`` over the held-out samples.
+
+    A held-out text that also occurs among the training samples was seen, and is left out.
+    """
+    seen = samples.where(~tr.held_out()).select(F.sha2("text", 256).alias("digest")).distinct()
+    unseen = samples.where(tr.held_out()).withColumn("digest", F.sha2("text", 256)).join(seen, "digest", "left_anti")
+    counts = [tr.predict(tr.load_version(models, MODEL_NAME, v), unseen).groupBy(
+        F.lit(v).alias("model_version"), F.col("label").alias("actual"), "predicted").agg(F.count("*").alias("n"))
+        for v in versions]
+    return reduce(DataFrame.unionByName, counts)
