@@ -5,6 +5,7 @@ one file per micro-batch, so copies of a message and rows of one window straddle
 """
 
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import Window
@@ -95,27 +96,47 @@ def test_running_totals_across_batches(spark, sf01, arrivals, tmp_path):
     assert {r.topic: r.n_rows for r in latest.collect()} == dict(want)
 
 
-def test_late_rows_across_batches(spark, sf01, arrivals, tmp_path):
-    import datetime as dt
-    q = stateful.run_late_rows(_stream(spark, arrivals), str(tmp_path / "out"), str(tmp_path / "cp"),
-                               trigger="available_now")
+def _late(spark, folder, tmp_path):
+    stores = stateful.arrivals_store(str(tmp_path / "arrivals")), stateful.newest_store(str(tmp_path / "newest"))
+    q = stateful.run_arrivals(_stream(spark, folder), *stores, str(tmp_path / "late-cp"), "available_now")
     q.awaitTermination()
-    stateful.finish_late_rows(spark, str(tmp_path / "out"))
-    assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}) == 3
+    return stores, len({p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0})
+
+
+def _expected_late(root):
     rows = []
-    for r in brute.once(brute.rows(sf01, "wire_messages")):
+    for r in brute.once(brute.rows(root, "wire_messages")):
         ts = brute.decode(r["value"])[3]
         if ts is not None:
             rows.append((brute.naive(r["timestamp"]), r["topic"], r["partition"], r["offset"], ts))
-    rows.sort()
-    want, newest = {}, None
-    for _, topic, part, off, ts in rows:
+    late, on_time, newest = {}, set(), None
+    for broker, *position, ts in sorted(rows):
         if newest is not None and newest - ts > dt.timedelta(minutes=10):
-            want[(topic, part, off)] = (newest - ts) // dt.timedelta(seconds=1)
+            late[tuple(position)] = broker.date(), (newest - ts) // dt.timedelta(seconds=1)
+        else:
+            on_time.add(tuple(position))
         newest = ts if newest is None else max(newest, ts)
-    late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
-                             "behind_s bigint").parquet(str(tmp_path / "out" / "late"))
-    assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == want
+    return late, on_time
+
+
+@pytest.mark.parametrize("order", ["arrivals", "shuffled", "repeated"])
+def test_late_rows_in_any_order(spark, sf01, request, tmp_path, order):
+    folder = request.getfixturevalue("shuffled" if order == "repeated" else order)
+    if order == "repeated":  # every record lands again in a later micro-batch
+        landed = str(tmp_path / "in")
+        for i, part in enumerate([f"{folder}/1", f"{folder}/0", f"{folder}/2", folder]):
+            spark.read.schema(WIRE).option("recursiveFileLookup", "true").parquet(part).coalesce(1).write.parquet(
+                f"{landed}/{i}")
+        folder = landed
+    stores, n = _late(spark, folder, tmp_path)
+    assert n >= 3
+    want, want_on_time = _expected_late(sf01)
+    late, on_time = stateful.judge_arrivals(spark, *stores)
+    assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == {k: v[1] for k, v in want.items()}
+    assert sorted(tuple(r)[:3] for r in on_time.collect()) == sorted(want_on_time)
+    recent, _ = stateful.judge_arrivals(spark, *stores, since="2026-03-05")
+    assert {(r.topic, r.partition, r.offset): r.behind_s for r in recent.collect()} == {
+        k: v for k, (day, v) in want.items() if day >= dt.date(2026, 3, 5)}
 
 
 def test_language_windows_across_batches(spark, sf01, shuffled, tmp_path):
@@ -130,56 +151,32 @@ def test_language_windows_across_batches(spark, sf01, shuffled, tmp_path):
     assert {(r.window_start, r.language): r.n_rows for r in latest.collect()} == dict(want)
 
 
-def test_late_rows_with_disordered_arrivals(spark, sf01, tmp_path):
-    # The last half hour of each arrival is held back into the next one, so micro-batches
-    # reach the stream out of broker-time order by up to 30 minutes.
-    import datetime as dt
-    wire = read_table(spark, sf01, "wire_messages")
-    third = F.ntile(3).over(Window.orderBy("timestamp", "topic", "partition", "offset"))
-    tagged = wire.withColumn("_a", third)
-    edges = tagged.groupBy("_a").agg(F.max("timestamp").alias("_end"))
-    held = (tagged.join(edges, "_a")
-            .withColumn("_a", F.when((F.col("_a") < 3) & (F.col("timestamp") > F.col("_end") - F.expr("INTERVAL 30 MINUTES")),
-                                     F.col("_a") + 1).otherwise(F.col("_a"))).drop("_end"))
-    folder = str(tmp_path / "in")
-    for i in (1, 2, 3):
-        held.where(F.col("_a") == i).drop("_a").coalesce(1).write.parquet(f"{folder}/{i}")
-    q = stateful.run_late_rows(_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "cp"),
-                               trigger="available_now")
-    q.awaitTermination()
-    stateful.finish_late_rows(spark, str(tmp_path / "out"))
-    rows = []
-    for r in brute.once(brute.rows(sf01, "wire_messages")):
-        ts = brute.decode(r["value"])[3]
-        if ts is not None:
-            rows.append((brute.naive(r["timestamp"]), r["topic"], r["partition"], r["offset"], ts))
-    rows.sort()
-    want, newest = {}, None
-    for _, topic, part, off, ts in rows:
-        if newest is not None and newest - ts > dt.timedelta(minutes=10):
-            want[(topic, part, off)] = (newest - ts) // dt.timedelta(seconds=1)
-        newest = ts if newest is None else max(newest, ts)
-    late = spark.read.schema("topic string, partition int, offset bigint, event_time timestamp, "
-                             "behind_s bigint").parquet(str(tmp_path / "out" / "late"))
-    assert {(r.topic, r.partition, r.offset): r.behind_s for r in late.collect()} == want
-
-
 def test_streams_over_empty_input(spark, tmp_path):
     empty = tmp_path / "empty"
     empty.mkdir()
     stream = spark.readStream.schema(WIRE).parquet(str(empty))
     latest, n = _run(spark, monitors.running_totals(stream), ["topic"], tmp_path)
     assert n == 0 and latest.count() == 0
-    q = stateful.run_late_rows(spark.readStream.schema(WIRE).parquet(str(empty)), str(tmp_path / "out"),
-                               str(tmp_path / "cp2"), trigger="available_now")
-    q.awaitTermination()
-    stateful.finish_late_rows(spark, str(tmp_path / "out"))
-
-
-def test_ingest_metrics_count_late_records(spark, sf01, shuffled, tmp_path):
-    rows, _ = _logged(spark, _stream(spark, shuffled).withColumn("read_at", F.current_timestamp()), tmp_path)
-    total = monitors.ingest_metrics(rows).agg(F.sum("n_messages")).first()[0]
-    assert total == len(brute.once(brute.rows(sf01, "wire_messages")))
+    stores, n = _late(spark, str(empty), tmp_path)
+    assert n == 0 and [df.count() for df in stateful.judge_arrivals(spark, *stores)] == [0, 0]
+
+
+@pytest.mark.parametrize("readings", [1, 2])
+def test_ingest_metrics_are_corrected_by_late_records(spark, sf01, shuffled, tmp_path, readings):
+    landed = str(tmp_path / "in")
+    records = spark.read.schema(WIRE).option("recursiveFileLookup", "true").parquet(*[shuffled] * readings)
+    records.repartition(4).write.parquet(landed)
+    table = monitors.metrics_store(str(tmp_path / "metrics"))
+    monitors.run_ingest_metrics(_stream(spark, landed), table, str(tmp_path / "cp"), "available_now").awaitTermination()
+    want = collections.defaultdict(list)
+    for r in brute.once(brute.rows(sf01, "wire_messages")):
+        want[brute.naive(r["timestamp"]).replace(second=0, microsecond=0), r["topic"], r["partition"]].append(r["offset"])
+    for _ in ("as written", "tidied"):
+        rows = monitors.ingest_metrics(table.read(spark)).collect()
+        assert {(r.window_start, r.topic, r.partition): (r.n_messages, r.min_offset, r.max_offset) for r in rows} == {
+            k: (len(v), min(v), max(v)) for k, v in want.items()}
+        assert sum(r.n_late for r in rows) > 0 and all(r.avg_latency_ms <= r.max_latency_ms for r in rows)
+        table.rewrite(spark, change=monitors.merge_shares)
 
 
 def test_incomplete_attempts_are_not_read(spark, tmp_path):

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from textflow.functions.decode import decode_messages
 from textflow.functions.records import parse_lake_data
 from textflow.operators.wire import POSITION
-from textflow.plans.common import subscribed
+from textflow.plans.common import materialize, subscribed
 from textflow.schemas import DELIVERY_REPORT, PREDICTION_LOG, WIRE
-from textflow.session import path_exists, read_complete, scratch_dir, stream_table, use_utc
+from textflow.session import read_complete, scratch_dir, stream_table, use_utc
 from textflow.sources.config import load_routes
 from textflow.sources.lake import read_lake
 from textflow.sources.parts import Store
@@ -142,8 +142,10 @@ def hot_key_detection_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Messages, offsets and latency per topic, partition and minute, as a stream."""
     use_utc(spark)
-    read = _wire_stream(spark, root).select(*POSITION, "timestamp", F.current_timestamp().alias("read_at"))
-    return monitors.ingest_metrics(_row_log(spark, read, "ingest-metrics"))
+    base = scratch_dir(spark, "ingest-metrics")
+    table = monitors.metrics_store(f"{base}/table")
+    monitors.run_ingest_metrics(_wire_stream(spark, root), table, f"{base}/checkpoint", NOW).awaitTermination()
+    return monitors.ingest_metrics(table.read(spark)).drop("n_late")
 
 
 def _requests(spark, root, name):
@@ -182,15 +184,11 @@ def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
     """Records whose envelope time trails the newest one seen before them, as a stream."""
     use_utc(spark)
     base = scratch_dir(spark, "late-rows")
-    q = stateful.run_late_rows(_wire_stream(spark, root), f"{base}/out", f"{base}/checkpoint",
-                               trigger=NOW)
-    q.awaitTermination()
-    stateful.finish_late_rows(spark, f"{base}/out")
-    schema = "topic string, partition int, offset bigint, event_time timestamp, behind_s bigint"
-    if not path_exists(spark, f"{base}/out/late"):
-        return spark.createDataFrame([], schema)
-    late = spark.read.schema(schema).parquet(f"{base}/out/late")
-    return late.dropDuplicates(POSITION).select("topic", "partition", "offset", "event_time", "behind_s")
+    arrivals, newest = stateful.arrivals_store(f"{base}/arrivals"), stateful.newest_store(f"{base}/newest")
+    stateful.run_arrivals(_wire_stream(spark, root), arrivals, newest, f"{base}/checkpoint", NOW).awaitTermination()
+    late, on_time = stateful.judge_arrivals(spark, arrivals, newest)
+    on_time.write.parquet(f"{base}/on-time")
+    return materialize(late, f"{base}/late")
 
 
 def delivery_wire_join_job(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ class Store:
             return
         name = f"batch-{batch_id}-{uuid.uuid4().hex}"
         note_made(self._path(name))
-        batch.write.format(self.kind).partitionBy(*self.folders).save(self._path(name))
+        batch.select(*self.schema.names).write.format(self.kind).partitionBy(*self.folders).save(self._path(name))
         put_file(spark, f"{self.address}/done/{batch_id // SHARD}/{name}", b"")
 
     def read(self, spark: SparkSession, parts: Iterable[str] | None = None) -> DataFrame:

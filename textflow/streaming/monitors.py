@@ -2,7 +2,7 @@
 
 Every record counts, however late it arrives, so no monitor drops rows behind a watermark.
 Totals and language windows are update-mode aggregations whose state is a few rows per
-topic or minute. Monitors that first drop copies of a record would have to remember every
+topic or minute. Ingest metrics are kept as shares of windows that add up. Other monitors that first drop copies of a record would have to remember every
 record; their streams log the few columns they need instead, each micro-batch once, and
 the result is computed from the log.
 """
@@ -19,10 +19,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from textflow.functions.decode import decode_messages
 from textflow.operators.wire import POSITION, key_text
 from textflow.session import read_complete, write_once
+from textflow.sources.parts import Store
 from textflow.sources.topics import with_trigger
 
 BATCH_ID = "_batch_id"
 
+METRICS = ("window_start timestamp, topic string, partition int, word long, offsets long, min_offset long, "
+           "max_offset long, n_read long, n_late long, sum_latency_ms double, max_latency_ms double, newest timestamp, "
+           "day date")
+
 
 def run_row_log(rows: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
     """Log each micro-batch's rows under ``path``, exactly once; ``read_complete`` reads them."""
@@ -81,21 +86,67 @@ def hot_keys(counts: DataFrame, min_rows: int = 20, min_share: float = 0.05) ->
             .select("window_start", "topic", "key", "n_rows", "share"))
 
 
-def ingest_metrics(wire: DataFrame, every: str = "1 minute") -> DataFrame:
-    """Messages, offset range and processing latency per topic, partition and window of
-    broker time (``every`` long, one minute by default).
+def metrics_store(address: str) -> Store:
+    """The table of ingest metrics, in parts that add up, by day of broker time."""
+    return Store(address, "parquet", StructType.fromDDL(METRICS), ("day",))
+
+
+def run_ingest_metrics(wire: DataFrame, table: Store, checkpoint: str, trigger: str = "1 minute",
+                       every: str = "1 minute", delay: str = "10 minutes") -> StreamingQuery:
+    """Write each micro-batch's share of every window of broker time to ``table``.
 
-    ``read_at`` says when a record was read; copies of a record count once, as first read.
+    The watermark is the newest broker time of earlier micro-batches less ``delay``. Records
+    of windows it has passed are not dropped: their share corrects the written window, and
+    ``n_late`` counts them.
+    """
+    read = wire.select(*POSITION, "timestamp", F.current_timestamp().alias("read_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = table.version(spark).parts[-1:]
+        newest = table.read(spark, last).agg(F.max("newest")).first()[0]  # one number
+        watermark = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        table.append(window_shares(batch, every, watermark, F.lit(newest).cast("timestamp")), batch_id)
+
+    writer = read.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def window_shares(read: DataFrame, every: str, watermark: F.Column, newest: F.Column) -> DataFrame:
+    """What records add to their windows: sets of offsets as bits, and sums.
+
+    One row stands for up to 64 neighbouring offsets. Sets unite, so a record read again
+    adds nothing to the count.
     """
-    d = wire.groupBy(*POSITION).agg(F.min("timestamp").alias("timestamp"), F.min("read_at").alias("read_at"))
     latency = (F.unix_micros("read_at") - F.unix_micros("timestamp")) / 1000.0
-    return (d.withColumn("_lat", latency)
-            .groupBy(F.window("timestamp", every).alias("w"), "topic", "partition")
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.min("offset").alias("min_offset"),
-                 F.max("offset").alias("max_offset"), F.avg("_lat").alias("avg_latency_ms"),
-                 F.max("_lat").alias("max_latency_ms"))
-            .select(F.col("w.start").alias("window_start"), "topic", "partition", "n_messages",
-                    "min_offset", "max_offset", "avg_latency_ms", "max_latency_ms"))
+    keys = [F.col("w.start").alias("window_start"), "topic", "partition", F.floor(F.col("offset") / 64).alias("word")]
+    return read.withColumn("w", F.window("timestamp", every)).groupBy(*keys).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(offset, 64) as int))")).alias("offsets"),
+        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"), F.count("*").alias("n_read"),
+        F.coalesce(F.count_if(F.col("w.end") <= watermark), F.lit(0)).alias("n_late"),
+        F.sum(latency).alias("sum_latency_ms"), F.max(latency).alias("max_latency_ms"),
+        F.greatest(F.max("timestamp"), newest).alias("newest")).withColumn("day", F.to_date("window_start"))
+
+
+def merge_shares(shares: DataFrame) -> DataFrame:
+    """Shares of the same offsets as one row; ``table.rewrite(spark, change=merge_shares)`` tidies a table."""
+    return shares.groupBy("day", "window_start", "topic", "partition", "word").agg(
+        F.bit_or("offsets").alias("offsets"), F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
+        *(F.sum(c).alias(c) for c in ("n_read", "n_late", "sum_latency_ms")),
+        *(F.max(c).alias(c) for c in ("max_latency_ms", "newest")))
+
+
+def ingest_metrics(shares: DataFrame) -> DataFrame:
+    """Messages, offset range and processing latency per topic, partition and window so far.
+
+    ``shares`` are rows of the metrics table; a filter on ``day`` reads only those days.
+    Each record counts once; latencies are those of all reads.
+    """
+    return merge_shares(shares).groupBy("window_start", "topic", "partition").agg(
+        F.sum(F.bit_count("offsets")).alias("n_messages"), F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"), (F.sum("sum_latency_ms") / F.sum("n_read")).alias("avg_latency_ms"),
+        F.max("max_latency_ms").alias("max_latency_ms"), F.sum("n_late").alias("n_late"))
 
 
 def request_windows(log: DataFrame, window: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 - ``first_copies`` / ``kept_rows``: keep the first copy of each keyed message by broker
   time, however far apart the copies arrive.
-- ``run_late_rows``: flag records whose envelope time trails the newest envelope time
-  seen before them, in broker-time order even when micro-batches arrive out of order
-  by a bounded delay, with a distributed prefix maximum per batch.
+- ``run_arrivals`` / ``judge_arrivals``: flag records whose envelope time trails the newest
+  one before them in broker-time order, in whatever order they reach the stream.
 - ``delivery_wire_join``: interval join of delivery reports and the records they name.
 """
 
@@ -13,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from textflow.functions.decode import decode_messages
-from textflow.session import write_once
+from textflow.sources.parts import Store
 from textflow.sources.topics import with_trigger
 
+ARRIVALS = "topic string, partition int, offset long, broker_time timestamp, event_time timestamp, day date"
+NEWEST = "minute timestamp, newest timestamp"
+
 FIRST_COPY_FIELDS = ["timestamp", "partition", "offset", "key"]
 
 
@@ -48,115 +51,60 @@ def kept_rows(first: DataFrame) -> DataFrame:
                        F.col("f.timestamp").alias("timestamp"))
 
 
-def late_rows_batch(rows: DataFrame, carried_max, behind_us: int) -> tuple[DataFrame, DataFrame]:
-    """Late and on-time rows of one batch, in arrival order after a carried maximum.
+def arrivals_store(address: str) -> Store:
+    """Where records lie for judging: their positions and times, by day of broker time."""
+    return Store(address, "parquet", StructType.fromDDL(ARRIVALS), ("day",))
 
-    Arrival order is (broker time, topic, partition, offset). The maximum envelope time
-    before each row is found per minute bucket of broker time (a window over that bucket)
-    and across buckets through a small table of bucket maxima, so no task sorts more than
-    one minute of arrivals.
-    """
-    order = ["broker_time", "topic", "partition", "offset"]
-    d = rows.withColumn("_b", F.date_trunc("minute", "broker_time"))
-    in_w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_before", F.max("event_time").over(in_w))
-    buckets = d.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-    bw = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_prior", F.max("_bmax").over(bw)).select("_b", "_prior")
-    d = d.join(F.broadcast(buckets), "_b")
-    carry = F.lit(carried_max).cast("timestamp") if carried_max is not None else F.lit(None).cast("timestamp")
-    newest = F.greatest(F.col("_before"), F.col("_prior"), carry)
-    behind = F.unix_micros(newest) - F.unix_micros("event_time")
-    flagged = d.withColumn("_behind", behind)
-    late = (flagged.where(F.col("_behind") > behind_us)
-            .select("topic", "partition", "offset", "event_time",
-                    F.floor(F.col("_behind") / 1_000_000).cast("bigint").alias("behind_s")))
-    on_time = flagged.where(~F.coalesce(F.col("_behind") > behind_us, F.lit(False))).drop(
-        "_b", "_before", "_prior", "_behind")
-    return late, on_time
-
-
-LATE_COLUMNS = "topic string, partition int, offset bigint, broker_time timestamp, event_time timestamp"
-_STATE_COLUMNS = "newest_event timestamp, newest_broker timestamp, batch_id long"
-
-
-def run_late_rows(wire: DataFrame, out: str, checkpoint: str, behind_minutes: int = 10,
-                  disorder: str = "1 hour", trigger: str = "1 minute") -> StreamingQuery:
-    """Write late records to ``out/late`` while on-time records go on to ``out/on_time``.
-
-    Records may reach a micro-batch out of broker-time order by up to ``disorder``. Each
-    batch therefore judges only the records older than its newest broker time minus
-    ``disorder``, in arrival order after all records judged before, and records that come
-    even later are judged when they come; newer ones wait in
-    ``out/pending/<batch id>`` for the next batch. The newest envelope and broker times
-    carry over in ``out/_state/<batch id>``, one row per batch; every per-batch table is
-    written once, so a replayed batch reuses what its earlier attempt completed. ``finish_late_rows`` judges what is still pending once
-    the stream has ended.
-    """
-    behind_us = behind_minutes * 60 * 1_000_000
-    spark = wire.sparkSession
-    columns = [c.split()[0] for c in LATE_COLUMNS.split(", ")]
-    decoded = decode_messages(wire.withColumnRenamed("timestamp", "broker_time"),
-                              keep=["topic", "partition", "offset", "broker_time"])
-    decoded = (decoded.where(F.col("timestamp").isNotNull())
-               .select("topic", "partition", "offset", "broker_time",
-                       F.col("timestamp").alias("event_time")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_state(spark, out, batch_id)
-        rows = batch.select(*columns).dropDuplicates(["topic", "partition", "offset"])
-        if prev is not None:
-            pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
-            rows = rows.unionByName(pending.select(*columns))
-        newest_broker = rows.agg(F.max("broker_time")).first()[0]
-        if prev is not None:
-            newest_broker = max(filter(None, [newest_broker, prev.newest_broker]), default=None)
-        if newest_broker is None:
-            ready = F.lit(False)
-        else:
-            ready = F.col("broker_time") < F.lit(newest_broker) - F.expr(f"INTERVAL {disorder}")
-        split_path = f"{out}/_split/batch_id={batch_id}"
-        write_once(rows.withColumn("_ready", ready), split_path)
-        split = spark.read.parquet(split_path).select(*columns, "_ready")
-        final = split.where("_ready").drop("_ready")
-        carried = prev.newest_event if prev is not None else None
-        _judge(final, carried, behind_us, out, str(batch_id))
-        write_once(split.where(~F.col("_ready")).drop("_ready"), f"{out}/pending/batch_id={batch_id}")
-        newest_event = final.agg(F.max("event_time")).first()[0]
-        newest_event = max(filter(None, [newest_event, carried]), default=None)
-        write_once(spark.createDataFrame([(newest_event, newest_broker, batch_id)], _STATE_COLUMNS),
-                   f"{out}/_state/batch_id={batch_id}")
-
-    writer = (decoded.writeStream.outputMode("append").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+def newest_store(address: str) -> Store:
+    """The newest envelope time per minute of broker time, in parts that add up."""
+    return Store(address, "parquet", StructType.fromDDL(NEWEST), ())
 
 
-def finish_late_rows(spark: SparkSession, out: str, behind_minutes: int = 10) -> None:
-    """Judge the records still pending after the stream has ended (no more can come)."""
-    prev = _previous_state(spark, out, None)
-    if prev is None:
-        return
-    pending = spark.read.schema(LATE_COLUMNS).parquet(f"{out}/pending/batch_id={prev.batch_id}")
-    _judge(pending.select(*[c.split()[0] for c in LATE_COLUMNS.split(", ")]), prev.newest_event, behind_minutes * 60 * 1_000_000, out, "final")
+def run_arrivals(wire: DataFrame, arrivals: Store, newest: Store, checkpoint: str,
+                 trigger: str = "1 minute") -> StreamingQuery:
+    """Keep what it takes to tell late records: their times, and the newest times per minute."""
+    position = ["topic", "partition", "offset"]
+    decoded = decode_messages(wire.withColumnRenamed("timestamp", "broker_time"), keep=[*position, "broker_time"])
+    rows = decoded.where(F.col("timestamp").isNotNull()).select(
+        *position, "broker_time", F.col("timestamp").alias("event_time"), F.to_date("broker_time").alias("day"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrivals.append(batch, batch_id)
+        part = arrivals.version(batch.sparkSession).later.get(batch_id)  # gone if rewritten before a rerun
+        written = arrivals.read(batch.sparkSession, [part]) if part else batch
+        newest.append(written.groupBy(F.date_trunc("minute", "broker_time").alias("minute")).agg(
+            F.max("event_time").alias("newest")), batch_id)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
-def _judge(rows: DataFrame, carried, behind_us: int, out: str, tag: str) -> None:
-    late, on_time = late_rows_batch(rows, carried, behind_us)
-    write_once(late, f"{out}/late/part={tag}")
-    write_once(on_time, f"{out}/on_time/part={tag}")
 
+def judge_arrivals(spark: SparkSession, arrivals: Store, newest: Store, since: str | None = None,
+                   behind_minutes: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Late and on-time records, each once, from the day ``since`` on (by default all).
 
-def _previous_state(spark: SparkSession, out: str, batch_id: int | None):
-    """State row of the latest batch before ``batch_id`` (of all batches when None)."""
-    from textflow.session import path_exists
-    if not path_exists(spark, f"{out}/_state"):
-        return None
-    state = spark.read.schema(_STATE_COLUMNS).parquet(f"{out}/_state")
-    if batch_id is not None:
-        state = state.where(F.col("batch_id") < batch_id)
-    rows = state.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return rows[0] if rows else None
+    Records arrive in the order (broker time, topic, partition, offset). One is late if its
+    envelope time is more than ``behind_minutes`` older than the newest one before it. The
+    answer is the same however the stream was cut into micro-batches and in whatever order
+    they came. Earlier days count through their newest times alone; no task sorts more
+    than one minute of records.
+    """
+    order = ["broker_time", "topic", "partition", "offset"]
+    rows = arrivals.read(spark).drop("part")
+    rows = rows if since is None else rows.where(F.col("day") >= F.lit(since).cast("date"))
+    rows = rows.dropDuplicates(order[1:]).withColumn("minute", F.date_trunc("minute", "broker_time"))
+    inside = Window.partitionBy("minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per minute, about half a million a year.
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = newest.read(spark).groupBy("minute").agg(F.max("newest").alias("newest")).select(
+        "minute", F.max("newest").over(earlier).alias("earlier"))
+    ahead = rows.withColumn("inside", F.max("event_time").over(inside)).join(before, "minute")
+    behind = F.unix_micros(F.greatest("inside", "earlier")) - F.unix_micros("event_time")
+    judged = ahead.withColumn("behind_s", F.floor(behind / 1_000_000).cast("long")).withColumn(
+        "late", F.coalesce(behind > behind_minutes * 60_000_000, F.lit(False)))
+    return (judged.where("late").select("topic", "partition", "offset", "event_time", "behind_s"),
+            judged.where("not late").select("topic", "partition", "offset", "event_time"))
 
 
 def delivery_wire_join(reports: DataFrame, wire: DataFrame, slack: str = "1 minute") -> DataFrame:
