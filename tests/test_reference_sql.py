@@ -47,6 +47,9 @@ CASES = {
                                  lake.LAKE_PARTITION_INVENTORY_SQL),
     "token_frequencies_by_language": (lake_jobs.token_frequencies_job, lake.TOKEN_FREQUENCIES_SQL),
     "prediction_coverage_by_topic": (report_jobs.prediction_coverage_job, predictions.PREDICTION_COVERAGE_SQL),
+    "text_keywords": (lake_jobs.text_keywords_job, lake.TEXT_KEYWORDS_SQL),
+    "batch_collisions": (lake_jobs.batch_collisions_job, lake.BATCH_COLLISIONS_SQL),
+    "trace_keys": (report_jobs.trace_keys_job, delivery.TRACE_KEYS_SQL),
     "lake_ingest_throughput": (lake_jobs.lake_ingest_throughput_job, lake.LAKE_INGEST_THROUGHPUT_SQL),
     "prediction_latency_by_batch_size": (report_jobs.prediction_latency_by_batch_size_job,
                                          predictions.PREDICTION_LATENCY_BY_BATCH_SIZE_SQL),

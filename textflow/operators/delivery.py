@@ -76,6 +76,28 @@ def timeout_but_stored(reports: DataFrame, wire: DataFrame) -> DataFrame:
     return timeouts.join(stored, ["topic", "key"]).select("attempt_id", "topic", "key", "n_stored")
 
 
+def trace_keys(reports: DataFrame, wire: DataFrame, predictions: DataFrame) -> DataFrame:
+    """How far each message key got: send attempts, records on the topics, and successful
+    scores, with the earliest time of each; 0 and null where there is nothing.
+
+    Repeated rows count once. The three logs are stacked and counted in one aggregation
+    that Spark combines map-side, so a key that many messages share needs no join.
+    """
+    stage = lambda rows, name, key, time, reached=F.lit(True): rows.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.when(reached, name).alias("stage"), F.col(time).alias("time"))
+    events = stage(once_per_attempt(reports.select("attempt_id", "key", "sent_at")), "sent", "key", "sent_at").unionByName(
+        stage(wire.select(*POSITION, key_text().alias("key"), "timestamp").dropDuplicates(POSITION), "stored", "key",
+              "timestamp")).unionByName(
+        stage(predictions.select("request_id", "row_idx", "text_key", "requested_at", "status_code")
+              .dropDuplicates(["request_id", "row_idx"]), "scored", "text_key", "requested_at", F.col("status_code") == 200))
+    count = lambda name: F.count_if(F.coalesce(F.col("stage") == name, F.lit(False)))
+    first = lambda name: F.min(F.when(F.col("stage") == name, F.col("time")))
+    return events.groupBy("key").agg(
+        count("sent").alias("n_attempts"), first("sent").alias("first_sent_at"),
+        count("stored").alias("n_records"), first("stored").alias("first_stored_at"),
+        count("scored").alias("n_scored"), first("scored").alias("first_scored_at"))
+
+
 # Reference SQL (DuckDB) for the reports above, over views named after the input tables.
 
 DELIVERY_RECONCILIATION_SQL = """
@@ -122,3 +144,16 @@ s AS (SELECT topic, decode(key) AS key, count(DISTINCT (partition, "offset")) AS
       FROM wire_messages WHERE key IS NOT NULL GROUP BY ALL)
 SELECT t.attempt_id, t.topic, t.key, s.n_stored FROM t JOIN s USING (topic, key)
 """
+
+TRACE_KEYS_SQL = """
+WITH e AS (SELECT DISTINCT ON (attempt_id) key, 'sent' AS stage, sent_at AS time FROM delivery_reports
+           UNION ALL
+           SELECT DISTINCT ON (topic, partition, "offset") decode(key), 'stored', timestamp FROM wire_messages
+           UNION ALL
+           SELECT DISTINCT ON (request_id, row_idx) text_key, CASE WHEN status_code = 200 THEN 'scored' END, requested_at
+           FROM prediction_log)
+SELECT key, count(*) FILTER (stage = 'sent') AS n_attempts, min(time) FILTER (stage = 'sent') AS first_sent_at,
+       count(*) FILTER (stage = 'stored') AS n_records, min(time) FILTER (stage = 'stored') AS first_stored_at,
+       count(*) FILTER (stage = 'scored') AS n_scored, min(time) FILTER (stage = 'scored') AS first_scored_at
+FROM e WHERE key IS NOT NULL GROUP BY key
+"""

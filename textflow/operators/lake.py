@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textflow.functions.records import parse_lake_data
 from textflow.functions.text import nfc, words
+from textflow.session import cut
 
 # The languages whose texts are profiled by default (the default route set).
 DEFAULT_LANGUAGES = ("fr", "en", "ar")
@@ -113,6 +114,41 @@ def token_frequencies_by_language(envelopes: DataFrame,
     return top_tokens(token_counts(texts, "language"), "language", k)
 
 
+def text_keywords(envelopes: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each distinct text apart from the others of its language.
+
+    A word scores its occurrences times the log of (texts of the language / texts with the
+    word); ties go to the smaller word. Words of over one in a thousand texts are joined
+    from a short table that every task holds: texts with w distinct words on average can
+    have at most 1,000 w such words, however many texts there are. No other word meets more
+    than a thousandth of the texts in one task.
+    """
+    texts = envelopes.where(F.col("language").isin(list(languages)) & F.col("text").isNotNull()).select(
+        "language", "text", F.sha2("text", 256).alias("text_sha256")).dropDuplicates(["language", "text_sha256"])
+    tokens = texts.select("language", "text_sha256", F.explode(words(F.lower(nfc(F.col("text"))))).alias("token"))
+    counts = cut(tokens.groupBy("language", "text_sha256", "token").agg(F.count("*").alias("n")))
+    n_texts = texts.groupBy("language").agg(F.count("*").alias("n_texts"))  # one row per language
+    spread = cut(counts.groupBy("language", "token").agg(F.count("*").alias("d")).join(F.broadcast(n_texts), "language"))
+    is_common = F.col("d") * 1000 > F.col("n_texts")
+    common = F.broadcast(spread.where(is_common))
+    key = ["language", "token"]
+    counted = counts.join(common, key).unionByName(
+        counts.join(common.select(*key), key, "left_anti").join(spread.where(~is_common), key))
+    scored = counted.withColumn("score", F.round(F.col("n") * F.log(F.col("n_texts") / F.col("d")), 6))
+    best = Window.partitionBy("language", "text_sha256").orderBy(F.desc("score"), "token")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "language", "text_sha256", "rank", "token", "n", "score")
+
+
+def batch_collisions(appends: DataFrame) -> DataFrame:
+    """Batch labels that several micro-batches (``write_id``) used, with what each wrote."""
+    writes = appends.groupBy("batch", "write_id").agg(
+        F.count_distinct(F.struct("language", "file_name")).alias("n_files"), F.count("*").alias("n_rows"))
+    label = Window.partitionBy("batch")
+    return writes.withColumn("n_writes", F.count("*").over(label)).where("n_writes > 1").select(
+        "batch", "write_id", "n_writes", "n_files", "n_rows")
+
+
 def misfiled_flags(lake: DataFrame) -> DataFrame:
     """Lake rows with the folder they belong in (``target_language``) and ``moved``.
 
@@ -163,6 +199,31 @@ SELECT language, CAST(row_number() OVER (PARTITION BY language ORDER BY n DESC,
 FROM c QUALIFY rank <= 20
 """
 
+TEXT_KEYWORDS_SQL = """
+WITH t AS (SELECT DISTINCT json_extract_string(data, '$.language') AS language,
+                  json_extract_string(data, '$.text') AS text
+           FROM lake_records
+           WHERE json_extract_string(data, '$.language') IN ('fr', 'en', 'ar')
+             AND json_extract_string(data, '$.text') IS NOT NULL),
+w AS (SELECT language, text, unnest(regexp_extract_all(lower(nfc_normalize(text)), '[\\pL\\pM\\pN]+')) AS token FROM t),
+c AS (SELECT language, text, token, count(*) AS n FROM w GROUP BY ALL),
+d AS (SELECT language, token, count(*) AS d FROM c GROUP BY ALL),
+s AS (SELECT language, sha256(text) AS text_sha256, token, n,
+             round(n * ln((SELECT count(*) FROM t WHERE t.language = c.language) / d), 6) AS score
+      FROM c JOIN d USING (language, token))
+SELECT language, text_sha256,
+       CAST(row_number() OVER (PARTITION BY language, text_sha256 ORDER BY score DESC, token) AS INTEGER) AS rank,
+       token, n, score
+FROM s QUALIFY rank <= 5
+"""
+
+BATCH_COLLISIONS_SQL = """
+SELECT batch, write_id, count(*) OVER (PARTITION BY batch) AS n_writes, n_files, n_rows
+FROM (SELECT batch, write_id, count(DISTINCT (coalesce('=' || language, ''), file_name)) AS n_files, count(*) AS n_rows
+      FROM lake_appends GROUP BY ALL)
+QUALIFY n_writes > 1
+"""
+
 
 def compact_lake(lake: DataFrame, out_root: str) -> None:
     """Rewrite lake rows under ``out_root`` with few large files per (language, batch).

@@ -14,7 +14,7 @@ TEXT_BUCKETS = ("raw-bucket", "processed-bucket")
 # Key prefix each text bucket's objects must start with.
 ZONE_PREFIX = {"raw-bucket": "raw/", "processed-bucket": "processed/"}
 
-_VERSION_FIELDS = ["last_modified", "version_id", "is_delete_marker", "size", "content"]
+_VERSION_FIELDS = ["last_modified", "version_id", "is_delete_marker", "size"]
 
 
 def current_versions(versions: DataFrame, with_content: bool = True) -> DataFrame:
@@ -22,17 +22,21 @@ def current_versions(versions: DataFrame, with_content: bool = True) -> DataFram
 
     The newest version is picked by a max over (last_modified, version_id, ...), which
     Spark combines map-side: a key with many versions never gathers them in one place.
-    Without ``with_content`` the object bytes are never read or shuffled.
+    Only then is its content fetched, by a join that hashes the narrow side, so object
+    bytes are neither compared nor sorted; without ``with_content`` they are never read.
     """
-    fields = _VERSION_FIELDS if with_content else _VERSION_FIELDS[:-1]
-    newest = F.max(F.struct(*fields))
+    newest = F.max(F.struct(*_VERSION_FIELDS))
     per_key = (versions.groupBy("bucket", "key")
                .agg(newest.alias("_v"), F.count(F.lit(1)).alias("n_versions")))
-    content = F.col("_v.content") if with_content else F.lit(None).cast("binary")
-    return (per_key.where(~F.col("_v.is_delete_marker"))
-            .select("bucket", "key", F.col("_v.version_id").alias("version_id"),
-                    F.col("_v.last_modified").alias("last_modified"), F.col("_v.size").alias("size"),
-                    content.alias("content"), "n_versions"))
+    current = (per_key.where(~F.col("_v.is_delete_marker"))
+               .select("bucket", "key", F.col("_v.version_id").alias("version_id"),
+                       F.col("_v.last_modified").alias("last_modified"), F.col("_v.size").alias("size"), "n_versions"))
+    columns = ["bucket", "key", "version_id", "last_modified", "size"]
+    if not with_content:
+        return current.select(*columns, F.lit(None).cast("binary").alias("content"), "n_versions")
+    content = versions.select("bucket", "key", "version_id", "content")
+    return content.join(current.hint("shuffle_hash"), ["bucket", "key", "version_id"]).select(
+        *columns, "content", "n_versions")
 
 
 def merge_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def merge_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     cols = ["bucket", "key", "version_id", "last_modified", "size", "content"]
     incoming = batch.select(*cols, F.col("is_delete_marker"))
     if target is not None:
-        incoming = incoming.unionByName(target.select(*cols, F.lit(False).alias("is_delete_marker")))
+        version = ["bucket", "key", "version_id"]
+        new = incoming.join(target.select(*version).hint("shuffle_hash"), version, "left_anti")
+        incoming = new.unionByName(target.select(*cols, F.lit(False).alias("is_delete_marker")))
     current = current_versions(incoming)
     return current.select(*cols)
 

@@ -51,3 +51,14 @@ def lake_ingest_throughput_job(spark: SparkSession, root: str) -> DataFrame:
     """Micro-batches, records and bytes per hour of batch time in the lake."""
     use_utc(spark)
     return lake.lake_ingest_throughput(read_table(spark, root, "lake_records"))
+
+
+def text_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five words that set each lake text apart from the others of its language."""
+    use_utc(spark)
+    return lake.text_keywords(lake.read_lake_envelopes(read_table(spark, root, "lake_records")))
+
+
+def batch_collisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Batch labels that more than one micro-batch used, with the files and rows of each."""
+    return lake.batch_collisions(read_table(spark, root, "lake_appends"))

@@ -105,6 +105,12 @@ def slow_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return pr.slow_requests_top_k(_t(spark, root, "prediction_log"))
 
 
+def trace_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each message key followed from send attempt through topic to classifier."""
+    use_utc(spark)
+    return dl.trace_keys(*(_t(spark, root, name) for name in ("delivery_reports", "wire_messages", "prediction_log")))
+
+
 # Annotator labels.
 
 def label_consensus_job(spark: SparkSession, root: str) -> DataFrame:
