@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import brute
 from textflow.schemas import WIRE
-from textflow.session import read_complete, read_table, write_once
+from textflow.session import read_table
 from textflow.streaming import monitors, stateful
 
 
@@ -39,11 +39,15 @@ def shuffled(spark, sf01, tmp_path_factory):
     return folder
 
 
-def _logged(spark, rows, tmp_path):
-    q = monitors.run_row_log(rows, str(tmp_path / "log"), str(tmp_path / "cp"), "available_now")
-    q.awaitTermination()
-    batches = {p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}
-    return read_complete(spark, str(tmp_path / "log"), rows.schema), len(batches)
+def _batches(query):
+    query.awaitTermination()
+    return len({p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0})
+
+
+def _kept(spark, rows, tmp_path):
+    store, dated = monitors.row_store(str(tmp_path / "rows"), rows, "timestamp")
+    n = _batches(monitors.run_rows(dated, store, str(tmp_path / "cp"), "available_now"))
+    return store.read(spark), n
 
 
 def _stream(spark, folder):
@@ -52,14 +56,13 @@ def _stream(spark, folder):
 
 
 def _run(spark, updates, keys, tmp_path):
-    q = monitors.run_update_log(updates, str(tmp_path / "log"), str(tmp_path / "cp"), "available_now")
-    q.awaitTermination()
-    batches = {p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}
-    return monitors.latest_rows(spark, str(tmp_path / "log"), updates.schema, keys), len(batches)
+    store = monitors.update_store(str(tmp_path / "updates"), updates)
+    n = _batches(monitors.run_updates(updates, store, str(tmp_path / "cp"), "available_now"))
+    return monitors.latest_rows(store.read(spark), keys), n
 
 
 def test_first_copies_across_batches(spark, sf01, shuffled, tmp_path):
-    rows, n = _logged(spark, _stream(spark, shuffled), tmp_path)
+    rows, n = _kept(spark, _stream(spark, shuffled), tmp_path)
     latest = stateful.first_copies(rows)
     assert n == 3
     kept, first = [], {}
@@ -71,10 +74,14 @@ def test_first_copies_across_batches(spark, sf01, shuffled, tmp_path):
             kept.append((r["topic"], r["partition"], r["offset"]))
     got = sorted((r.topic, r.partition, r.offset) for r in stateful.kept_rows(latest).collect())
     assert got == sorted(kept)
+    day = {(r["topic"], r["partition"], r["offset"]): brute.naive(r["timestamp"]).date() for r in order}
+    recent = stateful.kept_since(rows, "2026-03-05").collect()
+    assert sorted((r.topic, r.partition, r.offset) for r in recent) == sorted(
+        p for p in kept if day[p] >= dt.date(2026, 3, 5))
 
 
 def test_key_counts_across_batches(spark, sf01, shuffled, tmp_path):
-    rows, n = _logged(spark, _stream(spark, shuffled), tmp_path)
+    rows, n = _kept(spark, _stream(spark, shuffled), tmp_path)
     latest = monitors.key_counts(rows)
     assert n == 3
     want = collections.Counter()
@@ -179,12 +186,22 @@ def test_ingest_metrics_are_corrected_by_late_records(spark, sf01, shuffled, tmp
         table.rewrite(spark, change=monitors.merge_shares)
 
 
-def test_incomplete_attempts_are_not_read(spark, tmp_path):
-    write_once(spark.range(3), str(tmp_path / "log/batch=0"))
-    # What a run that died while it moved its files into place leaves behind.
-    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "log/batch=0/attempt=0"))
-    assert read_complete(spark, str(tmp_path / "log"), "id long").count() == 3
+def test_incomplete_micro_batches_are_not_read(spark, tmp_path):
+    store, dated = monitors.row_store(str(tmp_path), spark.sql("SELECT 1 AS id, timestamp'2026-03-02' AS at"), "at")
+    store.append(dated, 0)
+    # What a run that died while it wrote the next one leaves behind.
+    dated.write.partitionBy("day").parquet(f"{tmp_path}/data/part=batch-1-0")
+    assert store.read(spark).count() == 1
+    store.append(dated, 1)
+    assert store.read(spark).count() == 2
+
+
+def test_a_horizon_limits_the_search_for_copies(spark):
+    copies = spark.sql("""SELECT 't' topic, 0 partition, id offset, binary('k') key, 'd' digest,
+        date_add(date'2026-03-01', int(id)) day, timestamp(date_add(date'2026-03-01', int(id))) timestamp
+        FROM VALUES (0L), (5L), (6L) AS t(id)""")
+    kept = lambda **horizon: [r.offset for r in stateful.kept_since(copies, "2026-03-06", **horizon).collect()]
+    assert (kept(), kept(horizon="7 days"), kept(horizon="2 days")) == ([], [], [5])
 
 
 def test_late_acknowledgements_still_pair(spark):

@@ -17,7 +17,7 @@ from textflow.functions.records import parse_lake_data
 from textflow.operators.wire import POSITION
 from textflow.plans.common import materialize, subscribed
 from textflow.schemas import DELIVERY_REPORT, PREDICTION_LOG, WIRE
-from textflow.session import read_complete, scratch_dir, stream_table, use_utc
+from textflow.session import scratch_dir, stream_table, use_utc
 from textflow.sources.config import load_routes
 from textflow.sources.lake import read_lake
 from textflow.sources.parts import Store
@@ -111,32 +111,34 @@ def publish_processed_job(spark: SparkSession, root: str) -> DataFrame:
     return back.select("topic", "key", "text", "language", "metadata", "timestamp")
 
 
-def _update_log(spark, updates, keys, name):
+def _latest(spark, updates, keys, name):
+    """The current rows of an aggregation once everything available is read."""
     base = scratch_dir(spark, name)
-    q = monitors.run_update_log(updates, f"{base}/log", f"{base}/checkpoint", NOW)
-    q.awaitTermination()
-    return monitors.latest_rows(spark, f"{base}/log", updates.schema, keys)
+    store = monitors.update_store(f"{base}/updates", updates)
+    monitors.run_updates(updates, store, f"{base}/checkpoint", NOW).awaitTermination()
+    return monitors.latest_rows(store.read(spark), keys).select(*updates.columns)
 
 
-def _row_log(spark, rows, name):
-    """Rows of a stream as its log holds them once everything available is read."""
+def _rows(spark, rows, time, name):
+    """Rows of a stream, by ``day`` of their time, once everything available is read."""
     base = scratch_dir(spark, name)
-    monitors.run_row_log(rows, f"{base}/log", f"{base}/checkpoint", NOW).awaitTermination()
-    return read_complete(spark, f"{base}/log", rows.schema)
+    store, dated = monitors.row_store(f"{base}/rows", rows, time)
+    monitors.run_rows(dated, store, f"{base}/checkpoint", NOW).awaitTermination()
+    return store.read(spark).drop("part")
 
 
 def windowed_language_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Texts per declared language in one-minute windows of envelope time, as a stream."""
     use_utc(spark)
     counts = monitors.windowed_language_counts(_wire_stream(spark, root))
-    return _update_log(spark, counts, ["window_start", "language"], "language-windows")
+    return _latest(spark, counts, ["window_start", "language"], "language-windows")
 
 
 def hot_key_detection_job(spark: SparkSession, root: str) -> DataFrame:
     """Keys that dominate a topic in ten-minute windows of broker time, as a stream."""
     use_utc(spark)
     keys = _wire_stream(spark, root, only_subscribed=False).select(*POSITION, "timestamp", "key")
-    return monitors.hot_keys(monitors.key_counts(_row_log(spark, keys, "key-windows")))
+    return monitors.hot_keys(monitors.key_counts(_rows(spark, keys, "timestamp", "key-windows")))
 
 
 def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +152,7 @@ def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _requests(spark, root, name):
     log = stream_table(spark, root, "prediction_log", PREDICTION_LOG)
-    return _row_log(spark, log.select("request_id", "requested_at", "model_version", "status_code"), name)
+    return _rows(spark, log.select("request_id", "requested_at", "model_version", "status_code"), "requested_at", name)
 
 
 def prediction_error_alerts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +171,7 @@ def running_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Running per-topic totals of records, bytes and corrupt payloads, as a stream."""
     use_utc(spark)
     totals = monitors.running_totals(_wire_stream(spark, root, only_subscribed=False))
-    return _update_log(spark, totals, ["topic"], "running-totals")
+    return _latest(spark, totals, ["topic"], "running-totals")
 
 
 def stream_dedup_retries_job(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +179,7 @@ def stream_dedup_retries_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     copies = _wire_stream(spark, root, only_subscribed=False).select(
         *POSITION, "timestamp", "key", stateful.payload_digest().alias("digest"))
-    return stateful.kept_rows(stateful.first_copies(_row_log(spark, copies, "dedup")))
+    return stateful.kept_rows(stateful.first_copies(_rows(spark, copies, "timestamp", "dedup")))
 
 
 def late_row_detection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -197,4 +199,5 @@ def delivery_wire_join_job(spark: SparkSession, root: str) -> DataFrame:
     reports = stream_table(spark, root, "delivery_reports", DELIVERY_REPORT).select(
         "attempt_id", *POSITION, "status", "client_id", "sent_at", "acked_at")
     wire = _wire_stream(spark, root, only_subscribed=False).select(*POSITION, "timestamp")
-    return stateful.delivery_wire_join(_row_log(spark, reports, "reports"), _row_log(spark, wire, "records"))
+    return stateful.delivery_wire_join(_rows(spark, reports, "acked_at", "reports"),
+                                       _rows(spark, wire, "timestamp", "records"))

@@ -174,18 +174,3 @@ def write_once(df: DataFrame, folder: str) -> None:
         if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
             return
     df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-
-
-def read_complete(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """What ``write_once`` completed in the sub-folders of ``folder``; empty if there is nothing.
-
-    Attempts without a ``_SUCCESS`` marker may hold a part of their rows, and a later
-    attempt holds all of them, so only complete attempts are read.
-    """
-    complete = []
-    for batch in list_names(spark, folder):
-        complete += [f"{folder}/{batch}/{name}" for name in list_names(spark, f"{folder}/{batch}")
-                     if name.startswith("attempt=") and path_exists(spark, f"{folder}/{batch}/{name}/_SUCCESS")][:1]
-    if not complete:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(*complete)

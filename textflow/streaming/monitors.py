@@ -2,9 +2,9 @@
 
 Every record counts, however late it arrives, so no monitor drops rows behind a watermark.
 Totals and language windows are update-mode aggregations whose state is a few rows per
-topic or minute. Ingest metrics are kept as shares of windows that add up. Other monitors that first drop copies of a record would have to remember every
-record; their streams log the few columns they need instead, each micro-batch once, and
-the result is computed from the log.
+topic or minute. Ingest metrics are kept as shares of windows that add up. Monitors that
+first drop copies of a record keep the few columns they need by day instead; windows never
+cross a day, so the result for a day reads that day.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from textflow.functions.decode import decode_messages
 from textflow.operators.wire import POSITION, key_text
-from textflow.session import read_complete, write_once
 from textflow.sources.parts import Store
 from textflow.sources.topics import with_trigger
 
@@ -29,34 +28,42 @@ METRICS = ("window_start timestamp, topic string, partition int, word long, offs
            "day date")
 
 
-def run_row_log(rows: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
-    """Log each micro-batch's rows under ``path``, exactly once; ``read_complete`` reads them."""
+def row_store(address: str, rows: DataFrame, time: str) -> tuple[Store, DataFrame]:
+    """A store for the rows of a stream by day of the column ``time``, and the rows as it takes them.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{path}/{BATCH_ID}={batch_id}")
+    A late row joins its own day, so a result for some days reads those days alone.
+    """
+    dated = rows.withColumn("day", F.to_date(time))
+    return Store(address, "parquet", dated.schema, ("day",)), dated
 
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+
+def run_rows(rows: DataFrame, store: Store, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
+    """Keep the rows of a stream in ``store``, each micro-batch exactly once."""
+    return with_trigger(rows.writeStream.foreachBatch(store.append).option("checkpointLocation", checkpoint), trigger).start()
 
 
-def run_update_log(updates: DataFrame, path: str, checkpoint: str,
-                   trigger: str = "1 minute") -> StreamingQuery:
-    """Run an update-mode aggregation, logging each batch's updated rows under ``path``."""
+def update_store(address: str, updates: DataFrame) -> Store:
+    """A store for the updated rows of an aggregation, with the micro-batch each comes from."""
+    return Store(address, "parquet", StructType([*updates.schema.fields, StructField(BATCH_ID, LongType())]), ())
+
+
+def run_updates(updates: DataFrame, store: Store, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
+    """Run an update-mode aggregation and keep what each micro-batch updates in ``store``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), f"{path}/{BATCH_ID}={batch_id}")
+        store.append(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
-def latest_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Current result of an update log: per key, the row of the latest batch."""
-    log = read_complete(spark, path, StructType(schema.fields + [StructField(BATCH_ID, LongType())]))
+def latest_rows(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row that the latest micro-batch updated.
+
+    ``store.rewrite(spark, change=lambda rows: latest_rows(rows, keys))`` tidies a store.
+    """
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_ID).desc())
-    return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*[f.name for f in schema.fields]))
+    return updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def windowed_language_counts(wire: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stateful stream operators Spark has no single built-in for.
 
-- ``first_copies`` / ``kept_rows``: keep the first copy of each keyed message by broker
-  time, however far apart the copies arrive.
+- ``first_copies`` / ``kept_rows`` / ``kept_since``: keep the first copy of each keyed
+  message by broker time, however far apart the copies arrive or within a stated horizon.
 - ``run_arrivals`` / ``judge_arrivals``: flag records whose envelope time trails the newest
   one before them in broker-time order, in whatever order they reach the stream.
 - ``delivery_wire_join``: interval join of delivery reports and the records they name.
@@ -45,10 +45,27 @@ def payload_digest() -> F.Column:
 
 def kept_rows(first: DataFrame) -> DataFrame:
     """The kept copy of each message, as wire columns."""
-    best = first.groupBy("g_topic", "g_key", "g_hash").agg(F.min("first").alias("f"))
-    return best.select(F.col("g_topic").alias("topic"), F.col("f.partition").alias("partition"),
-                       F.col("f.offset").alias("offset"), F.col("f.key").alias("key"),
-                       F.col("f.timestamp").alias("timestamp"))
+    return first.select(F.col("g_topic").alias("topic"), F.col("first.partition").alias("partition"),
+                        F.col("first.offset").alias("offset"), F.col("first.key").alias("key"),
+                        F.col("first.timestamp").alias("timestamp"))
+
+
+def kept_since(copies: DataFrame, since: str, horizon: str | None = None) -> DataFrame:
+    """The messages first seen on the day ``since`` or later: ``kept_rows`` of these days.
+
+    ``copies`` are rows of a store by ``day``. Earlier days are only asked whether they hold
+    a copy. With a ``horizon``, such as ``7 days``, days before it are not read, and a copy
+    that comes later than that counts as a new message; by default no copy is too late.
+    """
+    start = F.lit(since).cast("date")
+    group = ["g_topic", "g_key", "g_hash"]
+    earlier = copies.where(F.col("day") < start)
+    if horizon is not None:
+        earlier = earlier.where(F.col("day") >= start - F.expr(f"INTERVAL {horizon}"))
+    recent = first_copies(copies.where(F.col("day") >= start))
+    # Rows without a key have no copies.
+    seen = first_copies(earlier.where(F.col("key").isNotNull())).select(*group)
+    return kept_rows(recent.join(seen, group, "left_anti"))
 
 
 def arrivals_store(address: str) -> Store:
@@ -111,7 +128,9 @@ def delivery_wire_join(reports: DataFrame, wire: DataFrame, slack: str = "1 minu
     """Pair ok delivery reports with the records they name.
 
     A pair needs equal (topic, partition, offset) and a broker time within
-    [sent_at - slack, acked_at + slack]. Reports and records logged twice count once.
+    [sent_at - slack, acked_at + slack]. Reports and records logged twice count once. For
+    the records of some days, ``reports`` need only hold those acknowledged from the day
+    before on.
     """
     r = (reports.where(F.col("status") == "ok").dropDuplicates(["attempt_id"])
          .select("attempt_id", F.col("topic").alias("r_topic"), F.col("partition").alias("r_partition"),
