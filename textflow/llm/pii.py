@@ -5,8 +5,8 @@ candidates (masked e-mail addresses, national phone numbers, person names) are j
 labelers: a format rule, word lists, the words in front, and a rule against filler digits.
 Each labeler votes for, against, or abstains. Expectation-maximisation over the counts of
 vote patterns estimates how reliable each labeler is and how likely each pattern is to be
-personal data; a logistic span classifier is trained on these soft labels and decides
-which looser candidates are added. Base spans always stay.
+personal data; a logistic classifier that also sees the span itself is trained on these
+soft labels and decides which looser candidates are added. Base spans always stay.
 
 Texts are scanned once. Only pattern counts reach the driver: at most a few thousand rows,
 whatever the size of the corpus.
@@ -15,7 +15,9 @@ whatever the size of the corpus.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,21 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _IP_VALID = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
 
-#: Common given names that may open a person's name.
-GIVEN_NAMES = ("Anna", "Carlos", "Claire", "David", "Elena", "Emma", "Hans", "Ahmed", "Fatima",
-               "James", "Jean", "John", "Juan", "Karim", "Laura", "Maria", "Marie", "Mary",
-               "Michael", "Mohamed", "Omar", "Paul", "Peter", "Pierre", "Robert", "Sarah",
-               "Sofia", "Thomas", "William", "Youssef")
+#: Common given names in English, French, Spanish, German and Arabic.
+GIVEN_NAMES = frozenset("""
+Aaron Adam Adrien Ahmed Aicha Alberto Alejandro Alexander Ali Alice Amina Amy Ana Andrea Andrew Angela Anna Antoine
+Antonio Barbara Benjamin Bernard Brian Camille Carlos Carmen Carol Catherine Charles Charlotte Chloe Christine
+Christopher Claire Claude Daniel David Deborah Diego Dieter Donald Dorothy Edward Elena Elizabeth Emily Emma Eric
+Fatima Fernando Francisco Frank Gabriel George Gerard Greta Hannah Hans Hassan Heinz Helen Helga Henri Henry Ibrahim
+Ingrid Isabelle Jack Jacques James Jane Javier Jean Jennifer Jessica Joan Johann John Jonathan Jorge Joseph Juan
+Julia Julie Julien Karen Karim Karl Katherine Kevin Khalid Klaus Laura Layla Leila Linda Lisa Louis Lucas Lucia Luis
+Manuel Marco Margaret Maria Marie Mark Martin Mary Matthew Michael Michel Miguel Mohamed Monique Mustafa Nadia Nancy
+Nicolas Nicole Nora Olivia Omar Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Rafael Richard
+Robert Rosa Ruth Samira Samuel Sandra Sara Sarah Sofia Stephen Steven Susan Sylvie Thomas Ursula Victor William
+Wolfgang Youssef Yusuf Zainab
+""".split())
+#: Titles that a person's name may follow.
+TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Señor", "Señora")
 #: Words in front of a value that speak for, and against, personal data.
 CUES_FOR = r"(?i)(?:call|phone|tel|fax|mobile|cell|mail|contact|reach|mr|mrs|ms|dr|dear|by|from|name|signed)[\s.:,]*$"
 CUES_AGAINST = r"(?i)(?:version|isbn|issn|order|invoice|item|part|figure|table|page|ticket|ref|no|id|street|saint)[\s.:#]*$"
@@ -45,10 +57,15 @@ DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "fr", "de", "es", "u
 _MASKED = (r"[A-Za-z0-9_.+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}"
            r" ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z]{2,10}(?![A-Za-z])")
 _NATIONAL = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
-_NAME = rf"(?<![A-Za-z])(?:{'|'.join(GIVEN_NAMES)}) [A-Z][A-Za-z'-]{{1,30}}"
+_NAME = (rf"(?<![A-Za-z])(?:{'|'.join(sorted(GIVEN_NAMES))}|(?:{'|'.join(TITLES)})\.?(?: [A-Z][a-z]{{1,20}})?)"
+         r" [A-Z][A-Za-z'-]{1,30}")
 
 VOTES = ("format", "gazetteer", "context", "filler")
+#: What the span classifier sees of a span itself: brackets, hyphens, its length in steps of
+#: six characters up to five, and words beyond two.
+FEATURES = ("brackets", "hyphens", "steps", "words")
 KINDS = ("email", "ip", "card", "phone", "name")
+LOOSE = ("email", "phone", "name")
 
 
 def _span(kind: Column | str, span: Column) -> Column:
@@ -85,13 +102,21 @@ def _votes(kind: str, span: Column) -> list[Column]:
         return [sign(value.rlike(r"^\([0-9]{3}\)|^[0-9]{3}-[0-9]{3}-"), never),
                 sign(_digits(value).rlike("^[2-9]..[2-9]"), _digits(value).rlike("^[01]")), context,
                 sign(never, _digits(value).rlike(r"(\d)\1{5}|0123456|1234567"))]
-    return [sign(value.rlike(r" [A-Z][a-z]+$"), value.rlike(r" [A-Z]{2,}$")), F.lit(1), context, F.lit(0)]
+    first = F.substring_index(value, " ", 1)
+    return [sign(value.rlike(r" [A-Z][a-z]+$"), value.rlike(r" [A-Z]{2,}$")), sign(first.isin(*GIVEN_NAMES), never),
+            context, sign(never, value.rlike(r" (?:Street|Avenue|Road|University|Company|Inc|Ltd)$"))]
+
+
+def _features(value: Column) -> list[Column]:
+    """Small whole numbers that describe a span, one for each of ``FEATURES``."""
+    return [value.rlike(r"[(\[]"), F.contains(value, F.lit("-")), F.least(F.length(value) / 6, F.lit(5)),
+            F.size(F.split(value, " ")) > 2]
 
 
 def _judged(kind: str, placed: Column) -> Column:
     return F.transform(placed, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        *(v.cast("int").alias(n) for n, v in zip(VOTES, _votes(kind, s)))))
+        *(v.cast("int").alias(n) for n, v in zip(VOTES + FEATURES, _votes(kind, s) + _features(s["value"])))))
 
 
 def _candidates(text: Column) -> Column:
@@ -148,30 +173,44 @@ def fit_labelers(patterns: list[tuple[str, tuple[int, ...], int]], rounds: int =
     return belief
 
 
-def _pattern_key(kind: str, votes: tuple[int, ...]) -> str:
-    return ",".join([kind, *map(str, votes)])
+def _inputs(kind: str, votes: tuple[int, ...], features: tuple[int, ...]) -> list[float]:
+    """What the classifier sees: the kind, the votes, and the features of the span for its kind."""
+    by_kind = [float(f) * (kind == k) for k in LOOSE for f in features]
+    return [1.0, *(float(kind == k) for k in LOOSE), *map(float, votes), *by_kind]
 
 
-def _inputs(kind: str, votes: tuple[int, ...]) -> list[float]:
-    return [1.0, *(float(kind == k) for k in KINDS[3:]), *map(float, votes)]
+def fit_span_classifier(patterns, belief, steps: int = 50, penalty: float = 0.01) -> np.ndarray:
+    """Weights of a logistic classifier over spans, trained on the labelers' soft labels.
 
-
-def fit_span_classifier(patterns, belief, steps: int = 400, rate: float = 0.5,
-                        penalty: float = 0.01) -> list[float]:
-    """Weights of a logistic classifier trained on the soft labels of the vote patterns."""
-    rows = [(_inputs(k, v), n, belief[k, v]) for k, v, n in patterns]
-    total = sum(n for _, n, _ in rows) or 1
-    weights = [0.0] * len(_inputs("", (0,) * len(VOTES)))
+    ``patterns`` are rows of (kind, votes, features, count), ``belief`` the probability of
+    each (kind, votes).
+    """
+    x = np.array([_inputs(k, v, f) for k, v, f, _ in patterns])
+    y = np.array([belief[k, v] for k, v, _, _ in patterns])
+    share = np.array([n for *_, n in patterns], dtype=float)
+    share /= share.sum()
+    weights = np.zeros(x.shape[1])
     for _ in range(steps):
-        slope = [penalty * w for w in weights]
-        for x, n, y in rows:
-            p = 1 / (1 + math.exp(-sum(map(float.__mul__, x, weights))))
-            for i, v in enumerate(x):
-                slope[i] += n / total * (p - y) * v
-        weights = [w - rate * g for w, g in zip(weights, slope)]
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        curve = (x * (share * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(weights))
+        step = np.linalg.solve(curve, x.T @ (share * (p - y)) + penalty * weights)
+        weights -= step
+        if np.abs(step).max() < 1e-9:
+            break
     return weights
 
 
+def accepted_patterns(patterns) -> list[str]:
+    """The patterns, as joined by commas, that the trained classifier takes for personal data."""
+    if not patterns:
+        return []
+    votes = Counter()
+    for kind, v, _, n in patterns:
+        votes[kind, v] += n
+    weights = fit_span_classifier(patterns, fit_labelers([(k, v, n) for (k, v), n in votes.items()]))
+    return [",".join(map(str, (k, *v, *f))) for k, v, f, _ in patterns if _inputs(k, v, f) @ weights >= 0]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, spans`` of each row; spans are ``array<struct<kind,start,end>>``.
 
@@ -181,13 +220,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     their own result; an empty table gives an empty one; further columns are left out.
     """
     scanned = land(scan_texts(docs), "personal-data")
-    counts = (scanned.select(F.explode("loose").alias("c")).groupBy("c.kind", *(f"c.{v}" for v in VOTES))
-              .count().collect())  # at most kinds x 3^votes rows
-    patterns = [(r["kind"], tuple(r[v] for v in VOTES), r["count"]) for r in counts]
-    weights = fit_span_classifier(patterns, fit_labelers(patterns)) if patterns else []
-    accepted = [_pattern_key(k, votes) for k, votes, _ in patterns
-                if sum(map(float.__mul__, _inputs(k, votes), weights)) >= 0]
-    key = lambda c: F.concat_ws(",", c["kind"], *(c[v].cast("string") for v in VOTES))
+    names = VOTES + FEATURES
+    counts = (scanned.select(F.explode("loose").alias("c")).groupBy("c.kind", *(f"c.{n}" for n in names))
+              .count().collect())  # votes and features take a few values each: some thousand rows at most
+    accepted = accepted_patterns([(r["kind"], tuple(r[v] for v in VOTES), tuple(r[f] for f in FEATURES), r["count"])
+                                  for r in counts])
+    key = lambda c: F.concat_ws(",", c["kind"], *(c[n].cast("string") for n in names))
     added = F.filter("loose", lambda c: key(c).isin(*accepted) if accepted else F.lit(False))
     spans = F.concat("base", F.transform(added, lambda c: _span(c["kind"], c)))
     ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
