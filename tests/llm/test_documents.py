@@ -1,6 +1,7 @@
 """Near duplicates, fingerprints, mixing and packing against plain statements of their results."""
 
 import hashlib
+import math
 import random
 import zlib
 from array import array
@@ -108,6 +109,21 @@ def test_likeness_of_long_texts(make_docs):
     assert abs(sum(map(str.__eq__, one, two)) / 1024 - want) < 0.045
 
 
+def test_mix_keeps_the_length_profile(make_docs):
+    # The favoured source has the long texts, so equal rates within sources would lengthen the mix.
+    docs = [("w " * 2 ** k, source) for source, longest, times in (("a", 9, 1), ("b", 7, 3), ("c", 6, 3))
+            for k in range(3, longest + 1) for _ in range(times * 2 ** (11 - k))]
+    rows = mixing.mix_sources(make_docs(*docs), share=0.5).collect()
+    mean = lambda words: sum(words(r) * math.log2(r.size) for r in rows) / sum(map(words, rows))
+    profile, mixed = mean(lambda r: r.size), mean(lambda r: r.taken)
+    equal = mean(lambda r: r.size * r.target / r.source_size)
+    assert abs(mixed - profile) < 0.05 < 0.2 < abs(equal - profile)
+    taken = defaultdict(int)
+    for r in rows:
+        taken[docs[r.doc_id - 1][1], r.target] += r.taken
+    assert len(taken) == 3 and all(abs(n - target) <= 8 for (_, target), n in taken.items())
+
+
 @pytest.mark.parametrize("share", [0.5, 1.5])
 def test_mix_with_one_very_long_document(make_docs, share):
     rows = mixing.mix_sources(make_docs(*["w " * 50] * 200, "w " * 4000), share=share).collect()
