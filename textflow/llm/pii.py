@@ -57,7 +57,9 @@ DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "fr", "de", "es", "u
 _MASKED = (r"[A-Za-z0-9_.+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}"
            r" ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z]{2,10}(?![A-Za-z])")
 _NATIONAL = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
-_NAME = (rf"(?<![A-Za-z])(?:{'|'.join(sorted(GIVEN_NAMES))}|(?:{'|'.join(TITLES)})\.?(?: [A-Z][a-z]{{1,20}})?)"
+# Two capitalised words in a row are looked for first, which few places of a text pass.
+_NAME = (r"(?<![A-Za-z])(?=[A-Z][a-zñ]++\.? [A-Z])"
+         rf"(?:{'|'.join(sorted(GIVEN_NAMES))}|(?:{'|'.join(TITLES)})\.?(?: [A-Z][a-z]{{1,20}})?)"
          r" [A-Z][A-Za-z'-]{1,30}")
 
 VOTES = ("format", "gazetteer", "context", "filler")
