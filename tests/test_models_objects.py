@@ -318,21 +318,6 @@ def test_read_lake_envelopes(spark, root):
     assert got == want
 
 
-def test_merge_survives_a_half_written_snapshot(spark, sf01, tmp_path):
-    from pyspark.sql import functions as F
-    from textflow.operators.objects import current_versions, merge_into
-    from textflow.session import read_table
-    versions = read_table(spark, sf01, "text_objects")
-    table = str(tmp_path / "keyed")
-    merge_into(spark, table, versions.where(F.col("last_modified") < "2026-02-24"))
-    (tmp_path / "keyed" / "v=1").mkdir()
-    (tmp_path / "keyed" / "v=1" / "part-half.parquet").write_bytes(b"")
-    last = merge_into(spark, table, versions.where(F.col("last_modified") >= "2026-02-24"))
-    assert last.endswith("v=2")
-    want = {(r.bucket, r.key, r.version_id) for r in current_versions(versions).collect()}
-    assert {(r.bucket, r.key, r.version_id) for r in spark.read.parquet(last).collect()} == want
-
-
 def test_fast_listing_matches_on_ordinary_corpora(spark, tmp_path):
     # Made-up objects without hidden names or empty files, where both listings agree.
     zone = str(tmp_path / "zone")

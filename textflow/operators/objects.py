@@ -39,22 +39,6 @@ def current_versions(versions: DataFrame, with_content: bool = True) -> DataFram
         *columns, "content", "n_versions")
 
 
-def merge_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of versions into a keyed table of current objects.
-
-    Per (bucket, key) the newest of the target row and the batch's versions wins; a
-    winning delete marker removes the key. Merging the same batch again changes nothing.
-    """
-    cols = ["bucket", "key", "version_id", "last_modified", "size", "content"]
-    incoming = batch.select(*cols, F.col("is_delete_marker"))
-    if target is not None:
-        version = ["bucket", "key", "version_id"]
-        new = incoming.join(target.select(*version).hint("shuffle_hash"), version, "left_anti")
-        incoming = new.unionByName(target.select(*cols, F.lit(False).alias("is_delete_marker")))
-    current = current_versions(incoming)
-    return current.select(*cols)
-
-
 def content_text(content: Column | str = "content") -> Column:
     """Object bytes decoded as UTF-8, invalid bytes replaced by U+FFFD."""
     content = F.col(content) if isinstance(content, str) else content
@@ -202,21 +186,3 @@ SELECT *, CAST(sum(bytes_added) OVER (PARTITION BY bucket ORDER BY day) AS BIGIN
           AS cum_bytes_added
 FROM d
 """
-
-
-def merge_into(spark, table: str, batch: DataFrame) -> str:
-    """Merge a batch of versions into the keyed table stored under ``table``.
-
-    Each merge writes the table's next snapshot (``table/v=<n>``) from the current one
-    and the batch, and readers take the newest complete snapshot, so a reader never sees
-    a half-merged table. Returns the new snapshot's path.
-    """
-    from textflow.session import list_names, path_exists
-    numbers = sorted(int(d[2:]) for d in list_names(spark, table) if d.startswith("v="))
-    done = [n for n in numbers if path_exists(spark, f"{table}/v={n}/_SUCCESS")]
-    target = spark.read.parquet(f"{table}/v={done[-1]}") if done else None
-    # A merge that died half way left a snapshot without its success marker; the next
-    # one takes a fresh number and readers keep using the last complete snapshot.
-    nxt = f"{table}/v={(numbers[-1] + 1) if numbers else 0}"
-    merge_versions(target, batch).write.mode("errorifexists").parquet(nxt)
-    return nxt
