@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from textflow.operators.lake import repair_misfiled
+from textflow.operators import lake as lake_reports
+from textflow.operators.lake import read_repaired, repair_misfiled
 from textflow.sources import objects as zones
 from textflow.sources.lake import read_lake, write_fresh_lake
 from textflow.sources.topics import Transport, read_topics
@@ -60,14 +61,32 @@ def test_large_folders_are_split_and_null_batches_kept(spark, tmp_path):
     assert back.where("language = 'en'").select("file_name").distinct().count() > 1
 
 
-def test_repaired_lake_is_read_back(spark, tmp_path):
+def test_repair_rewrites_only_folders_with_misfiled_records(spark, tmp_path):
     right, wrong = '{"text":"a","language":"en"}', '{"text":"b","language":"fr"}'
-    lake = spark.createDataFrame([(right, "en", "1"), (wrong, "en", "1"), (wrong, "fr", "1"), ("{}", "en", "1")],
-                                 "data string, language string, batch string")
-    repaired = {tuple(r) for r in repair_misfiled(lake, str(tmp_path)).collect()}
-    assert repaired == {("en", "1", right, False), ("fr", "1", wrong, True), ("fr", "1", wrong, False),
-                        (None, "1", "{}", True)}
-    assert read_lake(spark, f"{tmp_path}/lake").count() == 4
+    rows = [(right, "en", "1"), (wrong, "en", "1"), (wrong, "fr", "1"), ("{}", "en", "1"), (right, None, "1"),
+            ("{}", None, "2"), (right, "en", "2")]
+    lake = spark.createDataFrame(rows, "data string, language string, batch string")
+    repaired = sorted(map(str, map(tuple, repair_misfiled(lake, str(tmp_path / "new")).collect())))
+    assert repaired == sorted(map(str, [
+        ("en", "1", right, False), ("fr", "1", wrong, True), ("fr", "1", wrong, False), (None, "1", "{}", True),
+        ("en", "1", right, True), (None, "2", "{}", False), ("en", "2", right, False)]))
+    assert read_lake(spark, f"{tmp_path}/new/lake").count() == 4  # the folders en/1 and null/1
+    clean = lake.where("batch = '2'")
+    assert repair_misfiled(clean, str(tmp_path / "clean")).where("not moved").count() == 2
+
+
+def test_readers_keep_the_old_lake_until_a_repair_is_complete(spark, tmp_path, monkeypatch):
+    wrong = '{"text":"b","language":"fr"}'
+    lake = spark.createDataFrame([(wrong, "en", "1")], "data string, language string, batch string")
+
+    def fail(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(lake_reports, "put_file", fail)
+        repair_misfiled(lake, str(tmp_path / "first"))
+    assert [tuple(r) for r in read_repaired(lake, str(tmp_path / "first")).collect()] == [("en", "1", wrong, False)]
+    assert [tuple(r) for r in repair_misfiled(lake, str(tmp_path / "second")).collect()] == [("fr", "1", wrong, True)]
 
 
 def test_cap_below_one_landed_file_is_refused(spark, tmp_path):

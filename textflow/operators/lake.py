@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from textflow.functions.records import parse_lake_data
 from textflow.functions.text import nfc, words
-from textflow.session import cut
+from textflow.session import cut, path_exists, put_file
 
 # The languages whose texts are profiled by default (the default route set).
 DEFAULT_LANGUAGES = ("fr", "en", "ar")
@@ -237,20 +237,43 @@ def compact_lake(lake: DataFrame, out_root: str) -> None:
 
 
 def repair_misfiled(lake: DataFrame, out_root: str) -> DataFrame:
-    """Write the lake to ``out_root`` with every record under its own envelope language.
+    """Put every record under its own envelope language, rewriting only folders with misfiled ones.
 
-    Returns the repaired lake, read back from its root: ``language``, ``batch``, ``data``
-    and ``moved``. Moved lines keep a ``moved`` mark beside their unchanged ``data``; other
-    lines stay as they were, in the same folder and batch. Readers switch to the new root
-    in one step, so no record is seen twice or missed while the repair runs.
+    The lines of those folders are written under ``out_root``, a new folder, each where it
+    belongs; all other files stay as they are. Returns ``read_repaired`` of the result.
     """
-    from textflow.sources.lake import REPAIRED_FILE, write_fresh_lake
-    spark, root = lake.sparkSession, f"{out_root}/lake"
-    marked = misfiled_flags(lake).select(F.col("target_language").alias("language"), "batch", "data",
-                                         F.when(F.col("moved"), True).alias("moved"))
-    write_fresh_lake(marked, root, marks=("moved",))
-    return spark.read.schema(REPAIRED_FILE).json(root).select(
-        "language", "batch", "data", F.coalesce("moved", F.lit(False)).alias("moved"))
+    from textflow.sources.lake import write_fresh_lake
+    spark = lake.sparkSession
+    marked = misfiled_flags(lake)
+    marked.where("moved").select("language", "batch").distinct().write.parquet(f"{out_root}/replaced")
+    affected = _in_folders(marked, spark.read.parquet(f"{out_root}/replaced"), "left_semi")
+    write_fresh_lake(affected.select(F.col("target_language").alias("language"), "batch", "data",
+                                     F.when(F.col("moved"), True).alias("moved")), f"{out_root}/lake", marks=("moved",))
+    put_file(spark, f"{out_root}/done", b"")
+    return read_repaired(lake, out_root)
+
+
+def read_repaired(lake: DataFrame, out_root: str) -> DataFrame:
+    """``language``, ``batch``, ``data`` and ``moved`` of a lake and its repair in ``out_root``.
+
+    Until the repair is complete this is the lake as it was; from then on its rewritten
+    folders come from the repair. One file makes the change, so no record is seen twice or
+    missed. A repair that died is never read, and the next one takes another folder.
+    """
+    from textflow.sources.lake import REPAIRED_FILE
+    spark, columns = lake.sparkSession, ["language", "batch", "data"]
+    if not path_exists(spark, f"{out_root}/done"):
+        return lake.select(*columns, F.lit(False).alias("moved"))
+    same = _in_folders(lake, spark.read.parquet(f"{out_root}/replaced"), "left_anti")
+    rewritten = spark.read.schema(REPAIRED_FILE).json(f"{out_root}/lake")
+    return same.select(*columns, F.lit(False).alias("moved")).unionByName(
+        rewritten.select(*columns, F.coalesce("moved", F.lit(False)).alias("moved")))
+
+
+def _in_folders(lake: DataFrame, folders: DataFrame, how: str) -> DataFrame:
+    """Lake rows in (``left_semi``) or outside (``left_anti``) the given folders, null ones included."""
+    f = folders.select(F.col("language").alias("_l"), F.col("batch").alias("_b"))
+    return lake.join(f, lake["language"].eqNullSafe(f["_l"]) & lake["batch"].eqNullSafe(f["_b"]), how)
 
 
 LAKE_INGEST_THROUGHPUT_SQL = """

@@ -113,9 +113,9 @@ def publish_texts_to_topics_job(spark: SparkSession, root: str) -> DataFrame:
                        "text", "language", "metadata", "timestamp")
 
 
-
 def repair_misfiled_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lake records moved to the folder of their own envelope language, in a new root."""
+    """Lake records moved to the folder of their own envelope language; only folders that
+    hold misfiled records are rewritten."""
     use_utc(spark)
     base = scratch_dir(spark, "repaired")
     return lk.repair_misfiled(read_table(spark, root, "lake_records"), base)
