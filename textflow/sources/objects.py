@@ -168,8 +168,14 @@ class ObjectZone(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make the ``textflow_objects`` data source known to the session."""
-    spark.dataSource.register(ObjectZone)
+    """Make the ``textflow_objects`` data source known to the session.
+
+    Spark looks data sources up in the session that is active in the calling thread. After a
+    stream's micro-batches that can be a copy of the session, so that one gets the source too.
+    """
+    for session in (spark, SparkSession.getActiveSession()):
+        if session is not None:
+            session.dataSource.register(ObjectZone)
 
 
 def key_problem(key: F.Column) -> F.Column:
