@@ -92,3 +92,15 @@ def test_readers_keep_the_old_lake_until_a_repair_is_complete(spark, tmp_path, m
 def test_cap_below_one_landed_file_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="cap of 100"):
         read_topics(spark, Transport.files(str(tmp_path), records_per_file=1000), ["t"], max_per_trigger=100)
+
+
+def test_objects_are_stored_while_another_session_is_active(spark, tmp_path):
+    rows = spark.createDataFrame([("a.txt", "one")], "key string, text string")
+    other = spark.newSession()
+    sessions = spark.sparkContext._jvm.org.apache.spark.sql.classic.SparkSession
+    sessions.setActiveSession(other._jsparkSession)
+    try:
+        zones.write_text_objects(rows, {"raw": str(tmp_path / "zone")})
+    finally:
+        sessions.setActiveSession(spark._jsparkSession)
+    assert [r.key for r in zones.list_objects(spark, str(tmp_path / "zone")).collect()] == ["a.txt"]

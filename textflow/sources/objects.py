@@ -171,11 +171,11 @@ def register(spark: SparkSession) -> None:
     """Make the ``textflow_objects`` data source known to the session.
 
     Spark looks data sources up in the session that is active in the calling thread. After a
-    stream's micro-batches that can be a copy of the session, so that one gets the source too.
+    stream's micro-batches that can be a copy of the session, so the given one is made active.
     """
-    for session in (spark, SparkSession.getActiveSession()):
-        if session is not None:
-            session.dataSource.register(ObjectZone)
+    spark.dataSource.register(ObjectZone)
+    sessions = spark.sparkContext._jvm.org.apache.spark.sql.classic.SparkSession
+    sessions.setActiveSession(spark._jsparkSession)
 
 
 def key_problem(key: F.Column) -> F.Column:
