@@ -1,5 +1,7 @@
 """Zone listings, lookups and lake rewrites on small made-up objects and records."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,33 @@ def test_large_folders_are_split_and_null_batches_kept(spark, tmp_path):
     assert back.where("language = 'en'").select("file_name").distinct().count() > 1
 
 
+def _tasks_of(spark, action):
+    """The result of ``action`` and the most tasks that one of its stages ran."""
+    context = spark.sparkContext
+    context.setJobGroup("counted", "")
+    result = action()
+    jobs = context.statusTracker().getJobIdsForGroup("counted")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for j in jobs for s in context.statusTracker().getJobInfo(j).stageIds]
+    return result, max((context.statusTracker().getStageInfo(s).numTasks for s in stages), default=0)
+
+
+def test_many_small_folders(spark, tmp_path):
+    odd = ["a b", "50%", "x=y", "q?", "[z]", "é", 'say "so"', "{}", "#1", "a/b", "back\\slash", "it's", "^", "1:2", "*"]
+    rows = [("{}", "en", value) for value in odd + [f"b{i}" for i in range(150)]] + [("{}", "", "b1"), ("{}", None, "b1")]
+    root = str(tmp_path / "lake")
+    write_fresh_lake(spark.createDataFrame(rows, "data string, language string, batch string"), root)
+    # One file in each folder, and nothing else; no language is one folder.
+    held = [names for _, folders, names in os.walk(root) if not folders]
+    assert len(held) == len(rows) - 1 and all(len(names) == 1 for names in held)
+    back, tasks = _tasks_of(spark, lambda: read_lake(spark, root))
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(map(str, (tuple(r)[:3] for r in back.collect()))) == sorted(str((d, k or None, b)) for d, k, b in rows)
+    with pytest.raises(FileExistsError):
+        write_fresh_lake(back, root)
+
+
+
 def test_repair_rewrites_only_folders_with_misfiled_records(spark, tmp_path):
     right, wrong = '{"text":"a","language":"en"}', '{"text":"b","language":"fr"}'
     rows = [(right, "en", "1"), (wrong, "en", "1"), (wrong, "fr", "1"), ("{}", "en", "1"), (right, None, "1"),

@@ -10,6 +10,7 @@ from textflow.functions.envelope import (
     assign_message_key, build_envelope, encode_messages, route_by_language, validate_language,
 )
 from textflow.operators import lake as lk
+from textflow.plans.common import materialize
 from textflow.session import read_table, scratch_dir, use_utc
 from textflow.sources import objects as zones
 from textflow.sources.config import load_routes
@@ -85,7 +86,8 @@ def lake_compaction_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = scratch_dir(spark, "compacted")
     lk.compact_lake(read_table(spark, root, "lake_records"), f"{base}/lake")
-    back = read_lake(spark, f"{base}/lake")
+    # Many small files are opened once, not for each use of their lines.
+    back = materialize(read_lake(spark, f"{base}/lake"), f"{base}/read-back")
     files = back.groupBy("language", "batch").agg(F.count_distinct("file_name").alias("n_files_after"))
     from textflow.operators.stats import join_null_safe
     return join_null_safe(back.select("language", "batch", "data"), files, ["language", "batch"])
