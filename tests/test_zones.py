@@ -90,6 +90,15 @@ def test_many_small_folders(spark, tmp_path):
 
 
 
+def test_deduplicated_lake_holds_one_file_for_each_folder(spark, tmp_path):
+    rows = [(f'{{"text":"{i % 40}","language":"en"}}', "en", f"b{i}") for i in range(80)]
+    report = lake_reports.lake_dedup_report(spark.createDataFrame(rows, "data string, language string, batch string"))
+    lake_reports.write_deduplicated_lake(report, str(tmp_path / "lake"))
+    held = [names for _, folders, names in os.walk(tmp_path / "lake") if not folders]
+    assert len(held) == 40 and all(len(names) == 1 for names in held)
+
+
+
 def test_repair_rewrites_only_folders_with_misfiled_records(spark, tmp_path):
     right, wrong = '{"text":"a","language":"en"}', '{"text":"b","language":"fr"}'
     rows = [(right, "en", "1"), (wrong, "en", "1"), (wrong, "fr", "1"), ("{}", "en", "1"), (right, None, "1"),
