@@ -98,6 +98,15 @@ def test_deduplicated_lake_holds_one_file_for_each_folder(spark, tmp_path):
     assert len(held) == 40 and all(len(names) == 1 for names in held)
 
 
+def test_a_repair_with_many_folders_is_listed_by_few_tasks(spark, tmp_path):
+    rows = [('{"language":"fr"}', "en", f"b{i}") for i in range(100)]
+    repair = str(tmp_path / "repair")
+    lake = spark.createDataFrame(rows, "data string, language string, batch string")
+    repair_misfiled(lake, repair)
+    repaired, tasks = _tasks_of(spark, lambda: read_repaired(lake, repair))
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
+    assert repaired.where("moved and language = 'fr'").count() == 100
+
 
 def test_repair_rewrites_only_folders_with_misfiled_records(spark, tmp_path):
     right, wrong = '{"text":"a","language":"en"}', '{"text":"b","language":"fr"}'

@@ -260,12 +260,12 @@ def read_repaired(lake: DataFrame, out_root: str) -> DataFrame:
     folders come from the repair. One file makes the change, so no record is seen twice or
     missed. A repair that died is never read, and the next one takes another folder.
     """
-    from textflow.sources.lake import REPAIRED_FILE
+    from textflow.sources.lake import REPAIRED_FILE, read_lines
     spark, columns = lake.sparkSession, ["language", "batch", "data"]
     if not path_exists(spark, f"{out_root}/done"):
         return lake.select(*columns, F.lit(False).alias("moved"))
     same = _in_folders(lake, spark.read.parquet(f"{out_root}/replaced"), "left_anti")
-    rewritten = spark.read.schema(REPAIRED_FILE).json(f"{out_root}/lake")
+    rewritten = read_lines(spark, f"{out_root}/lake", REPAIRED_FILE)
     return same.select(*columns, F.lit(False).alias("moved")).unionByName(
         rewritten.select(*columns, F.coalesce("moved", F.lit(False)).alias("moved")))
 
