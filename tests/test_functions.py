@@ -1,6 +1,7 @@
 """Envelope functions on small rows built here, including odd and hostile ones."""
 
 import datetime as dt
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -184,6 +185,20 @@ def test_large_lake_folders_are_split(spark, tmp_path):
     assert 2 <= len(files["en"]) <= 7 and len(files["fr"]) == 1 and len(files[None]) == 1
 
 
+def test_rows_of_one_batch_keep_one_label(spark, tmp_path):
+    # Made-up packed records of one large folder.
+    from textflow.sources.lake import read_lake, write_fresh_lake
+    rows = [(f'{{"text":"{"x" * 600} {i}"}}', "en") for i in range(50)]
+    stamped = stamp_batch(spark.createDataFrame(rows, "data string, language string"))
+    first = {r.batch for r in stamped.collect()}
+    time.sleep(1.1)
+    assert {r.batch for r in stamped.collect()} == first and len(first) == 1
+    write_fresh_lake(stamped, str(tmp_path / "lake"), target_bytes=10_000)
+    back = read_lake(spark, str(tmp_path / "lake"))
+    assert {r.batch for r in back.collect()} == first
+    assert back.select("file_name").distinct().count() > 1
+
+
 def test_batch_lake_appends(spark, tmp_path):
     # Made-up packed records appended twice to one batch-written lake.
     from textflow.sources.lake import read_lake, write_processed
