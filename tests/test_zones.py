@@ -89,6 +89,14 @@ def test_many_small_folders(spark, tmp_path):
         write_fresh_lake(back, root)
 
 
+def test_folders_of_some_size_are_written_by_tasks_of_their_own(spark, tmp_path):
+    rows = [(f'{{"text":"{"x" * 100}{i}"}}', "en", f"b{i % 30}") for i in range(120)]
+    root = str(tmp_path / "lake")
+    write_fresh_lake(spark.createDataFrame(rows, "data string, language string, batch string"), root, target_bytes=500)
+    # Files are numbered by task.
+    files = read_lake(spark, root).select("batch", "file_name").distinct().collect()
+    assert len({f.batch for f in files}) == len({f.file_name for f in files}) == len(files) == 30
+
 
 def test_deduplicated_lake_holds_one_file_for_each_folder(spark, tmp_path):
     rows = [(f'{{"text":"{i % 40}","language":"en"}}', "en", f"b{i}") for i in range(80)]
