@@ -81,6 +81,16 @@ def test_nearest_vectors_of_a_small_table(spark):
     assert {r.vec_id for r in found if r.query_id == 0} == {1, 2, 50}
 
 
+def test_nearest_vectors_in_many_blocks_and_parts(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((400, 16)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, vectors.nearest_vectors(df, every=20).collect()))
+    # However small the tasks are cut, they find the same.
+    assert sorted(map(tuple, vectors.nearest_vectors(df, every=20, block=(50, 100), guests=6).collect())) == whole
+    assert len(whole) == 100
+
+
 def test_archive_records(spark):
     page = ('<html lang="en"><head><title>A &amp; B</title><script>var x="</p>"</script></head><body><!-- no -->'
             '<p>One <b>two</b></p><a href="/x">three</a></body></html>')

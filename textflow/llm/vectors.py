@@ -7,17 +7,15 @@ slots is the sum of the squared distances to the borders crossed, and smaller is
 The candidates of all tables are merged and ranked by their exact cosine.
 
 Copies of a vector are one entry: only the smallest ids of a vector can be among the
-nearest, so the rest is left out without changing a result. Buckets are gathered into
-cells of about equal size, a full cell is cut into blocks, and each block is searched by
-the queries that visit one of its buckets. Queries that meet too few vectors this way, as in
-small tables or far from all others, are compared with every vector, block by block.
+nearest, so the rest is left out without changing a result. The entries are cut into blocks and
+the queries into parts, and each pair of a block and a part is one task's work. A block's
+buckets are worked out where it is searched, so no vector is stored once for each table, and a
+task holds only the best of each query. Queries that meet too few vectors this way, as in
+small tables or far from all others, visit every bucket.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,10 +29,12 @@ DIRECTIONS = 8
 SLOT = 2.2
 #: Buckets a query visits in each table.
 PROBES = 50
-#: Vectors that are searched together.
-BLOCK = 4_000
-#: Queries compared with all vectors of a block together.
-GUESTS = 500
+#: Vectors that are searched together: at least, to keep all cores busy, and at most.
+BLOCK = (4_000, 100_000)
+#: Queries that are compared with a block by one task.
+GUESTS = 50_000
+#: Pairs of a query and a vector whose cosines are held at a time.
+PAIRS = 10_000_000
 
 
 def _projections(dim: int, tables: int, directions: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -50,35 +50,36 @@ def _slots(vectors: np.ndarray, tables: int, directions: int, slot: float) -> np
     return (unit @ lines / slot + shifts).reshape(len(vectors), tables, directions)
 
 
-def probe_order(inside: np.ndarray, probes: int) -> list[tuple[tuple[int, int], ...]]:
-    """The ``probes`` likeliest sets of moved slots, as (direction, step) pairs; none moved first.
+def _crossings(places: np.ndarray) -> np.ndarray:
+    """Squared distances to the border below, to none and to the border above: queries x directions x 3."""
+    inside = places - np.floor(places)
+    return np.stack([inside ** 2, np.zeros_like(inside), (1 - inside) ** 2], axis=-1)
+
+
+def reach(places: np.ndarray, probes: int) -> np.ndarray:
+    """The score of the last bucket that each query visits, if it visits the ``probes`` likeliest.
 
-    ``inside`` tells how far into its slot each projection lies, from 0 to 1. Moves are
-    sorted by the squared distance to the border they cross. From a set, the next ones
-    replace its last move by the following one or add that one, so a heap yields all sets
-    in order of their sum.
+    ``places`` are positions in slot widths, queries x directions. Scores grow with every
+    direction, so the smallest sums over some directions lead to the smallest over all.
     """
-    moves = sorted([(x * x, i, -1) for i, x in enumerate(inside)] + [((1 - x) ** 2, i, 1) for i, x in enumerate(inside)])
-    order, heap = [()], [(moves[0][0], (0,))]
-    while heap and len(order) < probes:
-        cost, chosen = heapq.heappop(heap)
-        picked = [moves[j][1:] for j in chosen]
-        if len({i for i, _ in picked}) == len(picked):
-            order.append(tuple(picked))
-        last = chosen[-1]
-        if last + 1 < len(moves):
-            step = moves[last + 1][0]
-            heapq.heappush(heap, (cost - moves[last][0] + step, (*chosen[:-1], last + 1)))
-            heapq.heappush(heap, (cost + step, (*chosen, last + 1)))
-    return order
-
-
-def _bucket(table: int, slots: np.ndarray) -> int:
-    """A bucket's number, mixed from its table and slots."""
-    number = table + 1
-    for slot in slots:
-        number = (number * 1_000_003 + int(slot) + 5_000) % 9_223_372_036_854_775_783
-    return number
+    sums = np.zeros((len(places), 1))
+    for steps in _crossings(places).transpose(1, 0, 2):
+        sums = (sums[:, :, None] + steps[:, None, :]).reshape(len(places), -1)
+        if sums.shape[1] > probes:
+            sums = np.partition(sums, probes - 1, axis=1)[:, :probes]
+    return sums.max(axis=1)
+
+
+def visited(places: np.ndarray, buckets: np.ndarray, probes: int) -> np.ndarray:
+    """Which buckets (rows of slots) each query visits: buckets x queries."""
+    own, steps = np.floor(places).astype(int), _crossings(places)
+    scores = np.zeros((len(buckets), len(places)))
+    for i in range(places.shape[1]):
+        values, at = np.unique(buckets[:, i], return_inverse=True)
+        moves = values[None, :] - own[:, i, None]
+        cost = np.take_along_axis(steps[:, i], np.clip(moves + 1, 0, 2), axis=1)
+        scores += np.where(np.abs(moves) <= 1, cost, np.inf).T[at]
+    return scores <= reach(places, probes)
 
 
 def cosines(queries: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -97,7 +98,7 @@ def _usable(vectors: DataFrame, embedding: str) -> DataFrame:
 
 def nearest_vectors(vectors: DataFrame, every: int = 50, neighbours: int = 5, embedding: str = "embedding",
                     tables: int = TABLES, directions: int = DIRECTIONS, slot: float = SLOT,
-                    probes: int = PROBES, block: int = BLOCK) -> DataFrame:
+                    probes: int = PROBES, block: tuple[int, int] = BLOCK, guests: int = GUESTS) -> DataFrame:
     """The vectors nearest to each query by cosine: ``query_id, rank, vec_id, score``.
 
     Queries are the rows whose id ``every`` divides; candidates are all other rows. Ties go
@@ -111,79 +112,65 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, neighbours: int = 5, em
     copies = Window.partitionBy("vector").orderBy("vec_id")
     entries = usable.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
     entries = land(entries.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-    cells = max(1, entries.count() // block)
-    queries = usable.where(F.col("vec_id") % every == 0).distinct()
-    exact = usable.schema["vector"].dataType.simpleString()
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby(batch["vector"].map(len)):
-                slots = np.floor(_slots(np.stack(part["vector"]), tables, directions, slot)).astype(int)
-                for t in range(tables):
-                    numbers = [_bucket(t, s) for s in slots[:, t]]
-                    yield part.assign(bucket=numbers, cell=[t * cells + n % cells for n in numbers])
-
-    def probing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for query_id, vector in zip(batch["vec_id"], batch["vector"]):
-                visits: dict[int, list[int]] = {}
-                for t, place in enumerate(_slots(vector[None], tables, directions, slot)[0]):
-                    own = np.floor(place).astype(int)
-                    for moved in probe_order(place - own, probes):
-                        near = own.copy()
-                        for i, step in moved:
-                            near[i] += step
-                        number = _bucket(t, near)
-                        visits.setdefault(t * cells + number % cells, []).append(number)
-                yield pd.DataFrame({"query_id": query_id, "query": [vector] * len(visits),
-                                    "buckets": list(visits.values()), "cell": list(visits)})
-
-    index = entries.mapInPandas(hashed, f"vector {exact}, ids array<long>, bucket long, cell int")
-    index = land(index.withColumn("spread", F.xxhash64("vector")), "vector-index")
-    sizes = index.groupBy("cell").agg(F.ceil(F.count("*") / (2 * block)).cast("int").alias("blocks"))
-    index = index.join(sizes, "cell").select(
-        "cell", "bucket", "vector", "ids", F.pmod("spread", "blocks").cast("int").alias("block"))
-    visits = queries.mapInPandas(probing, f"query_id long, query {exact}, buckets array<long>, cell int")
-    visits = visits.join(sizes.toDF("cell", "parts"), "cell").select(
-        "cell", "query_id", "query", "buckets", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"))
-
-    def search(visiting: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        guests: dict[int, list[int]] = {}
-        for i, buckets in enumerate(visiting["buckets"]):
-            for number in buckets:
-                guests.setdefault(number, []).append(i)
-        found: dict[int, list] = {}
-        for number, members in held.groupby("bucket") if guests else ():
-            for dim, part in members.groupby(members["vector"].map(len)):
-                come = [i for i in guests.get(number, ()) if len(visiting["query"].iat[i]) == dim]
-                if come:
-                    scores = cosines(np.stack(visiting["query"].iloc[come]), np.stack(part["vector"]))
-                    for i, row in zip(come, scores):
-                        found.setdefault(i, []).append((row, part["ids"].to_numpy()))
-        rows = []
-        for i, parts in found.items():
-            query_id, scores = visiting["query_id"].iat[i], np.concatenate([p[0] for p in parts])
-            ids, kept = np.concatenate([p[1] for p in parts]), min(len(scores), neighbours + 1)
-            for j in np.flatnonzero(scores >= np.partition(scores, -kept)[-kept]):
-                rows += [(query_id, v, scores[j]) for v in ids[j] if v != query_id]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
-    found = visits.groupBy("cell", "block").cogroup(index.groupBy("cell", "block")).applyInPandas(
-        search, "query_id long, vec_id long, score double")
-    found = land(found, "vectors-found")
+    n, cores = entries.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(n // block[0], max(2 * cores, n // block[1])))
+    queries = land(usable.where(F.col("vec_id") % every == 0).distinct(), "query-vectors")
+
+    def best(asking: pd.DataFrame, held: pd.DataFrame, everywhere: bool):
+        """Per query, its number, the entries nearest to it among those it visits, and their cosines."""
+        members, questions = np.stack(held["vector"]), np.stack(asking["query"])
+        unit = lambda x: (x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)).astype(np.float32)
+        short_members, short_questions = unit(members), unit(questions)
+        slots = np.floor(_slots(members, tables, directions, slot)).astype(int)
+        buckets = [np.unique(slots[:, t], axis=0, return_inverse=True) for t in range(tables)]
+        places = _slots(questions, tables, directions, slot)
+        kept, together = min(neighbours + 1, len(members)), max(1, PAIRS // len(members))
+        # Single precision finds the best but for this error; they are then ranked in double precision.
+        error = 4e-7 * (members.shape[1] + 4)
+        for start in range(0, len(questions), together):
+            rows = slice(start, start + together)
+            scores = short_questions[rows] @ short_members.T
+            if not everywhere:
+                # Eight queries share a byte, which makes looking up each vector's bucket quick.
+                met = np.bitwise_or.reduce([np.packbits(visited(places[rows, t], names, probes), axis=1)[at.ravel()]
+                                            for t, (names, at) in enumerate(buckets)])
+                scores[np.unpackbits(met, axis=1, count=len(scores)).T == 0] = -np.inf
+            least = np.partition(scores, -kept, axis=1)[:, -kept] - error
+            for i, (row, bound) in enumerate(zip(scores, least), start):
+                near = np.flatnonzero((row >= bound) & (row > -np.inf))
+                if len(near):
+                    exact = cosines(questions[i:i + 1], members[near])[0]
+                    top = exact >= np.partition(exact, -min(kept, len(near)))[-min(kept, len(near))]
+                    yield i, near[top], exact[top]
+
+    def search(asking: DataFrame, everywhere: bool) -> DataFrame:
+        """The nearest of each block to every query: ``query_id, vec_id, score``."""
+        parts = max(1, -(-asking.count() // guests))
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        left = asking.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), each(blocks).alias("block"),
+                             F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
+        right = entries.select("vector", "ids", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int").alias("block"),
+                               each(parts).alias("part"))
+
+        def meet(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+            rows = []
+            own_kind = dict(list(held.groupby(held["vector"].map(len)))) if len(held) else {}
+            for dim, some in asking.groupby(asking["query"].map(len)) if len(asking) else ():
+                if dim in own_kind:
+                    names, ids = some["query_id"].to_numpy(), own_kind[dim]["ids"].to_numpy()
+                    for i, near, scores in best(some, own_kind[dim], everywhere):
+                        rows += [(names[i], v, s) for j, s in zip(near, scores) for v in ids[j] if v != names[i]]
+            return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+
+        return left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInPandas(
+            meet, "query_id long, vec_id long, score double")
+
+    found = land(search(queries, False), "vectors-found")
     enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= neighbours)
     short = land(queries.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti"), "vectors-short")
-    groups = -(-short.count() // GUESTS)
-    if groups:
-        everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        guests = short.select(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("cell"), F.col("vec_id").alias("query_id"),
-                              F.col("vector").alias("query"), F.array(F.lit(0).cast("long")).alias("buckets"),
-                              everywhere(cells).alias("block"))
-        hosts = entries.select(everywhere(groups).alias("cell"), F.lit(0).cast("long").alias("bucket"), "vector", "ids",
-                               F.pmod(F.xxhash64("vector"), F.lit(cells)).cast("int").alias("block"))
-        found = found.unionByName(guests.groupBy("cell", "block").cogroup(hosts.groupBy("cell", "block")).applyInPandas(
-            search, "query_id long, vec_id long, score double"))
+    if not short.isEmpty():
+        found = found.unionByName(search(short, True))
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours).select(
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select(
         "query_id", "rank", "vec_id", "score")
