@@ -5,6 +5,7 @@ import re
 
 from textflow.functions.decode import decode_messages
 from textflow.plans import lake_jobs, report_jobs, wire_jobs
+from textflow.operators import lake
 from textflow.operators.envelopes import validate_envelopes
 from textflow.session import read_table
 from textflow.sources.config import load_routes
@@ -62,3 +63,16 @@ def test_record_dedup_shuffles_no_payload(spark, sf01):
         for sec in position_shuffles:
             inputs = re.search(r"Input \[\d+\]: \[(.*)\]", sec).group(1)
             assert not re.search(r"\bvalue#", inputs), (job.__name__, inputs)
+
+
+def test_keywords_deal_out_texts_and_not_their_words(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lake, "cut", lambda df: plans.append(_plan(df)) or df)
+    rows = [("en", "One two one"), ("en", "One two one"), ("en", "two"), ("en", ""), ("en", None), (None, "two"),
+            ("fr", "e\u0301te\u0301"), ("fr", "\u00e9t\u00e9 !"), ("fr", "...")]
+    found = lake.text_keywords(spark.createDataFrame(rows, "language string, text string"))
+    dealt_by = re.findall(r"hashpartitioning\((.*?)\)", plans[0])
+    assert dealt_by and not any("token" in keys for keys in dealt_by)
+    assert sorted((r["language"], r["rank"], r["token"], r["n"], r["score"]) for r in found.collect()) == [
+        ("en", 1, "one", 2, 2.197225), ("en", 1, "two", 1, 0.405465), ("en", 2, "two", 1, 0.405465),
+        ("fr", 1, "\u00e9t\u00e9", 1, 0.405465), ("fr", 1, "\u00e9t\u00e9", 1, 0.405465)]

Text keywords: deal out texts, not a row for each of their words

Symptom: lake_text_keywords shuffled many times the bytes of the texts it reads, and its temporary table was as large.
Evidence: over 225,072 lake rows it wrote 325 MB of shuffle: 35 MB of texts, then 136 MB to count their words and 146 MB to rank them, since the words of a text lay in many tasks.
Fix: distinct texts are stored once and dealt to tasks of bounded size, which split them and count their words in place; only the best words of a text then move on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 561 s, shuffle 5.56 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.66 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 673 -> 336 MB; at 6 GB of input CPU 3429 -> 2152 s, shuffle 36.64 -> 5.28 GB, spill 3.65 -> 0.00 GB, read 2.25 -> 3.94 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 1485 -> 604 MB; with hot keys, at 1 GB of input CPU 834 -> 622 s, shuffle 5.56 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.66 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 673 -> 336 MB.

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from textflow.functions.records import parse_lake_data
 from textflow.functions.text import nfc, words
-from textflow.session import cut, path_exists, put_file
+from textflow.session import cut, land, path_exists, put_file
 
 # The languages whose texts are profiled by default (the default route set).
 DEFAULT_LANGUAGES = ("fr", "en", "ar")
 
+# Text split into words by one task; counting them takes many times as much memory.
+_WORDS_TASK_BYTES = 16 << 20
+
 
 def read_lake_envelopes(lake: DataFrame) -> DataFrame:
     """Parse each lake line back into an envelope, keeping its folder values and file."""
@@ -114,6 +117,20 @@ def token_frequencies_by_language(envelopes: DataFrame,
     return top_tokens(token_counts(texts, "language"), "language", k)
 
 
+def _words_by_text(texts: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each word in each of some distinct texts, which are in NFC.
+
+    Texts are dealt to tasks before they are split, and their words are counted there: a
+    text is much smaller than a row for each of its words. A task gets about
+    ``_WORDS_TASK_BYTES`` of text, however much there is.
+    """
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(4 * texts.sparkSession.sparkContext.defaultParallelism, -(-int(total) // _WORDS_TASK_BYTES))
+    tokens = texts.repartition(tasks, "language", "text_sha256").select(
+        "language", "text_sha256", F.explode(words(F.lower("text"))).alias("token"))
+    return tokens.groupBy("language", "text_sha256", "token").agg(F.count("*").alias("n"))
+
+
 def text_keywords(envelopes: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES, k: int = 5) -> DataFrame:
     """The ``k`` words that set each distinct text apart from the others of its language.
 
@@ -125,8 +142,8 @@ def text_keywords(envelopes: DataFrame, languages: Sequence[str] = DEFAULT_LANGU
     """
     texts = envelopes.where(F.col("language").isin(list(languages)) & F.col("text").isNotNull()).select(
         "language", "text", F.sha2("text", 256).alias("text_sha256")).dropDuplicates(["language", "text_sha256"])
-    tokens = texts.select("language", "text_sha256", F.explode(words(F.lower(nfc(F.col("text"))))).alias("token"))
-    counts = cut(tokens.groupBy("language", "text_sha256", "token").agg(F.count("*").alias("n")))
+    texts = land(texts.withColumn("text", nfc(F.col("text"))), "distinct-texts")
+    counts = cut(_words_by_text(texts))
     n_texts = texts.groupBy("language").agg(F.count("*").alias("n_texts"))  # one row per language
     spread = cut(counts.groupBy("language", "token").agg(F.count("*").alias("d")).join(F.broadcast(n_texts), "language"))
     is_common = F.col("d") * 1000 > F.col("n_texts")
