@@ -118,3 +118,18 @@ def test_nothing_on_disk_holds_an_erased_record(spark, tmp_path):
     version = lake.version(spark)
     assert [r.n_erased for r in ingest.erase_sources(spark, raw, lake, ["gone"]).collect()] == [0, 0]
     assert lake.version(spark) == version
+
+
+def test_erasure_parses_each_lake_record_twice(spark, tmp_path, monkeypatch):
+    """Once to find the records that go, once to write those that stay."""
+    raw, lake = ingest.raw_store(f"{tmp_path}/raw"), ingest.lake_store(f"{tmp_path}/lake")
+    rows = [('{"text":"a","metadata":{"source":"gone"}}', None, "b1"), ('{"text":"b","metadata":{"source":"blog"}}', "en", "b1"),
+            ('{"text":"b","metadata":{"source":"blog"}}', "en", "b1"), ("{}", None, "b1"), ('{"metadata":{"source":null}}', "fr", "b1")]
+    lake.append(spark.createDataFrame(rows, lake.schema.fieldNames()), 0)
+    parsed, parse = spark.sparkContext.accumulator(0), ingest.parse_lake_data
+    counted = F.udf(lambda data: parsed.add(1) or data)
+    monkeypatch.setattr(ingest, "parse_lake_data", lambda data: parse(counted(data)))
+    report = ingest.erase_sources(spark, raw, lake, ["gone"]).collect()
+    assert [tuple(r) for r in report] == [("raw", 0, []), ("processed", 1, [])]
+    assert parsed.value == 2 * len(rows)
+    assert collections.Counter(tuple(r) for r in lake.read(spark).drop("part").collect()) == collections.Counter(rows[1:])

@@ -22,11 +22,13 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from textflow.session import discard, list_names, note_made, put_file
+from textflow.session import discard, land, list_names, note_made, put_file
 
 # Micro-batches whose markers share a folder, so that nobody lists the whole history.
 SHARD = 10_000
@@ -131,15 +133,23 @@ class Store:
         return left
 
     def erase(self, spark: SparkSession, mark: Callable[[DataFrame], DataFrame],
-              write: Callable[[DataFrame, str], None] | None = None) -> tuple[int, list[str]]:
+              write: Callable[..., None] | None = None, row_bytes: Column | None = None) -> tuple[int, list[str]]:
         """Take rows out of the store, old copies included.
 
         ``mark`` adds the column ``erased``, true for rows that go. Only parts that hold
-        such rows are rewritten. Returns the number of rows erased and
+        such rows are rewritten. With ``row_bytes``, the size of a row, ``write`` also gets
+        ``sizes``: the folder columns and ``n_bytes`` of the rows that stay, so that it need
+        not read them for that. Returns the number of rows erased and
         the folders ``remove_replaced`` left. Doing it again changes nothing.
         """
-        hits = mark(self.read(spark)).where("erased").groupBy("part").count().collect()  # one row per part
+        stays = F.expr("not coalesce(erased, false)")
+        n_bytes = F.lit(None) if row_bytes is None else F.when(stays, row_bytes)
+        found = land(mark(self.read(spark)).groupBy("part", *self.folders).agg(
+            F.count_if("erased").alias("n_erased"), F.sum(n_bytes.cast("bigint")).alias("n_bytes")), "marked-folders")
+        hits = found.where("n_erased > 0").groupBy("part").agg(F.sum("n_erased").alias("n")).collect()  # one row per part
         if hits:
-            staying = lambda rows: mark(rows).where("not coalesce(erased, false)")
-            self.rewrite(spark, [r["part"] for r in hits], staying, write)
-        return sum(r["count"] for r in hits), self.remove_replaced(spark)
+            parts = [r["part"] for r in hits]
+            if write and row_bytes is not None:
+                write = partial(write, sizes=found.where(F.col("part").isin(parts)).select(*self.folders, "n_bytes"))
+            self.rewrite(spark, parts, lambda rows: mark(rows).where(stays), write)
+        return sum(r["n"] for r in hits), self.remove_replaced(spark)

@@ -117,7 +117,8 @@ def erase_sources(spark: SparkSession, raw: Store, lake: Store, sources: Sequenc
     def mark_lake(rows: DataFrame) -> DataFrame:
         return rows.select("*", named(parse_lake_data(F.col("data"))["metadata"]))
 
-    counts = [("raw", *raw.erase(spark, mark_raw)), ("processed", *lake.erase(spark, mark_lake, write_fresh_lake))]
+    counts = [("raw", *raw.erase(spark, mark_raw)),
+              ("processed", *lake.erase(spark, mark_lake, write_fresh_lake, F.octet_length("data")))]
     return spark.createDataFrame(counts, "store string, n_erased long, left array<string>")
 
 
