@@ -267,6 +267,26 @@ def test_export_rerun_writes_nothing_new(spark, sf01, tmp_path):
     assert before == after
 
 
+def test_export_reads_the_lake_once(spark, tmp_path):
+    # Made-up texts: repeated, empty, missing, and in a language that is not exported.
+    rows = [("en", "a"), ("en", "a"), ("fr", "a"), ("fr", ""), ("ar", None), (None, "b"), ("de", "c")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    envelopes = spark.createDataFrame(rows, "language string, text string")
+    counts = object_jobs.export_lake_to_objects(envelopes.mapInArrow(counted, envelopes.schema), str(tmp_path / "bucket"))
+    want = {f"processed/{lang}/{hashlib.sha256(text.encode()).hexdigest()}.txt": (text, n)
+            for lang, text, n in [("en", "a", 2), ("fr", "a", 1), ("fr", "", 1)]}
+    assert {r.key: r.n_records for r in counts.collect()} == {k: n for k, (_, n) in want.items()}
+    stored = zones.list_objects(spark, str(tmp_path / "bucket"), content=True).collect()
+    assert {r.key: bytes(r.content).decode() for r in stored} == {k: text for k, (text, _) in want.items()}
+    assert read.value == len(rows)
+
+
 def test_lake_compaction(spark, root):
     lake = brute.rows(root, "lake_records")
     want = collections.Counter((r["language"], r["batch"], r["data"]) for r in lake)

Lake export: parse and group the lake once

Symptom: export_lake_to_objects spent much of its JVM time on parsing the same lake rows again.
Evidence: over 225,072 lake rows it parsed and grouped the texts three times: to look for keys given twice, to write the objects, and to count the rows of each key.
Fix: keys, row counts and the texts still to write are kept in one table, which all three steps read.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 943 -> 722 s, shuffle 1.08 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.96 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4655 -> 2932 s, shuffle 6.47 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 5.65 GB, longest task 174 -> 185 s, peak JVM execution memory of a task 285 -> 176 MB; with hot keys, at 1 GB of input CPU 888 -> 686 s, shuffle 1.08 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.96 GB, longest task 56 -> 31 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -11,7 +11,7 @@ from textflow.functions.envelope import (
 )
 from textflow.operators import lake as lk
 from textflow.plans.common import materialize
-from textflow.session import read_table, scratch_dir, use_utc
+from textflow.session import land, read_table, scratch_dir, use_utc
 from textflow.sources import objects as zones
 from textflow.sources.config import load_routes
 from textflow.sources.lake import read_lake
@@ -57,13 +57,16 @@ def export_lake_to_objects(envelopes: DataFrame, zone: str) -> DataFrame:
     """Write each distinct lake text to the processed zone once; returns the per-key counts.
 
     Keys are content hashes, so an existing key already holds the same text: only keys
-    missing from the zone are written, and a rerun writes nothing new.
+    missing from the zone are written, and a rerun writes nothing new. The keys are kept in
+    a table, with the texts still to write, so the lake is parsed and grouped once.
     """
     spark = envelopes.sparkSession
-    wanted = export_keys(envelopes)
-    present = zones.list_objects(spark, zone, prefix="processed/").select("key")
-    new = wanted.join(present, "key", "left_anti")
-    zones.write_objects(new.select("key", F.encode("text", "UTF-8").alias("content")), zone)
+    present = zones.list_objects(spark, zone, prefix="processed/").select("key", F.lit(True).alias("present"))
+    new_text = F.when(F.col("present").isNull(), F.col("text"))
+    wanted = land(export_keys(envelopes).join(present, "key", "left")
+                  .select("key", new_text.alias("new_text"), "n_records"), "export-keys")
+    new = wanted.where(F.col("new_text").isNotNull())
+    zones.write_objects(new.select("key", F.encode("new_text", "UTF-8").alias("content")), zone)
     return wanted.select("key", "n_records")
 
 
