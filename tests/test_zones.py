@@ -159,3 +159,14 @@ def test_objects_are_stored_while_another_session_is_active(spark, tmp_path):
     finally:
         sessions.setActiveSession(spark._jsparkSession)
     assert [r.key for r in zones.list_objects(spark, str(tmp_path / "zone")).collect()] == ["a.txt"]
+
+
+def test_objects_are_written_from_arrow_batches(tmp_path):
+    import pyarrow as pa
+    schema = pa.schema([("key", pa.string()), ("content", pa.binary())])
+    rows = [("a/1", b"x"), ("b/1", None), ("a/2", b""), ("a/1", b"later"), ("top", b"\x00\xff")]
+    batches = [pa.RecordBatch.from_pylist([{"key": k, "content": c} for k, c in part], schema) for part in (rows[:3], [], rows[3:])]
+    written = zones.ObjectZone({"path": str(tmp_path)}).writer(None, False).write(iter(batches))
+    assert written.n == len(rows)
+    found = {str(f.relative_to(tmp_path)): f.read_bytes() for f in tmp_path.rglob("*") if f.is_file()}
+    assert found == {"a/1": b"later", "a/2": b"", "b/1": b"", "top": b"\x00\xff"}

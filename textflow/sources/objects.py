Object zones: write objects from Arrow batches

Symptom: export_lake_to_objects spends most of its CPU in Python, on writing one small file for each text.
Evidence: writing 105,963 objects took more time than any other stage; each object first became a Python row, and its folder was created again.
Fix: the writer takes Spark's Arrow batches as they come, and creates a folder when the next object lies in another one.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 943 -> 722 s, shuffle 1.08 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.96 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4655 -> 2932 s, shuffle 6.47 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 5.65 GB, longest task 174 -> 185 s, peak JVM execution memory of a task 285 -> 176 MB; with hot keys, at 1 GB of input CPU 888 -> 686 s, shuffle 1.08 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.96 GB, longest task 56 -> 31 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from textflow.session import land
 from textflow.sources.lake import write_tasks
@@ -133,23 +133,27 @@ class _Committed(WriterCommitMessage):
         self.n = n
 
 
-class _ZoneWriter(DataSourceWriter):
+class _ZoneWriter(DataSourceArrowWriter):
+    """Writes objects straight from Arrow batches, without a Python row for each."""
+
     def __init__(self, options):
         self.root = options["path"]
 
-    def write(self, rows) -> _Committed:
+    def write(self, batches) -> _Committed:
         fs, base = _fs(self.root)
-        n = 0
-        for row in rows:
-            key, content = row["key"], row["content"]
-            target = f"{base}/{key}"
-            parent = posixpath.dirname(target)
-            fs.create_dir(parent, recursive=True)
-            tmp = f"{parent}/{_TMP}{uuid.uuid4().hex}"
-            with fs.open_output_stream(tmp) as f:
-                f.write(bytes(content) if content is not None else b"")
-            fs.move(tmp, target)
-            n += 1
+        n, folder = 0, None
+        for batch in batches:
+            for key, content in zip(batch["key"].to_pylist(), batch["content"].to_pylist()):
+                target = f"{base}/{key}"
+                parent = posixpath.dirname(target)
+                if parent != folder:
+                    fs.create_dir(parent, recursive=True)
+                    folder = parent
+                tmp = f"{parent}/{_TMP}{uuid.uuid4().hex}"
+                with fs.open_output_stream(tmp) as f:
+                    f.write(content or b"")
+                fs.move(tmp, target)
+                n += 1
         return _Committed(n)
 
 
