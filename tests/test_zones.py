@@ -170,3 +170,19 @@ def test_objects_are_written_from_arrow_batches(tmp_path):
     assert written.n == len(rows)
     found = {str(f.relative_to(tmp_path)): f.read_bytes() for f in tmp_path.rglob("*") if f.is_file()}
     assert found == {"a/1": b"later", "a/2": b"", "b/1": b"", "top": b"\x00\xff"}
+
+
+def test_unfinished_objects_lie_in_a_hidden_folder_of_their_task(spark, tmp_path):
+    import pyarrow as pa
+    zone, seen = str(tmp_path), []
+
+    def batches():
+        yield pa.RecordBatch.from_pydict({"key": ["en/1"], "content": [b"x"]})
+        (hidden,) = tmp_path.glob(".*")
+        (hidden / ".textflow-tmp-half").write_bytes(b"half")  # made up: an object being written
+        seen.extend(r.key for r in zones.list_objects(spark, zone).collect())
+        raise OSError("the task fails")
+
+    with pytest.raises(OSError, match="the task fails"):
+        zones.ObjectZone({"path": zone}).writer(None, False).write(batches())
+    assert seen == ["en/1"] and os.listdir(zone) == ["en"]

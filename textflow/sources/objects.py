Object zones: tasks create files in folders of their own

Symptom: export_lake_to_objects took twice the CPU for its objects when several tasks wrote to one language folder at once.
Evidence: six processes that each created 12,000 small files in shared folders used 11 s of CPU, most of it in the kernel, and 5 s when each created them in its own folder and moved them.
Fix: each task writes to a hidden folder of its own in the zone and moves every object into place; it removes that folder when it ends, also when it fails.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 943 -> 722 s, shuffle 1.08 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.96 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4655 -> 2932 s, shuffle 6.47 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 5.65 GB, longest task 174 -> 185 s, peak JVM execution memory of a task 285 -> 176 MB; with hot keys, at 1 GB of input CPU 888 -> 686 s, shuffle 1.08 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.96 GB, longest task 56 -> 31 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -6,8 +6,9 @@ including empty ones and names starting with ``_`` or ``.``. Listing starts at o
 the folders found there are spread over all tasks and listed in turn, so neither the driver
 nor one task goes through the keys of all folders. Content is read only when asked for.
 
-Writes go to a temporary name next to the target and are then moved into place, so a
-reader never sees half an object and a second write of a key replaces it.
+Each task writes to a hidden folder of its own in the zone and moves every object into place,
+so a reader never sees half an object and a second write of a key replaces it. Tasks that
+create their files in one folder would wait for each other, which takes CPU time too.
 """
 
 from __future__ import annotations
@@ -142,18 +143,23 @@ class _ZoneWriter(DataSourceArrowWriter):
     def write(self, batches) -> _Committed:
         fs, base = _fs(self.root)
         n, folder = 0, None
-        for batch in batches:
-            for key, content in zip(batch["key"].to_pylist(), batch["content"].to_pylist()):
-                target = f"{base}/{key}"
-                parent = posixpath.dirname(target)
-                if parent != folder:
-                    fs.create_dir(parent, recursive=True)
-                    folder = parent
-                tmp = f"{parent}/{_TMP}{uuid.uuid4().hex}"
-                with fs.open_output_stream(tmp) as f:
-                    f.write(content or b"")
-                fs.move(tmp, target)
-                n += 1
+        own = f"{base}/{_TMP}{uuid.uuid4().hex}"
+        fs.create_dir(own, recursive=True)
+        try:
+            for batch in batches:
+                for key, content in zip(batch["key"].to_pylist(), batch["content"].to_pylist()):
+                    target = f"{base}/{key}"
+                    parent = posixpath.dirname(target)
+                    if parent != folder:
+                        fs.create_dir(parent, recursive=True)
+                        folder = parent
+                    tmp = f"{own}/{_TMP}{n}"
+                    with fs.open_output_stream(tmp) as f:
+                        f.write(content or b"")
+                    fs.move(tmp, target)
+                    n += 1
+        finally:
+            fs.delete_dir(own)
         return _Committed(n)
 
 
